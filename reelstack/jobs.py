@@ -10,9 +10,17 @@ result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
+import time as _time
 
-from reelstack.plans import insights, marts, silver, star
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from reelstack.functions import ts_literal
+from reelstack.operators.upsert import DuplicateKeyError, upsert
+from reelstack.plans import catalog, deadletter, incremental, insights, marts, monitoring, quality, silver, star
+from reelstack.session import DEFAULT_NOW
+from reelstack.storage import TableStore
 from reelstack.tables import Tables
 
 
@@ -352,3 +360,307 @@ def top_in_genre(spark, root):
 
 def comparison_sample(spark, root):
     return insights.comparison_sample(imdb_movielens_comparison(spark, root))
+
+
+# --- incremental tables ------------------------------------------------------------------------
+
+RUN_LOG = "pipeline_execution_log"
+
+
+def _store(spark, store):
+    return store or TableStore(spark)
+
+
+def _log_run(store: TableStore, task: str, task_type: str, source_schema: str, target: str, status: str,
+             now, seconds: float, inserted: int = 0, updated: int = 0, error: str | None = None):
+    start = now if isinstance(now, _dt.datetime) else _dt.datetime.fromisoformat(str(now))
+    row = monitoring.execution_row(store.spark, task, task_type, source_schema, target, status, start,
+                                   start + _dt.timedelta(seconds=int(seconds)), inserted, updated,
+                                   error_message=error)
+    store.append(RUN_LOG, row)
+
+
+def commit_merge(store: TableStore, name: str, merged, task: str, source_schema: str, target: str, now):
+    """Write a merge result as the table's next version and log the run with its counts.
+
+    The insert and update counts are observed while the version is written, so
+    logging costs no extra pass over the data.
+    """
+    obs = Observation(f"merge_{name}_{int(_time.time() * 1e6)}")
+    observed = merged.observe(obs, F.count_if(F.col("__action") == "INSERT").alias("inserted"),
+                              F.count_if(F.col("__action") == "UPDATE").alias("updated"))
+    began = _time.time()
+    written = store.commit(name, observed.drop("__action"))
+    counts = obs.get
+    _log_run(store, task, "BATCH", source_schema, target, "SUCCESS", now, _time.time() - began,
+             counts.get("inserted", 0), counts.get("updated", 0))
+    return written
+
+
+def refresh_imdb_movies(spark, root, now=DEFAULT_NOW, store=None):
+    store = _store(spark, store)
+    t = _t(spark, root)
+    target = store.read("imdb_movies_incremental", incremental.IMDB_INCREMENTAL_SCHEMA)
+    merged = incremental.refresh_imdb_movies(target, t.title_basics, t.title_ratings, now, flags=True)
+    return commit_merge(store, "imdb_movies_incremental", merged, "refresh_imdb_movies", "BRONZE_IMDB",
+                        "SILVER.IMDB_MOVIES_INCREMENTAL", now)
+
+
+def refresh_catalog_metadata(spark, root, now=DEFAULT_NOW, store=None):
+    store = _store(spark, store)
+    target = store.read("movies_metadata_incremental", incremental.METADATA_INCREMENTAL_SCHEMA)
+    merged = incremental.refresh_catalog_metadata(target, _t(spark, root).movies_metadata, now, flags=True)
+    return commit_merge(store, "movies_metadata_incremental", merged, "refresh_catalog_metadata",
+                        "BRONZE_CATALOGUE", "SILVER.MOVIES_METADATA_INCREMENTAL", now)
+
+
+def refresh_ratings_aggregate(spark, root, now=DEFAULT_NOW, store=None):
+    store = _store(spark, store)
+    t = _t(spark, root)
+    target = store.read("movielens_ratings_incremental", incremental.RATINGS_INCREMENTAL_SCHEMA)
+    merged = incremental.refresh_ratings_aggregate(target, t.movies, t.ratings, now, flags=True)
+    return commit_merge(store, "movielens_ratings_incremental", merged, "refresh_ratings_aggregate",
+                        "BRONZE_MOVIELENS", "SILVER.MOVIELENS_RATINGS_INCREMENTAL", now)
+
+
+def _gold_inputs(spark, root, now, store):
+    im = store.read("imdb_movies_incremental", None) if _has(store, "imdb_movies_incremental") else \
+        refresh_imdb_movies(spark, root, now, store)
+    sm = store.read("movies_metadata_incremental", None) if _has(store, "movies_metadata_incremental") else \
+        refresh_catalog_metadata(spark, root, now, store)
+    ml = store.read("movielens_ratings_incremental", None) if _has(store, "movielens_ratings_incremental") else \
+        refresh_ratings_aggregate(spark, root, now, store)
+    return im, sm, ml
+
+
+def _has(store: TableStore, name: str) -> bool:
+    return store.exists(name)
+
+
+def merge_movie_popularity(spark, root, now=DEFAULT_NOW, store=None):
+    store = _store(spark, store)
+    im, sm, ml = _gold_inputs(spark, root, now, store)
+    target = store.read("movie_popularity", incremental.POPULARITY_SCHEMA)
+    merged = incremental.merge_movie_popularity(target, im, ml, sm, now)
+    return store.commit("movie_popularity", merged)
+
+
+def merge_financial_performance(spark, root, now=DEFAULT_NOW, store=None):
+    store = _store(spark, store)
+    _, sm, _ = _gold_inputs(spark, root, now, store)
+    target = store.read("financial_performance", incremental.FINANCIAL_SCHEMA)
+    return store.commit("financial_performance", incremental.merge_financial_performance(target, sm, now))
+
+
+def merge_genre_year_financials(spark, root, now=DEFAULT_NOW, store=None):
+    store = _store(spark, store)
+    fin = (store.read("financial_performance", None) if _has(store, "financial_performance")
+           else merge_financial_performance(spark, root, now, store))
+    target = store.read("genre_year_financials", incremental.GENRE_YEAR_SCHEMA)
+    return store.commit("genre_year_financials", incremental.merge_genre_year_financials(target, fin, now))
+
+
+def title_ratings_changes(spark, root):
+    t = _t(spark, root)
+    return incremental.title_ratings_changes(t.title_ratings, t.title_ratings_next)
+
+
+def merge_audit(spark, root, t1=DEFAULT_NOW, t2=DEFAULT_NOW + _dt.timedelta(hours=1), store=None):
+    """Refresh the keyed IMDb table from yesterday's ratings, then from today's, and count
+    what the second merge inserted, updated and deleted (appended to the audit trail)."""
+    store = _store(spark, store)
+    t = _t(spark, root)
+    empty = store.read("imdb_movies_incremental", incremental.IMDB_INCREMENTAL_SCHEMA)
+    before = store.commit("imdb_movies_incremental",
+                          incremental.refresh_imdb_movies(empty, t.title_basics, t.title_ratings, t1))
+    after = store.commit("imdb_movies_incremental",
+                         incremental.refresh_imdb_movies(before, t.title_basics, t.title_ratings_next, t2))
+    audit = incremental.merge_audit(before, after)
+    store.append("audit_trail", audit.select(F.lit("MERGE").alias("action"), F.lit("TABLE").alias("object_type"),
+                                             F.lit("SILVER.IMDB_MOVIES_INCREMENTAL").alias("object_name"),
+                                             "*", ts_literal(t2).alias("executed_at")))
+    return audit
+
+
+def safe_merge_imdb(spark, root, now=DEFAULT_NOW, store=None):
+    """The change-driven IMDb merge with repeated keys treated as an error: on failure the
+    target stays as it was and one CDC dead-letter row is queued and returned."""
+    store = _store(spark, store)
+    t = _t(spark, root)
+    name = "imdb_movies_incremental"
+    target = store.read(name, incremental.IMDB_INCREMENTAL_SCHEMA)
+    failures = spark.createDataFrame([], deadletter.CDC_SCHEMA)
+    try:
+        source = incremental.imdb_source(t.title_basics, t.title_ratings)
+        merged = upsert(target, source, ["tconst"],
+                        update=["title", "genres", "release_year", "runtime", "imdb_rating", "numvotes"], now=now)
+        store.commit(name, merged)
+    except Exception as err:  # any failure leaves the earlier version current
+        code = "DUPLICATE_KEY" if isinstance(err, DuplicateKeyError) else type(err).__name__.upper()
+        failures = deadletter.cdc_failure_row(spark, "STREAM_TITLE_BASICS", "SILVER.IMDB_MOVIES_INCREMENTAL",
+                                              "MERGE", code, str(err).splitlines()[0][:1000], now)
+        store.append("dlq_cdc_failures", failures)
+    return failures.select("stream_name", "target_table", "cdc_action", "error_code", "error_message",
+                           "failure_timestamp", "retry_count", "max_retries", "reprocessed")
+
+
+# --- quality checks ------------------------------------------------------------------------------
+
+def _raw(spark, root):
+    t = _t(spark, root)
+    return {name: t[name] for name in quality.CHECKED_TABLES}
+
+
+def check_completeness(spark, root):
+    return quality.check_completeness(_raw(spark, root))
+
+
+def check_keys(spark, root):
+    t = _t(spark, root)
+    return quality.check_keys(t.movies_metadata, t.title_basics, t.movies)
+
+
+def check_references(spark, root):
+    t = _t(spark, root)
+    return quality.check_references(t.ratings, t.movies, t.title_principals, t.title_basics)
+
+
+def check_ranges(spark, root, now=DEFAULT_NOW):
+    t = _t(spark, root)
+    return quality.check_ranges(t.title_ratings, t.ratings, t.title_basics, now)
+
+
+def table_stats(spark, root):
+    t = _t(spark, root)
+    return catalog.table_stats({name: (t[name], schema, system) for name, (schema, system) in catalog.RAW_LAYOUT.items()})
+
+
+def check_freshness(spark, root, now=DEFAULT_NOW):
+    return quality.check_freshness(table_stats(spark, root), now)
+
+
+def run_quality_tests(spark, root, now=DEFAULT_NOW, store=None):
+    """Run the checks, expire logged results older than 7 days, log this run, return its rows."""
+    store = _store(spark, store)
+    log = store.read("test_results", quality.LOGGED_SCHEMA)
+    fresh = quality.stamp_results(quality.all_checks(_raw(spark, root), now), now)
+    written = store.commit("test_results", quality.expire_results(log, now).unionByName(fresh))
+    this_run = written.where(F.col("executed_at") == ts_literal(now))
+    return quality.run_summary(this_run)
+
+
+# --- dead-letter queues --------------------------------------------------------------------------
+
+QUEUE_TABLES = {
+    "INGESTION": ("dlq_ingestion_failures", deadletter.INGESTION_SCHEMA),
+    "TRANSFORMATION": ("dlq_transformation_failures", deadletter.TRANSFORMATION_SCHEMA),
+    "CDC": ("dlq_cdc_failures", deadletter.CDC_SCHEMA),
+    "DATA_QUALITY": ("dlq_dq_rejects", deadletter.DQ_SCHEMA),
+}
+
+
+def read_queue(store: TableStore, queue: str):
+    name, schema = QUEUE_TABLES[queue]
+    return store.read_appended(name, schema)
+
+
+def enqueue(store: TableStore, queue: str, candidates):
+    """Append candidates not queued yet; returns how many were added (observed during the write)."""
+    name, _ = QUEUE_TABLES[queue]
+    fresh = deadletter.new_rows(candidates, read_queue(store, queue))
+    obs = Observation(f"enqueue_{name}_{int(_time.time() * 1e6)}")
+    store.append(name, fresh.observe(obs, F.count(F.lit(1)).alias("n")))
+    return int(obs.get.get("n", 0))
+
+
+def quarantine_metadata_rows(spark, root, now=DEFAULT_NOW, store=None):
+    store = _store(spark, store)
+    rows = deadletter.quarantine_metadata(_t(spark, root).movies_metadata, now)
+    enqueue(store, "TRANSFORMATION", rows)
+    return rows
+
+
+def quarantine_title_rows(spark, root, now=DEFAULT_NOW, store=None):
+    store = _store(spark, store)
+    rows = deadletter.quarantine_imdb(_t(spark, root).title_basics, now)
+    enqueue(store, "TRANSFORMATION", rows)
+    return rows
+
+
+def quarantine_orphan_ratings(spark, root, now=DEFAULT_NOW, store=None):
+    store = _store(spark, store)
+    t = _t(spark, root)
+    rows = deadletter.quarantine_orphans(t.ratings, t.movies, now)
+    enqueue(store, "DATA_QUALITY", rows)
+    return rows
+
+
+def quarantine_rating_outliers(spark, root, now=DEFAULT_NOW, store=None):
+    store = _store(spark, store)
+    rows = deadletter.quarantine_out_of_range(_t(spark, root).title_ratings, now)
+    enqueue(store, "DATA_QUALITY", rows)
+    return rows
+
+
+def process_dead_letters(spark, root, now=DEFAULT_NOW, store=None):
+    """One sweep: quarantine metadata, title, orphan-rating and out-of-range rows, then
+    advance CDC retries.  Returns rows added per queue (0 on a repeated sweep)."""
+    store = _store(spark, store)
+    t = _t(spark, root)
+    transformation = (deadletter.quarantine_metadata(t.movies_metadata, now)
+                      .unionByName(deadletter.quarantine_imdb(t.title_basics, now)))
+    dq = (deadletter.quarantine_orphans(t.ratings, t.movies, now)
+          .unionByName(deadletter.quarantine_out_of_range(t.title_ratings, now)))
+    added_t = enqueue(store, "TRANSFORMATION", transformation)
+    added_q = enqueue(store, "DATA_QUALITY", dq)
+    cdc = read_queue(store, "CDC")
+    store.commit("dlq_cdc_retries", deadletter.reprocess_cdc(cdc, now))
+    return spark.createDataFrame([("TRANSFORMATION", added_t), ("DATA_QUALITY", added_q)],
+                                 "queue string, rows_added bigint")
+
+
+# --- monitoring over the run log -------------------------------------------------------------------
+
+def alert_task_failure(spark, root, now=DEFAULT_NOW):
+    return monitoring.alert_task_failure(_t(spark, root).run_log, now)
+
+
+def alert_usage_spike(spark, root, now=DEFAULT_NOW):
+    return monitoring.alert_usage_spike(_t(spark, root).run_log, now)
+
+
+def close_runs(spark, root, now=DEFAULT_NOW):
+    return monitoring.close_runs(_t(spark, root).run_log, now)
+
+
+def sla_status(spark, root, now=DEFAULT_NOW):
+    return monitoring.sla_status(_t(spark, root).run_log, now)
+
+
+def usage_today(spark, root, now=_dt.datetime(2025, 6, 30, 23, 30, 0)):
+    return monitoring.usage_today(_t(spark, root).run_log, now)
+
+
+def recent_runs(spark, root):
+    return monitoring.recent_runs(_t(spark, root).run_log)
+
+
+# --- catalog --------------------------------------------------------------------------------------
+
+def layer_totals(spark, root):
+    return catalog.layer_totals(table_stats(spark, root))
+
+
+def lineage_metrics(spark, root):
+    return catalog.lineage_metrics(catalog.lineage_edges(spark), table_stats(spark, root))
+
+
+def data_dictionary(spark, root):
+    t = _t(spark, root)
+    cols = catalog.column_rows(spark, {name: (t[name], schema) for name, (schema, _) in catalog.RAW_LAYOUT.items()})
+    return catalog.data_dictionary(cols, spark.createDataFrame(catalog.REGISTRY, catalog.REGISTRY_SCHEMA))
+
+
+def validate_contracts(spark, root):
+    t = _t(spark, root)
+    return catalog.validate_contracts(t.title_basics, t.title_ratings, t.ratings, t.movies_metadata)
