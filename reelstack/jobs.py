@@ -664,3 +664,102 @@ def data_dictionary(spark, root):
 def validate_contracts(spark, root):
     t = _t(spark, root)
     return catalog.validate_contracts(t.title_basics, t.title_ratings, t.ratings, t.movies_metadata)
+
+
+# --- change-driven streams ------------------------------------------------------------------------
+
+def _stream_of(spark, root, table):
+    from reelstack.streaming.cdc import inserted_rows
+    from reelstack.tables import BRONZE_SCHEMAS
+    return inserted_rows(spark, root, BRONZE_SCHEMAS[table], glob=f"{table}.parquet")
+
+
+def cdc_imdb_stream(spark, root, now=DEFAULT_NOW, store=None, checkpoint=None):
+    """Fold inserted title rows (a fresh start delivers all) into the keyed IMDb movie table."""
+    from reelstack.streaming.cdc import stream_upsert
+    store = _store(spark, store)
+    ratings = _t(spark, root).title_ratings
+    stream_upsert(_stream_of(spark, root, "title_basics"), store, "imdb_movies_incremental",
+                  incremental.IMDB_INCREMENTAL_SCHEMA,
+                  lambda target, batch: incremental.cdc_imdb(target, batch, ratings, now),
+                  checkpoint or f"{store.root}/_streams/cdc_imdb")
+    return store.read("imdb_movies_incremental", incremental.IMDB_INCREMENTAL_SCHEMA)
+
+
+def cdc_metadata_stream(spark, root, now=DEFAULT_NOW, store=None, checkpoint=None):
+    """Fold inserted catalogue rows into the keyed metadata table."""
+    from reelstack.streaming.cdc import stream_upsert
+    store = _store(spark, store)
+    stream_upsert(_stream_of(spark, root, "movies_metadata"), store, "movies_metadata_incremental",
+                  incremental.METADATA_INCREMENTAL_SCHEMA,
+                  lambda target, batch: incremental.refresh_catalog_metadata(target, batch, now),
+                  checkpoint or f"{store.root}/_streams/cdc_metadata")
+    return store.read("movies_metadata_incremental", incremental.METADATA_INCREMENTAL_SCHEMA)
+
+
+def cdc_ratings_stream(spark, root, now=DEFAULT_NOW, store=None, checkpoint=None):
+    """Fold each batch of new ratings into running per-movie measures."""
+    from reelstack.streaming.cdc import stream_upsert
+    store = _store(spark, store)
+    movies = _t(spark, root).movies
+    stream_upsert(_stream_of(spark, root, "ratings"), store, "movielens_ratings_stream",
+                  incremental.RATINGS_STREAM_SCHEMA,
+                  lambda target, batch: incremental.cdc_ratings(target, movies, batch, now),
+                  checkpoint or f"{store.root}/_streams/cdc_ratings")
+    return store.read("movielens_ratings_stream", incremental.RATINGS_STREAM_SCHEMA).drop("rating_sum")
+
+
+# --- one full refresh run ----------------------------------------------------------------------------
+
+class RunInProgress(RuntimeError):
+    """A refresh run is already open in the run log."""
+
+
+def _open_root_runs(store: TableStore):
+    log = store.read_appended(RUN_LOG, monitoring.RUN_LOG_SCHEMA).where(F.col("task_name") == monitoring.ROOT_TASK)
+    latest = log.groupBy("execution_id").agg(F.max_by("status", "execution_end").alias("status"),
+                                              F.count_if(F.col("status") != "RUNNING").alias("closed"))
+    return latest.where(F.col("closed") == 0).limit(1).collect()
+
+
+def refresh_all(spark, root, now=DEFAULT_NOW, store=None):
+    """One refresh run: silver keyed tables, the movie dimension, popularity, financial and
+    genre-year tables, then the quality checks.  Logs RUNNING at start and SUCCESS with its
+    duration at the end, and refuses to start while another run is open.
+
+    Returns (table_name, row_count) for every table it wrote.
+    """
+    store = _store(spark, store)
+    if _open_root_runs(store):
+        raise RunInProgress("a refresh run is still open")
+    began = _time.time()
+    start = now if isinstance(now, _dt.datetime) else _dt.datetime.fromisoformat(str(now))
+    run_id_row = monitoring.execution_row(spark, monitoring.ROOT_TASK, "BATCH", "ALL", "ALL", "RUNNING", start)
+    store.append(RUN_LOG, run_id_row)
+
+    im = refresh_imdb_movies(spark, root, now, store)
+    sm = refresh_catalog_metadata(spark, root, now, store)
+    ml = refresh_ratings_aggregate(spark, root, now, store)
+    dim = store.commit("dim_movies", dim_movies(spark, root))
+    pop = store.commit("movie_popularity", incremental.merge_movie_popularity(
+        store.read("movie_popularity", incremental.POPULARITY_SCHEMA), im, ml, sm, now))
+    fin = store.commit("financial_performance", incremental.merge_financial_performance(
+        store.read("financial_performance", incremental.FINANCIAL_SCHEMA), sm, now))
+    gyf = store.commit("genre_year_financials", incremental.merge_genre_year_financials(
+        store.read("genre_year_financials", incremental.GENRE_YEAR_SCHEMA), fin, now))
+    run_quality_tests(spark, root, now, store)
+    results = store.read("test_results", quality.LOGGED_SCHEMA)
+
+    end = start + _dt.timedelta(seconds=int(_time.time() - began))
+    done = monitoring.execution_row(spark, monitoring.ROOT_TASK, "BATCH", "ALL", "ALL", "SUCCESS", start, end)
+    store.append(RUN_LOG, done.withColumn("execution_id", F.lit(run_id_row.first()["execution_id"])))
+
+    written = {"imdb_movies_incremental": im, "movies_metadata_incremental": sm,
+               "movielens_ratings_incremental": ml, "dim_movies": dim, "movie_popularity": pop,
+               "financial_performance": fin, "genre_year_financials": gyf, "test_results": results}
+    counts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+              for name, df in written.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
