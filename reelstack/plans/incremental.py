@@ -38,10 +38,18 @@ GENRE_YEAR_SCHEMA = (
     "genre string, release_year bigint, total_movies bigint, avg_roi double, avg_revenue double, "
     "avg_budget double, avg_profit double, total_revenue bigint, last_updated timestamp_ntz")
 
-IMDB_SURVIVOR = [F.col("numvotes"), F.col("imdb_rating"), F.col("title"), F.col("originaltitle")]
-METADATA_SURVIVOR = [F.col("vote_count"), F.col("budget"), F.col("revenue"), F.col("title")]
-# A movie listed twice keeps the listing with the smallest title (nulls last).
-LISTING_SURVIVOR = [F.col("title").isNull(), F.col("title"), F.col("genres")]
+# Survivor rules for repeated source keys (greatest wins, nulls lowest).
+IMDB_SURVIVOR = ("numvotes", "imdb_rating", "title", "originaltitle")
+METADATA_SURVIVOR = ("vote_count", "budget", "revenue", "title")
+
+
+def _cols(names):
+    return [F.col(n) for n in names]
+
+
+def _listing_order():
+    """A movie listed twice keeps the listing with the smallest title (nulls last)."""
+    return [F.col("title").isNull(), F.col("title"), F.col("genres")]
 
 
 def _typed(df: DataFrame, schema: str) -> DataFrame:
@@ -63,7 +71,7 @@ def refresh_imdb_movies(target: DataFrame, basics: DataFrame, title_ratings: Dat
     """Upsert every qualifying IMDb movie; a matched row keeps its originaltitle."""
     source = imdb_source(basics, title_ratings)
     update = ["title", "genres", "release_year", "runtime", "imdb_rating", "numvotes"]
-    return upsert(target, source, ["tconst"], update=update, now=now, order_by=IMDB_SURVIVOR, flags=flags)
+    return upsert(target, source, ["tconst"], update=update, now=now, order_by=_cols(IMDB_SURVIVOR), flags=flags)
 
 
 def cdc_imdb(target: DataFrame, inserted_basics: DataFrame, title_ratings: DataFrame, now,
@@ -74,7 +82,7 @@ def cdc_imdb(target: DataFrame, inserted_basics: DataFrame, title_ratings: DataF
     ``survivor=False`` a repeated key is an error rather than resolved.
     """
     source = imdb_source(inserted_basics, title_ratings)
-    return upsert(target, source, ["tconst"], now=now, order_by=IMDB_SURVIVOR if survivor else None)
+    return upsert(target, source, ["tconst"], now=now, order_by=_cols(IMDB_SURVIVOR) if survivor else None)
 
 
 # --- catalogue metadata -----------------------------------------------------------------
@@ -85,7 +93,7 @@ def metadata_source(metadata: DataFrame) -> DataFrame:
 
 def refresh_catalog_metadata(target: DataFrame, metadata: DataFrame, now, flags: bool = False) -> DataFrame:
     """Upsert the cleaned catalogue metadata on movie_id, overwriting every column."""
-    return upsert(target, metadata_source(metadata), ["movie_id"], now=now, order_by=METADATA_SURVIVOR,
+    return upsert(target, metadata_source(metadata), ["movie_id"], now=now, order_by=_cols(METADATA_SURVIVOR),
                   flags=flags)
 
 
@@ -99,7 +107,7 @@ def ratings_source(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         F.col("joined_rows").alias("rating_count"),
         "unique_users",
     )
-    return one_row_per_key(groups, ["movie_id"], LISTING_SURVIVOR, pick="min")
+    return one_row_per_key(groups, ["movie_id"], _listing_order(), pick="min")
 
 
 def refresh_ratings_aggregate(target: DataFrame, movies: DataFrame, ratings: DataFrame, now,
@@ -113,7 +121,7 @@ def ratings_batch(movies: DataFrame, new_ratings: DataFrame) -> DataFrame:
     """One batch of new ratings per movie: exact sum, non-null count (>= 1), distinct users."""
     groups = silver.movie_rating_groups(movies, new_ratings).where(F.col("rated") >= 1).select(
         "movie_id", "title", "genres", "rating_sum", F.col("rated").alias("n"), "unique_users")
-    return one_row_per_key(groups, ["movie_id"], LISTING_SURVIVOR, pick="min")
+    return one_row_per_key(groups, ["movie_id"], _listing_order(), pick="min")
 
 
 def cdc_ratings(target: DataFrame, movies: DataFrame, new_ratings: DataFrame, now) -> DataFrame:
