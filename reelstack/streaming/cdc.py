@@ -37,9 +37,12 @@ def stream_upsert(stream: DataFrame, store: TableStore, name: str, schema: str,
     return query
 
 
-def inserted_rows(spark: SparkSession, path: str, schema: str, glob: str | None = None) -> DataFrame:
+def inserted_rows(spark: SparkSession, path: str, schema: str, glob: str | None = None,
+                  recursive: bool = False) -> DataFrame:
     """A stream of the rows appended to a Parquet table (file or folder) at `path`."""
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(path)
