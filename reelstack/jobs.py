@@ -516,18 +516,15 @@ def check_completeness(spark, root):
 
 
 def check_keys(spark, root):
-    t = _t(spark, root)
-    return quality.check_keys(t.movies_metadata, t.title_basics, t.movies)
+    return quality.check_keys(_raw(spark, root))
 
 
 def check_references(spark, root):
-    t = _t(spark, root)
-    return quality.check_references(t.ratings, t.movies, t.title_principals, t.title_basics)
+    return quality.check_references(_raw(spark, root))
 
 
 def check_ranges(spark, root, now=DEFAULT_NOW):
-    t = _t(spark, root)
-    return quality.check_ranges(t.title_ratings, t.ratings, t.title_basics, now)
+    return quality.check_ranges(_raw(spark, root), now)
 
 
 def table_stats(spark, root):
@@ -543,8 +540,11 @@ def run_quality_tests(spark, root, now=DEFAULT_NOW, store=None):
     """Run the checks, expire logged results older than 7 days, log this run, return its rows."""
     store = _store(spark, store)
     log = store.read("test_results", quality.LOGGED_SCHEMA)
-    fresh = quality.stamp_results(quality.all_checks(_raw(spark, root), now), now)
+    tables = _raw(spark, root)
+    profiles = quality.Profiles(tables).keep()
+    fresh = quality.stamp_results(quality.all_checks(tables, now, profiles), now)
     written = store.commit("test_results", quality.expire_results(log, now).unionByName(fresh))
+    profiles.release()
     this_run = written.where(F.col("executed_at") == ts_literal(now))
     return quality.run_summary(this_run)
 

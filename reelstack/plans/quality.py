@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,19 +48,33 @@ def _text(c) -> Column:
 
 # --- per-table measures (one scan each) --------------------------------------------------
 
+def key_counts(df: DataFrame, key: str, measure: str | None = None) -> DataFrame:
+    """One row per key value: its row count (``_n``) and, optionally, the min and max of
+    `measure`.  Partial aggregation combines rows map-side, so a hot key costs little,
+    and every check on the table is derived from this single aggregate."""
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    if measure:
+        aggs += [F.min(measure).alias("_lo"), F.max(measure).alias("_hi")]
+    return df.groupBy(key).agg(*aggs)
+
+
+def profile_keys(keys: DataFrame, key: str) -> DataFrame:
+    """One row from per-key counts: rows, null keys, duplicates (rows minus distinct
+    non-null keys) and, when present, the measure's min and max."""
+    aggs = [F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("null_key"),
+            (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(key)).alias("dup_key")]
+    if "_lo" in keys.columns:
+        aggs += [F.min("_lo").alias("lo"), F.max("_hi").alias("hi")]
+    return keys.agg(*aggs)
+
+
 def profile_title_basics(basics: DataFrame) -> DataFrame:
-    return basics.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("tconst").isNull()).alias("null_key"),
-        (F.count(F.lit(1)) - F.count_distinct("tconst")).alias("dup_key"),
-        F.min("startyear").alias("lo"), F.max("startyear").alias("hi"))
+    return profile_keys(key_counts(basics, "tconst", "startyear"), "tconst")
 
 
 def profile_movies(movies: DataFrame) -> DataFrame:
-    return movies.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("movie_id").isNull()).alias("null_key"),
-        (F.count(F.lit(1)) - F.count_distinct("movie_id")).alias("dup_key"))
+    return profile_keys(key_counts(movies, "movie_id"), "movie_id")
 
 
 def profile_metadata(metadata: DataFrame) -> DataFrame:
@@ -112,15 +127,14 @@ def unique_rows(profile: DataFrame, table: str, column: str) -> DataFrame:
                                                       F.lit(f" duplicate {column} entries")))))
 
 
-def orphan_count(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+def orphan_count(child_keys: DataFrame, parent_keys: DataFrame, key: str) -> DataFrame:
     """One row ``orphans``: child rows whose key has no parent row (null keys included).
 
-    The child is first reduced to one count per key value (map-side combined), so
-    a hot key costs one row in the anti join, not millions.
+    Both sides are per-key counts (`key_counts`), so a hot key is one row in the
+    anti join, not millions.
     """
-    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    keys = parent.select(key).where(F.col(key).isNotNull()).distinct()
-    return per_key.join(keys, key, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphans"))
+    parents = parent_keys.select(key).where(F.col(key).isNotNull())
+    return child_keys.join(parents, key, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphans"))
 
 
 def reference_rows(orphans: DataFrame, table: str, column: str, fail_at: int, detail: str) -> DataFrame:
@@ -142,57 +156,101 @@ def range_rows(profile: DataFrame, table: str, column: str, lo, hi, expected: st
 
 # --- the check groups -----------------------------------------------------------------------
 
-def check_completeness(tables: dict[str, DataFrame], basics_profile=None, movies_profile=None) -> DataFrame:
+class Profiles:
+    """The per-table aggregates every check reads, each defined once.
+
+    Checks read different columns of the same aggregate, and column pruning would
+    otherwise give each its own scan; `keep()` persists the aggregates (per-key
+    counts and one-row profiles, both far smaller than the tables) so each table
+    is scanned once for all of its checks.  `release()` drops them.
+    """
+
+    def __init__(self, tables: dict[str, DataFrame]):
+        self.tables = tables
+        self._kept: list[DataFrame] = []
+        self.basics_keys = key_counts(tables["title_basics"], "tconst", "startyear")
+        self.movies_keys = key_counts(tables["movies"], "movie_id")
+        self.ratings_keys = key_counts(tables["ratings"], "movie_id", "rating")
+        self.principals_keys = key_counts(tables["title_principals"], "tconst")
+        self.basics = profile_keys(self.basics_keys, "tconst")
+        self.movies = profile_keys(self.movies_keys, "movie_id")
+        self.ratings = profile_keys(self.ratings_keys, "movie_id")
+        self.principals = profile_keys(self.principals_keys, "tconst")
+        self.metadata = profile_metadata(tables["movies_metadata"])
+        self.title_ratings = profile_range(tables["title_ratings"], "averagerating")
+
+        self.others = {name: profile_rows(tables[name]) for name in CHECKED_TABLES
+                       if name not in ("title_basics", "movies", "ratings", "title_principals", "movies_metadata",
+                                       "title_ratings")}
+
+    def rows(self, name: str) -> DataFrame:
+        known = {"title_basics": self.basics, "movies": self.movies, "ratings": self.ratings,
+                 "title_principals": self.principals, "movies_metadata": self.metadata,
+                 "title_ratings": self.title_ratings}
+        return known.get(name) if name in known else self.others[name]
+
+    def keep(self) -> "Profiles":
+        names = ["basics_keys", "movies_keys", "ratings_keys", "principals_keys", "basics", "movies", "ratings",
+                 "principals", "metadata", "title_ratings"]
+        for name in names:
+            setattr(self, name, getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK))
+            self._kept.append(getattr(self, name))
+        for name in list(self.others):
+            self.others[name] = self.others[name].persist(StorageLevel.MEMORY_AND_DISK)
+            self._kept.append(self.others[name])
+        return self
+
+    def release(self) -> None:
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+
+
+def _union(parts):
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_completeness(tables: dict[str, DataFrame], profiles: Profiles | None = None) -> DataFrame:
     """Every raw table non-empty, and no null key in title dumps and the movie list."""
-    basics_profile = basics_profile or profile_title_basics(tables["title_basics"])
-    movies_profile = movies_profile or profile_movies(tables["movies"])
-    profiles = {"title_basics": basics_profile, "movies": movies_profile}
-    out = None
-    for name in CHECKED_TABLES:
-        prof = profiles.get(name)
-        if prof is None:
-            prof = profile_rows(tables[name])
-        part = row_count_rows(prof, name)
-        out = part if out is None else out.unionByName(part)
-    return (out.unionByName(null_key_rows(basics_profile, "TITLE_BASICS", "TCONST"))
-            .unionByName(null_key_rows(movies_profile, "MOVIES", "MOVIE_ID")))
-
-
-def check_keys(metadata: DataFrame, basics: DataFrame, movies: DataFrame,
-               basics_profile=None, movies_profile=None, metadata_profile=None) -> DataFrame:
+    p = profiles or Profiles(tables)
+    return _union([row_count_rows(p.rows(name), name) for name in CHECKED_TABLES]
+                  + [null_key_rows(p.basics, "TITLE_BASICS", "TCONST"), null_key_rows(p.movies, "MOVIES", "MOVIE_ID")])
+
+
+def check_keys(tables: dict[str, DataFrame], profiles: Profiles | None = None) -> DataFrame:
     """Non-numeric catalogue ids; duplicate keys in title dumps and the movie list."""
-    basics_profile = basics_profile or profile_title_basics(basics)
-    movies_profile = movies_profile or profile_movies(movies)
-    metadata_profile = metadata_profile or profile_metadata(metadata)
-    return (castable_rows(metadata_profile)
-            .unionByName(unique_rows(basics_profile, "TITLE_BASICS", "TCONST"))
-            .unionByName(unique_rows(movies_profile, "MOVIES", "MOVIE_ID")))
+    p = profiles or Profiles(tables)
+    return _union([castable_rows(p.metadata), unique_rows(p.basics, "TITLE_BASICS", "TCONST"),
+                   unique_rows(p.movies, "MOVIES", "MOVIE_ID")])
 
 
-def check_references(ratings: DataFrame, movies: DataFrame, principals: DataFrame, basics: DataFrame) -> DataFrame:
+def check_references(tables: dict[str, DataFrame], profiles: Profiles | None = None) -> DataFrame:
     """Ratings whose movie is missing (limit 100) and credits whose title is missing (limit 1000)."""
-    return (reference_rows(orphan_count(ratings, movies, "movie_id"), "RATINGS → MOVIES", "MOVIE_ID", 100,
-                           " ratings referencing non-existent MOVIE_IDs")
-            .unionByName(reference_rows(orphan_count(principals, basics, "tconst"), "TITLE_PRINCIPALS → TITLE_BASICS",
-                                        "TCONST", 1000, " principals referencing non-existent titles")))
+    p = profiles or Profiles(tables)
+    return _union([
+        reference_rows(orphan_count(p.ratings_keys, p.movies_keys, "movie_id"), "RATINGS → MOVIES", "MOVIE_ID",
+                       100, " ratings referencing non-existent MOVIE_IDs"),
+        reference_rows(orphan_count(p.principals_keys, p.basics_keys, "tconst"), "TITLE_PRINCIPALS → TITLE_BASICS",
+                       "TCONST", 1000, " principals referencing non-existent titles")])
 
 
-def check_ranges(title_ratings: DataFrame, ratings: DataFrame, basics: DataFrame, now,
-                 basics_profile=None) -> DataFrame:
+def check_ranges(tables: dict[str, DataFrame], now, profiles: Profiles | None = None) -> DataFrame:
     """IMDb ratings 1.0-10.0 and ratings-site ratings 0.5-5.0 (FAIL), start years 1880 to
     the year of `now` + 5 (WARN).  With no values the status is FAIL or WARN, detail null."""
+    p = profiles or Profiles(tables)
     year = (now if isinstance(now, (_dt.date, _dt.datetime)) else _dt.datetime.fromisoformat(str(now))).year
-    basics_profile = basics_profile or profile_title_basics(basics)
     outside = ~((F.col("lo") >= 1) & (F.col("hi") <= 10))
-    imdb = range_rows(profile_range(title_ratings, "averagerating"), "TITLE_RATINGS", "AVERAGERATING", 1.0, 10.0,
-                      "1.0 - 10.0", "FAIL",
+    imdb = range_rows(p.title_ratings, "TITLE_RATINGS", "AVERAGERATING", 1.0, 10.0, "1.0 - 10.0", "FAIL",
                       F.when(outside, F.lit("Ratings outside expected range")))
     outside_ml = ~((F.col("lo") >= 0.5) & (F.col("hi") <= 5.0))
-    ml = range_rows(profile_range(ratings, "rating"), "RATINGS", "RATING", 0.5, 5.0, "0.5 - 5.0", "FAIL",
+    ml = range_rows(p.ratings, "RATINGS", "RATING", 0.5, 5.0, "0.5 - 5.0", "FAIL",
                     F.when(outside_ml, F.lit("Ratings outside expected 0.5-5.0 range")))
-    years = range_rows(basics_profile, "TITLE_BASICS", "STARTYEAR", 1880, year + 5, f"1880 - {year}", "WARN",
+    years = range_rows(p.basics, "TITLE_BASICS", "STARTYEAR", 1880, year + 5, f"1880 - {year}", "WARN",
                        F.concat(F.lit("Year range: "), _text("lo"), F.lit(" to "), _text("hi")))
-    return imdb.unionByName(ml).unionByName(years)
+    return _union([imdb, ml, years])
 
 
 def check_freshness(stats: DataFrame, now) -> DataFrame:
@@ -207,17 +265,11 @@ def check_freshness(stats: DataFrame, now) -> DataFrame:
         .alias("error_detail"))
 
 
-def all_checks(tables: dict[str, DataFrame], now) -> DataFrame:
-    """Completeness, key, referential and range checks; each table's scalar measures in one scan."""
-    basics_p = profile_title_basics(tables["title_basics"])
-    movies_p = profile_movies(tables["movies"])
-    return (check_completeness(tables, basics_p, movies_p)
-            .unionByName(check_keys(tables["movies_metadata"], tables["title_basics"], tables["movies"],
-                                    basics_p, movies_p))
-            .unionByName(check_references(tables["ratings"], tables["movies"], tables["title_principals"],
-                                          tables["title_basics"]))
-            .unionByName(check_ranges(tables["title_ratings"], tables["ratings"], tables["title_basics"], now,
-                                      basics_p)))
+def all_checks(tables: dict[str, DataFrame], now, profiles: Profiles | None = None) -> DataFrame:
+    """Completeness, key, referential and range checks over shared per-table profiles."""
+    p = profiles or Profiles(tables)
+    return _union([check_completeness(tables, p), check_keys(tables, p), check_references(tables, p),
+                   check_ranges(tables, now, p)])
 
 
 def stamp_results(results: DataFrame, now) -> DataFrame:

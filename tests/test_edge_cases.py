@@ -171,7 +171,8 @@ def test_reference_check_grades(spark):
     for orphans, status in [(0, "PASS"), (99, "WARN"), (100, "FAIL")]:
         rows = [(u, 1, Decimal("4.0"), 1) for u in range(5)] + [(u, 9, Decimal("4.0"), 1) for u in range(orphans)]
         ratings = spark.createDataFrame(rows, BRONZE_SCHEMAS["ratings"])
-        got = quality.check_references(ratings, movies, principals, basics).collect()[0]
+        tables = {"ratings": ratings, "movies": movies, "title_principals": principals, "title_basics": basics}
+        got = quality.check_references(tables).collect()[0]
         assert (got.actual_value, got.status) == (str(orphans), status)
 
 
@@ -186,7 +187,11 @@ def test_empty_range_check_fails_with_null_detail(spark):
     empty = spark.createDataFrame([], BRONZE_SCHEMAS["ratings"])
     tr = spark.createDataFrame([("tt1", Decimal("5.0"), 10)], BRONZE_SCHEMAS["title_ratings"])
     basics = spark.createDataFrame([], BRONZE_SCHEMAS["title_basics"])
-    rows = {r.table_name: r for r in quality.check_ranges(tr, empty, basics, NOW).collect()}
+    tables = {"title_ratings": tr, "ratings": empty, "title_basics": basics,
+              "movies": spark.createDataFrame([], BRONZE_SCHEMAS["movies"]),
+              "title_principals": spark.createDataFrame([], BRONZE_SCHEMAS["title_principals"]),
+              "movies_metadata": spark.createDataFrame([], BRONZE_SCHEMAS["movies_metadata"])}
+    rows = {r.table_name: r for r in quality.check_ranges(tables, NOW).collect()}
     assert rows["RATINGS"].status == "FAIL" and rows["RATINGS"].error_detail is None
     assert rows["TITLE_BASICS"].status == "WARN" and rows["TITLE_RATINGS"].status == "PASS"
 
