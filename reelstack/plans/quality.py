@@ -157,53 +157,82 @@ def range_rows(profile: DataFrame, table: str, column: str, lo, hi, expected: st
 # --- the check groups -----------------------------------------------------------------------
 
 class Profiles:
-    """The per-table aggregates every check reads, each defined once.
+    """The per-table aggregates every check reads, each built once on first use.
 
     Checks read different columns of the same aggregate, and column pruning would
-    otherwise give each its own scan; `keep()` persists the aggregates (per-key
-    counts and one-row profiles, both far smaller than the tables) so each table
-    is scanned once for all of its checks.  `release()` drops them.
+    otherwise give each its own scan; after `keep()` each aggregate is persisted
+    when first built (per-key counts and one-row profiles, both far smaller than
+    the tables), so each table is scanned once for all of its checks.
+    `release()` drops them.
     """
 
     def __init__(self, tables: dict[str, DataFrame]):
         self.tables = tables
-        self._kept: list[DataFrame] = []
-        self.basics_keys = key_counts(tables["title_basics"], "tconst", "startyear")
-        self.movies_keys = key_counts(tables["movies"], "movie_id")
-        self.ratings_keys = key_counts(tables["ratings"], "movie_id", "rating")
-        self.principals_keys = key_counts(tables["title_principals"], "tconst")
-        self.basics = profile_keys(self.basics_keys, "tconst")
-        self.movies = profile_keys(self.movies_keys, "movie_id")
-        self.ratings = profile_keys(self.ratings_keys, "movie_id")
-        self.principals = profile_keys(self.principals_keys, "tconst")
-        self.metadata = profile_metadata(tables["movies_metadata"])
-        self.title_ratings = profile_range(tables["title_ratings"], "averagerating")
-
-        self.others = {name: profile_rows(tables[name]) for name in CHECKED_TABLES
-                       if name not in ("title_basics", "movies", "ratings", "title_principals", "movies_metadata",
-                                       "title_ratings")}
-
-    def rows(self, name: str) -> DataFrame:
-        known = {"title_basics": self.basics, "movies": self.movies, "ratings": self.ratings,
-                 "title_principals": self.principals, "movies_metadata": self.metadata,
-                 "title_ratings": self.title_ratings}
-        return known.get(name) if name in known else self.others[name]
+        self._built: dict[str, DataFrame] = {}
+        self._persist = False
 
     def keep(self) -> "Profiles":
-        names = ["basics_keys", "movies_keys", "ratings_keys", "principals_keys", "basics", "movies", "ratings",
-                 "principals", "metadata", "title_ratings"]
-        for name in names:
-            setattr(self, name, getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK))
-            self._kept.append(getattr(self, name))
-        for name in list(self.others):
-            self.others[name] = self.others[name].persist(StorageLevel.MEMORY_AND_DISK)
-            self._kept.append(self.others[name])
+        self._persist = True
         return self
 
     def release(self) -> None:
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
+        if self._persist:
+            for df in self._built.values():
+                df.unpersist()
+        self._built.clear()
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._built:
+            df = build()
+            self._built[name] = df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
+        return self._built[name]
+
+    @property
+    def basics_keys(self):
+        return self._get("basics_keys", lambda: key_counts(self.tables["title_basics"], "tconst", "startyear"))
+
+    @property
+    def movies_keys(self):
+        return self._get("movies_keys", lambda: key_counts(self.tables["movies"], "movie_id"))
+
+    @property
+    def ratings_keys(self):
+        return self._get("ratings_keys", lambda: key_counts(self.tables["ratings"], "movie_id", "rating"))
+
+    @property
+    def principals_keys(self):
+        return self._get("principals_keys", lambda: key_counts(self.tables["title_principals"], "tconst"))
+
+    @property
+    def basics(self):
+        return self._get("basics", lambda: profile_keys(self.basics_keys, "tconst"))
+
+    @property
+    def movies(self):
+        return self._get("movies", lambda: profile_keys(self.movies_keys, "movie_id"))
+
+    @property
+    def ratings(self):
+        return self._get("ratings", lambda: profile_keys(self.ratings_keys, "movie_id"))
+
+    @property
+    def principals(self):
+        return self._get("principals", lambda: profile_keys(self.principals_keys, "tconst"))
+
+    @property
+    def metadata(self):
+        return self._get("metadata", lambda: profile_metadata(self.tables["movies_metadata"]))
+
+    @property
+    def title_ratings(self):
+        return self._get("title_ratings", lambda: profile_range(self.tables["title_ratings"], "averagerating"))
+
+    def rows(self, name: str) -> DataFrame:
+        known = {"title_basics": "basics", "movies": "movies", "ratings": "ratings",
+                 "title_principals": "principals", "movies_metadata": "metadata", "title_ratings": "title_ratings"}
+        if name in known:
+            return getattr(self, known[name])
+        return self._get(f"rows_{name}", lambda: profile_rows(self.tables[name]))
 
 
 def _union(parts):
