@@ -23,12 +23,18 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def dense_sequence(df: DataFrame, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
-    """Number the rows 1..n following `order` (ties in an open order), fully distributed."""
+    """Number the rows 1..n following `order` (ties in an open order), fully distributed.
+
+    A random tiebreak after the ordering columns lets rows that share one hot
+    ordering value spread over several range partitions; the checkpoint pins it.
+    """
     checkpoint_root(df.sparkSession)
     n = _partitions(df, partitions)
+    salted = df.withColumn("_salt", F.rand(17))
+    full = [*order, F.col("_salt")]
     tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        salted.repartitionByRange(n, *full)
+        .sortWithinPartitions(*full)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
@@ -41,7 +47,7 @@ def dense_sequence(df: DataFrame, order: list[Column], name: str, partitions: in
     return (
         tagged.join(F.broadcast(offsets), "_part")
         .withColumn(name, F.col("_offset") + index + 1)
-        .drop("_part", "_pos", "_offset")
+        .drop("_part", "_pos", "_offset", "_salt")
     )
 
 

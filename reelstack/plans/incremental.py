@@ -232,3 +232,68 @@ IMDB_COMPARED = ["title", "originaltitle", "genres", "release_year", "runtime",
 def merge_audit(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows inserted, updated and deleted between two versions of the keyed IMDb movie table."""
     return merge_counts(before, after, ["tconst"], IMDB_COMPARED)
+
+
+# Reference SQL for the keyed tables built from empty at the default clock.
+_NOW_SQL = "TIMESTAMP '2025-07-01 00:00:00'"
+
+REFRESH_IMDB_MOVIES_SQL = f"""
+SELECT tconst, title, originaltitle, genres, release_year, runtime, CAST(imdb_rating AS DECIMAL(3,1)) AS imdb_rating,
+       numvotes, {_NOW_SQL} AS last_updated FROM (
+  SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY numvotes DESC NULLS LAST, imdb_rating DESC NULLS LAST,
+         title DESC NULLS LAST, originaltitle DESC NULLS LAST, genres DESC NULLS LAST,
+         release_year DESC NULLS LAST, runtime DESC NULLS LAST) AS rn
+  FROM ({silver.IMDB_MOVIES_SQL})) WHERE rn = 1
+"""
+
+REFRESH_CATALOG_METADATA_SQL = f"""
+SELECT movie_id, title, budget, revenue, popularity, vote_average, vote_count, genres, production_companies,
+       runtime, release_date, CAST(release_year AS BIGINT) AS release_year, original_language, status, imdb_id,
+       {_NOW_SQL} AS last_updated FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY vote_count DESC NULLS LAST, budget DESC NULLS LAST,
+         revenue DESC NULLS LAST, title DESC NULLS LAST, popularity DESC NULLS LAST, vote_average DESC NULLS LAST,
+         genres DESC NULLS LAST, production_companies DESC NULLS LAST, runtime DESC NULLS LAST,
+         release_date DESC NULLS LAST, original_language DESC NULLS LAST, status DESC NULLS LAST,
+         imdb_id DESC NULLS LAST) AS rn
+  FROM ({silver.CLEAN_MOVIES_METADATA_SQL})) WHERE rn = 1
+"""
+
+REFRESH_RATINGS_AGGREGATE_SQL = f"""
+SELECT movie_id, title, genres, avg_rating, rating_count, unique_users, {_NOW_SQL} AS last_updated FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY title ASC NULLS LAST, genres ASC NULLS FIRST) AS rn
+  FROM (SELECT m.movie_id, m.title, m.genres,
+               CAST(sum(CAST(r.rating AS DECIMAL(38,1))) AS DOUBLE) / nullif(count(r.rating), 0) AS avg_rating,
+               count(*) AS rating_count, count(DISTINCT r.user_id) AS unique_users
+        FROM movies m JOIN ratings r ON m.movie_id = r.movie_id GROUP BY m.movie_id, m.title, m.genres))
+WHERE rn = 1
+"""
+
+MERGE_FINANCIAL_PERFORMANCE_SQL = f"""
+SELECT movie_id, title, budget, revenue, revenue - budget AS profit,
+       CAST((revenue - budget) * 100 AS DOUBLE) / budget AS roi,
+       CAST((revenue - budget) * 100 AS DOUBLE) / revenue AS profit_margin,
+       release_year, genres, production_companies, last_updated
+FROM ({REFRESH_CATALOG_METADATA_SQL}) WHERE budget > 0 AND revenue > 0
+"""
+
+MERGE_GENRE_YEAR_FINANCIALS_SQL = f"""
+SELECT genre, release_year, count(*) AS total_movies, avg(roi) AS avg_roi,
+       CAST(sum(revenue) AS DOUBLE) / count(revenue) AS avg_revenue,
+       CAST(sum(budget) AS DOUBLE) / count(budget) AS avg_budget,
+       CAST(sum(profit) AS DOUBLE) / count(profit) AS avg_profit,
+       CAST(sum(revenue) AS BIGINT) AS total_revenue, {_NOW_SQL} AS last_updated
+FROM (SELECT trim(unnest(string_split(regexp_replace(regexp_replace(genres, '[\\[\\]{{}}''"]', '', 'g'),
+                                                     'id: [0-9]+, name: ', '', 'g'), ','))) AS genre, *
+      FROM ({MERGE_FINANCIAL_PERFORMANCE_SQL}) WHERE release_year IS NOT NULL)
+WHERE genre <> '' GROUP BY genre, release_year
+"""
+
+TITLE_RATINGS_CHANGES_SQL = """
+WITH o AS (SELECT tconst, averagerating, numvotes FROM title_ratings),
+     n AS (SELECT tconst, averagerating, numvotes FROM title_ratings_next),
+     ch AS (SELECT *, 'INSERT' AS action FROM (SELECT * FROM n EXCEPT ALL SELECT * FROM o)
+            UNION ALL SELECT *, 'DELETE' FROM (SELECT * FROM o EXCEPT ALL SELECT * FROM n))
+SELECT tconst, averagerating, numvotes, action,
+       count(DISTINCT action) OVER (PARTITION BY tconst) = 2 AS is_update
+FROM ch
+"""

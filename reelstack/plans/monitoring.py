@@ -150,3 +150,45 @@ def error_row(spark: SparkSession, task_name: str, error_code: str, error_messag
         [(_dt_(now), task_name, pipe_name, error_code, error_message, severity, source_schema, rows_affected,
           False, None, None)], ERROR_LOG_SCHEMA.replace("error_id bigint, ", ""))
     return df.select(F.xxhash64("task_name", "error_timestamp", "error_message").alias("error_id"), *df.columns)
+
+
+# Reference SQL at the default clock (2025-07-01 00:00:00).
+ALERT_TASK_FAILURE_SQL = """
+SELECT 'task_failure' AS alert, count(*) FILTER (WHERE status = 'FAILED'
+       AND execution_end >= TIMESTAMP '2025-06-30 23:45:00') > 0 AS fired,
+       CAST(count(*) FILTER (WHERE status = 'FAILED' AND execution_end >= TIMESTAMP '2025-06-30 23:45:00') AS DOUBLE)
+       AS observed
+FROM run_log
+"""
+
+ALERT_USAGE_SPIKE_SQL = """
+SELECT 'usage_spike' AS alert, coalesce(sum(credits_used), 0) > 2 AS fired,
+       CAST(coalesce(sum(credits_used), 0) AS DOUBLE) AS observed
+FROM run_log WHERE warehouse_name = 'wh_etl_small' AND execution_start >= TIMESTAMP '2025-06-30 23:00:00'
+"""
+
+CLOSE_RUNS_SQL = """
+SELECT execution_id, task_name,
+       CASE WHEN c THEN 'SUCCESS' ELSE status END AS status, execution_start,
+       CASE WHEN c THEN TIMESTAMP '2025-07-01 00:00:00' ELSE execution_end END AS execution_end,
+       CASE WHEN c THEN date_diff('second', execution_start, TIMESTAMP '2025-07-01 00:00:00')
+            ELSE duration_seconds END AS duration_seconds
+FROM (SELECT *, coalesce(task_name = 'orchestrate_refresh' AND status = 'RUNNING'
+             AND execution_start >= TIMESTAMP '2025-06-30 23:30:00', false) AS c FROM run_log)
+"""
+
+SLA_STATUS_SQL = """
+SELECT execution_id, task_name, status, execution_start, execution_end, duration_seconds,
+       CASE WHEN duration_seconds IS NULL THEN 'RUNNING' WHEN duration_seconds <= 300 THEN 'WITHIN SLA (5 min)'
+            WHEN duration_seconds <= 600 THEN 'WARNING (5-10 min)' ELSE 'SLA BREACH (>10 min)' END AS sla_status
+FROM run_log WHERE execution_start >= TIMESTAMP '2025-06-24 00:00:00'
+"""
+
+USAGE_TODAY_SQL = """
+SELECT warehouse_name, sum(credits_used) AS total_credits FROM run_log
+WHERE execution_start >= TIMESTAMP '2025-06-30 00:00:00' GROUP BY warehouse_name
+"""
+
+RECENT_RUNS_SQL = """
+SELECT * FROM run_log ORDER BY execution_start DESC NULLS LAST, execution_id DESC LIMIT 20
+"""

@@ -341,3 +341,82 @@ def dq_recent_failures(log: DataFrame, now) -> DataFrame:
     return (log.where((F.col("status") == "FAIL") & (F.col("executed_at") >= ts_literal(since)))
             .select("test_name", "table_name", "column_name", "error_detail", "executed_at")
             .orderBy(F.col("executed_at").desc(), "test_name", "table_name"))
+
+
+def _count_row_sql(table: str) -> str:
+    return (f"SELECT 'row_count_not_empty' AS test_name, 'COMPLETENESS' AS test_category, '{table.upper()}' AS "
+            f"table_name, CAST(NULL AS VARCHAR) AS column_name, '> 0' AS expected_value, "
+            f"CAST(count(*) AS VARCHAR) AS actual_value, CASE WHEN count(*) > 0 THEN 'PASS' ELSE 'FAIL' END AS status,"
+            f" CASE WHEN count(*) = 0 THEN 'Table is empty - data may not be loading' END AS error_detail "
+            f"FROM {table}")
+
+
+def _null_key_sql(table: str, column: str, label: str) -> str:
+    n = f"count(*) FILTER (WHERE {column} IS NULL)"
+    return (f"SELECT 'null_check_primary_key', 'COMPLETENESS', '{table.upper()}', '{label}', '0', "
+            f"CAST({n} AS VARCHAR), CASE WHEN {n} = 0 THEN 'PASS' ELSE 'FAIL' END, "
+            f"CASE WHEN {n} > 0 THEN 'Found ' || {n} || ' null {label} values' END FROM {table}")
+
+
+CHECK_COMPLETENESS_SQL = "\nUNION ALL\n".join(
+    [_count_row_sql(t) for t in CHECKED_TABLES]
+    + [_null_key_sql("title_basics", "tconst", "TCONST"), _null_key_sql("movies", "movie_id", "MOVIE_ID")])
+
+
+def _unique_sql(table: str, column: str, label: str) -> str:
+    d = f"(count(*) - count(DISTINCT {column}))"
+    return (f"SELECT 'uniqueness_check', 'UNIQUENESS', '{table.upper()}', '{label}', '0 duplicates', "
+            f"CAST({d} AS VARCHAR), CASE WHEN {d} = 0 THEN 'PASS' ELSE 'FAIL' END, "
+            f"CASE WHEN {d} > 0 THEN 'Found ' || {d} || ' duplicate {label} entries' END FROM {table}")
+
+
+_BAD_IDS = ("count(*) FILTER (WHERE id IS NOT NULL AND NOT coalesce(regexp_matches(id, "
+            "'^\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*$'), false))")
+
+CHECK_KEYS_SQL = f"""
+SELECT 'type_cast_check' AS test_name, 'SCHEMA' AS test_category, 'MOVIES_METADATA' AS table_name, 'ID' AS column_name,
+       '0 non-castable' AS expected_value, CAST({_BAD_IDS} AS VARCHAR) AS actual_value,
+       CASE WHEN {_BAD_IDS} < 10 THEN 'PASS' ELSE 'WARN' END AS status,
+       'Found ' || {_BAD_IDS} || ' IDs that cannot cast to NUMBER' AS error_detail
+FROM movies_metadata
+UNION ALL {_unique_sql("title_basics", "tconst", "TCONST")}
+UNION ALL {_unique_sql("movies", "movie_id", "MOVIE_ID")}
+"""
+
+
+def _orphans_sql(child: str, parent: str, key: str, table: str, column: str, limit: int, detail: str) -> str:
+    n = f"(SELECT count(*) FROM {child} c WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} = c.{key}))"
+    return (f"SELECT 'referential_integrity' AS test_name, 'REFERENTIAL' AS test_category, '{table}' AS table_name, "
+            f"'{column}' AS column_name, '0 orphans' AS expected_value, CAST({n} AS VARCHAR) AS actual_value, "
+            f"CASE WHEN {n} = 0 THEN 'PASS' WHEN {n} < {limit} THEN 'WARN' ELSE 'FAIL' END AS status, "
+            f"'Found ' || {n} || '{detail}' AS error_detail")
+
+
+CHECK_REFERENCES_SQL = (
+    _orphans_sql("ratings", "movies", "movie_id", "RATINGS → MOVIES", "MOVIE_ID", 100,
+                 " ratings referencing non-existent MOVIE_IDs")
+    + "\nUNION ALL\n"
+    + _orphans_sql("title_principals", "title_basics", "tconst", "TITLE_PRINCIPALS → TITLE_BASICS", "TCONST", 1000,
+                   " principals referencing non-existent titles"))
+
+CHECK_RANGES_SQL = """
+SELECT 'range_check' AS test_name, 'RANGE' AS test_category, 'TITLE_RATINGS' AS table_name,
+       'AVERAGERATING' AS column_name, '1.0 - 10.0' AS expected_value,
+       CAST(min(averagerating) AS VARCHAR) || ' - ' || CAST(max(averagerating) AS VARCHAR) AS actual_value,
+       CASE WHEN min(averagerating) >= 1 AND max(averagerating) <= 10 THEN 'PASS' ELSE 'FAIL' END AS status,
+       CASE WHEN NOT (min(averagerating) >= 1 AND max(averagerating) <= 10) THEN 'Ratings outside expected range' END
+           AS error_detail
+FROM title_ratings
+UNION ALL
+SELECT 'range_check', 'RANGE', 'RATINGS', 'RATING', '0.5 - 5.0',
+       CAST(min(rating) AS VARCHAR) || ' - ' || CAST(max(rating) AS VARCHAR),
+       CASE WHEN min(rating) >= 0.5 AND max(rating) <= 5 THEN 'PASS' ELSE 'FAIL' END,
+       CASE WHEN NOT (min(rating) >= 0.5 AND max(rating) <= 5) THEN 'Ratings outside expected 0.5-5.0 range' END
+FROM ratings
+UNION ALL
+SELECT 'range_check', 'RANGE', 'TITLE_BASICS', 'STARTYEAR', '1880 - 2025',
+       CAST(min(startyear) AS VARCHAR) || ' - ' || CAST(max(startyear) AS VARCHAR),
+       CASE WHEN min(startyear) >= 1880 AND max(startyear) <= 2030 THEN 'PASS' ELSE 'WARN' END,
+       'Year range: ' || CAST(min(startyear) AS VARCHAR) || ' to ' || CAST(max(startyear) AS VARCHAR)
+FROM title_basics
+"""

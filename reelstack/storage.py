@@ -26,6 +26,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or scratch_path(spark, "warehouse")).rstrip("/")
+        # Versions this store has committed, so its own reads need no log lookup.
+        self._known: dict[str, int] = {}
         # Create the version log once, empty; "ignore" leaves an existing log as it is.
         self.spark.createDataFrame([], VERSION_LOG_SCHEMA).write.mode("ignore").parquet(self._log_path())
 
@@ -34,6 +36,8 @@ class TableStore:
         return f"{self.root}/_versions"
 
     def _latest(self, name: str, below: int | None = None):
+        if below is None and name in self._known:
+            return self._known[name]
         log = self.spark.read.schema(VERSION_LOG_SCHEMA).parquet(self._log_path()).where(F.col("name") == name)
         if below is not None:
             log = log.where(F.col("version") < below)
@@ -67,6 +71,7 @@ class TableStore:
         stamp = self.spark.createDataFrame(
             [(name, v, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], VERSION_LOG_SCHEMA)
         stamp.write.mode("append").parquet(self._log_path())
+        self._known[name] = max(v, self._known.get(name, 0))
         return self.spark.read.parquet(path)
 
     def read_before(self, name: str, version: int, schema: StructType | str) -> DataFrame:
