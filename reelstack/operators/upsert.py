@@ -88,10 +88,25 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
         update = {c: new(c) for c in update}
     insert = dict(insert or {})
 
-    t = target.select(*[F.col(c).alias(f"__t_{c}") for c in cols], F.lit(True).alias("__in_t"))
-    s = source.select(*[F.col(c).alias(f"__s_{c}") for c in source.columns], F.lit(True).alias("__in_s"))
+    # Rows with a null key never match; they bypass the join so that they cannot pile
+    # up in the single partition that null keys hash to.
+    has_key = F.lit(True)
+    for k in keys:
+        has_key = has_key & F.col(k).isNotNull()
+    t = target.where(has_key).select(*[F.col(c).alias(f"__t_{c}") for c in cols], F.lit(True).alias("__in_t"))
+    s = source.where(has_key).select(*[F.col(c).alias(f"__s_{c}") for c in source.columns],
+                                     F.lit(True).alias("__in_s"))
     cond = [t[f"__t_{k}"] == s[f"__s_{k}"] for k in keys]
+    keyless_t = target.where(~has_key).select(*[F.col(c).alias(f"__t_{c}") for c in cols],
+                                               F.lit(True).alias("__in_t"),
+                                               *[F.lit(None).cast(source.schema[c].dataType).alias(f"__s_{c}")
+                                                 for c in source.columns], F.lit(None).cast("boolean").alias("__in_s"))
+    keyless_s = source.where(~has_key).select(*[F.lit(None).cast(target.schema[c].dataType).alias(f"__t_{c}")
+                                                 for c in cols], F.lit(None).cast("boolean").alias("__in_t"),
+                                               *[F.col(c).alias(f"__s_{c}") for c in source.columns],
+                                               F.lit(True).alias("__in_s"))
     j = t.join(s, cond, "full_outer")
+    j = j.unionByName(keyless_t).unionByName(keyless_s)
     in_t, in_s = F.col("__in_t").isNotNull(), F.col("__in_s").isNotNull()
     now_col = ts_literal(now) if now is not None else F.current_timestamp().cast("timestamp_ntz")
 

@@ -103,3 +103,11 @@ def test_cleaning_and_quarantine_partition_the_catalogue(spark, rows):
     dropped = deadletter.quarantine_metadata(raw, NOW)
     assert kept + dropped.count() == len(rows)
     assert dropped.select("dlq_id").distinct().count() == dropped.count()
+
+
+def test_null_keys_never_match(spark):
+    schema = "k string, v bigint, last_updated timestamp_ntz"
+    t = spark.createDataFrame([(None, 1, None), ("a", 2, None)], schema)
+    s = spark.createDataFrame([(None, 5), ("a", 6), ("b", 7)], "k string, v bigint")
+    got = sorted((r.k or "", r.v) for r in upsert(t, s, ["k"], now=NOW, unique=True).collect())
+    assert got == [("", 1), ("", 5), ("a", 6), ("b", 7)]
