@@ -350,6 +350,24 @@ def null_issues(spark, root):
     return insights.null_issues(source_health(spark, root))
 
 
+def top_for_tag(spark, root):
+    return insights.top_for_most_applied_tag(movies_by_tag(spark, root))
+
+
+def landing_routes(spark, landing):
+    """Which bronze table each file of a landing folder is routed to."""
+    from reelstack.sources.landing import route_files
+    return route_files(spark, landing)
+
+
+def log_error(spark, task_name, error_code, error_message, severity, source_schema, now=DEFAULT_NOW, store=None):
+    """Append one unresolved error-log row."""
+    store = _store(spark, store)
+    row = monitoring.error_row(spark, task_name, error_code, error_message, severity, source_schema, now)
+    store.append("error_log", row)
+    return store.read_appended("error_log", monitoring.ERROR_LOG_SCHEMA)
+
+
 def most_popular_in_years(spark, root):
     return insights.most_popular_in_years(most_popular_by_year(spark, root))
 
@@ -500,6 +518,8 @@ def safe_merge_imdb(spark, root, now=DEFAULT_NOW, store=None):
         failures = deadletter.cdc_failure_row(spark, "STREAM_TITLE_BASICS", "SILVER.IMDB_MOVIES_INCREMENTAL",
                                               "MERGE", code, str(err).splitlines()[0][:1000], now)
         store.append("dlq_cdc_failures", failures)
+        store.append("error_log", monitoring.error_row(spark, "safe_merge_imdb", code, str(err).splitlines()[0][:1000],
+                                                       "ERROR", "BRONZE_IMDB", now))
     return failures.select("stream_name", "target_table", "cdc_action", "error_code", "error_message",
                            "failure_timestamp", "retry_count", "max_retries", "reprocessed")
 

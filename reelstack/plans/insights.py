@@ -424,3 +424,11 @@ def comparison_sample(comparison: DataFrame, n: int = 200) -> DataFrame:
     """A repeatable sample of `n` rating pairs: the first `n` in a total order."""
     return comparison.orderBy(F.col("title").asc_nulls_last(), F.col("imdb_rating").asc_nulls_last(),
                               F.col("movielens_rating").asc_nulls_last()).limit(n)
+
+
+def top_for_most_applied_tag(by_tag: DataFrame, n: int = 10) -> DataFrame:
+    """Titles carrying the most-applied tag, by how often it was applied (the tag is
+    chosen in Spark, as the first row of `top_tags`)."""
+    leader = top_tags(by_tag, 1).select("tag")
+    return (by_tag.join(leader, "tag")
+            .orderBy(F.col("tag_count").desc(), F.col("title").asc_nulls_last()).limit(n))

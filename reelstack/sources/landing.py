@@ -113,3 +113,22 @@ def new_files(flagged: DataFrame, loaded_history: DataFrame, table: str) -> Data
 
 def utc_now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
+def route_files(spark: SparkSession, landing: str, routes=LANDING_ROUTES) -> DataFrame:
+    """Every (file, target table) pair whose route matches the file's name.
+
+    The listing comes from Spark's binary-file source with the content column
+    pruned, so no file is read; a file matching two routes is reported twice.
+    """
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
+               .select("path", "length", "modificationTime"))
+    parts = [listing.where(base_name(F.col("path")).rlike(r.name_pattern))
+             .select(base_name(F.col("path")).alias("file_name"), F.lit(r.table).alias("target_table"),
+                     F.lit(r.kind).alias("format"), F.col("length").alias("file_size"),
+                     F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
+             for r in routes]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

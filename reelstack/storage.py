@@ -92,3 +92,30 @@ class TableStore:
         """All rows appended to `name` (an empty table of `schema` before the first append)."""
         self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.append_path(name))
         return self.spark.read.schema(schema).parquet(self.append_path(name))
+
+
+def append_rows(store: TableStore, name: str, rows: DataFrame, defaults: dict | None = None,
+                id_column: str | None = None) -> None:
+    """Append `rows` to table `name`, filling omitted columns with their defaults and, when
+    `id_column` is given, a content-hash id (so re-appending the same rows gives the same ids)."""
+    from pyspark.sql import functions as F
+    out = rows
+    for column, value in (defaults or {}).items():
+        if column not in out.columns:
+            out = out.withColumn(column, value if hasattr(value, "alias") else F.lit(value))
+    if id_column and id_column not in out.columns:
+        out = out.select(F.sha2(F.to_json(F.struct(*rows.columns)), 256).alias(id_column), *out.columns)
+    store.append(name, out)
+
+
+def materialize(df: DataFrame, path: str, view: str | None = None) -> DataFrame:
+    """Rebuild a table whole from a query: write it to `path` (replacing it) and read it back.
+
+    `path` must not be one the query reads; with `view`, the result is also registered
+    as a temporary view for SQL users.
+    """
+    df.write.mode("overwrite").parquet(path)
+    out = df.sparkSession.read.parquet(path)
+    if view:
+        out.createOrReplaceTempView(view)
+    return out
