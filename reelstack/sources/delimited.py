@@ -4,21 +4,26 @@ Files are read with an all-text schema of the declared width (short lines are
 padded with nulls, long lines cut), the null tokens (empty, ``NULL``, ``\\N``)
 become null, and each declared non-text column is converted strictly: a non-null
 field that does not convert exactly marks the row bad, naming the first such
-column.  Each row also carries its file and its 1-based record ordinal within
-that file.  Files are read whole (``multiLine``), so a record never spans tasks
-and ordinals are exact; parallelism comes from the number of files.
+column.  Each row also carries its file and its exact 1-based record ordinal
+within that file.  Line-oriented files are split across tasks; CSV that may hold
+quoted line breaks is parsed file by file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructType
 
 NULL_TOKENS = ("", "NULL", "\\N")
 
+# CSV that may hold quoted line breaks: each file is parsed whole.
 CSV = {"sep": ",", "quote": '"', "escape": '"', "multiLine": "true"}
-TSV = {"sep": "\t", "quote": "", "multiLine": "true", "nullValue": "\\N"}
+# Line-oriented CSV (no quoted line breaks): files split across tasks.
+CSV_LINES = {"sep": ",", "quote": '"', "escape": '"', "multiLine": "false"}
+# Tab-separated, no quoting: a record is one line, so files split (gzip files cannot).
+TSV = {"sep": "\t", "quote": "", "multiLine": "false", "nullValue": "\\N"}
+FORMATS = {"csv": CSV, "csv_lines": CSV_LINES, "tsv": TSV}
 
 
 def _schema(schema) -> StructType:
@@ -48,6 +53,7 @@ def with_file_columns(raw: DataFrame, schema) -> DataFrame:
           for f in text_schema(schema).fields],
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_size").alias("_size"),
+        F.col("_metadata.file_block_start").alias("_block"),
     )
 
 
@@ -60,13 +66,22 @@ def read_text_fields(spark: SparkSession, path: str, schema, fmt: dict, glob: st
 
 
 def with_records(rows: DataFrame) -> DataFrame:
-    """Add ``_record``, the 1-based ordinal of each row within its (whole, unsplit) file."""
+    """Add ``_record``, the 1-based ordinal of each row within its file.
+
+    A file split (``_block``) is read by one task in order, so a row's place in
+    its split is its position minus the split's first position; the rows of the
+    file's earlier splits are added from a per-split count table.  That table has
+    one row per split (the scan's task count), so it is broadcast.
+    """
     cleaned = rows.withColumn("_pos", F.monotonically_increasing_id())
-    # A whole file sits in one partition in read order, so its first position is its offset.
-    firsts = cleaned.groupBy("_file").agg(F.min("_pos").alias("_first"))
-    return (cleaned.join(F.broadcast(firsts), "_file")
-            .withColumn("_record", F.col("_pos") - F.col("_first") + 1)
-            .drop("_pos", "_first"))
+    splits = cleaned.groupBy("_file", "_block").agg(F.min("_pos").alias("_first"),
+                                                    F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("_file", "_block", "_first",
+                           F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    return (cleaned.join(F.broadcast(splits), ["_file", "_block"])
+            .withColumn("_record", F.col("_pos") - F.col("_first") + F.col("_before") + 1)
+            .drop("_pos", "_first", "_before", "_block"))
 
 
 def _converted(field) -> tuple[Column, Column]:
@@ -95,6 +110,6 @@ def typed_rows(text_rows: DataFrame, schema) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, path: str, schema, kind: str = "csv", glob: str | None = None) -> DataFrame:
-    """Typed rows of CSV (``kind='csv'``) or tab-separated (``kind='tsv'``) files with error flags."""
-    fmt = CSV if kind == "csv" else TSV
-    return typed_rows(read_text_fields(spark, path, schema, fmt, glob), schema)
+    """Typed rows with error flags of CSV (``kind='csv'``, files parsed whole), line-oriented
+    CSV (``'csv_lines'``, files split) or tab-separated (``'tsv'``) files."""
+    return typed_rows(read_text_fields(spark, path, schema, FORMATS[kind], glob), schema)

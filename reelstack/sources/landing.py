@@ -44,14 +44,14 @@ LANDING_ROUTES = (
     Route("movies_metadata", "csv", "*movies_metadata*", r"movies_metadata"),
     Route("credits", "csv", "*credits*", r"credits"),
     Route("movies", "csv", "*movies.csv*", r"^(?:.*[_.])?movies\.csv(?:\.gz)?$"),
-    Route("ratings", "csv", "*ratings.csv*", r"^(?:.*[_.])?ratings\.csv(?:\.gz)?$"),
+    Route("ratings", "csv_lines", "*ratings.csv*", r"^(?:.*[_.])?ratings\.csv(?:\.gz)?$"),
     Route("tags", "csv", "*tags.csv*", r"^(?:.*[_.])?tags\.csv(?:\.gz)?$"),
 )
 
 # Upload folders: one folder per table, read whole.
 UPLOAD_KINDS = {
     "title_basics": "tsv", "title_ratings": "tsv", "title_principals": "tsv", "name_basics": "tsv",
-    "movies_metadata": "csv", "credits": "csv", "movies": "csv", "ratings": "csv", "tags": "csv",
+    "movies_metadata": "csv", "credits": "csv", "movies": "csv", "ratings": "csv_lines", "tags": "csv",
     "netflix_titles": "csv",
 }
 

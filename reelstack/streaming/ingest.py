@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstack.sources.delimited import (
-    CSV, TSV, configure_reader, text_schema, typed_rows, with_file_columns, with_records,
+    FORMATS, configure_reader, text_schema, typed_rows, with_file_columns, with_records,
 )
 from reelstack.sources.landing import HISTORY_SCHEMA, LANDING_ROUTES, Route, accepted_rows, base_name, load_history
 from reelstack.tables import BRONZE_SCHEMAS
@@ -40,7 +40,7 @@ def auto_ingest(spark: SparkSession, landing: str, out_root: str, checkpoint_roo
     """Start one stream per route; with `available_now`, process what has landed and stop."""
     queries = []
     for route in routes:
-        fmt = TSV if route.kind == "tsv" else CSV
+        fmt = FORMATS[route.kind]
         reader = configure_reader(spark.readStream.schema(text_schema(BRONZE_SCHEMAS[route.table])), fmt, route.glob)
         stream = with_file_columns(reader.csv(landing), BRONZE_SCHEMAS[route.table])
         writer = (stream.writeStream.foreachBatch(_batch_loader(route, out_root, now))
