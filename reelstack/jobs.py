@@ -20,8 +20,10 @@ from reelstack.functions import ts_literal
 from reelstack.operators.upsert import DuplicateKeyError, upsert
 from reelstack.plans import catalog, deadletter, incremental, insights, marts, monitoring, quality, silver, star
 from reelstack.session import DEFAULT_NOW
+from reelstack.sources.landing import route_files
 from reelstack.storage import TableStore
-from reelstack.tables import Tables
+from reelstack.streaming.cdc import inserted_rows, stream_upsert
+from reelstack.tables import BRONZE_SCHEMAS, Tables
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -350,13 +352,20 @@ def null_issues(spark, root):
     return insights.null_issues(source_health(spark, root))
 
 
+def top_titles_by_rating(spark, root):
+    return insights.top_titles(top_movies_by_rating(spark, root), "imdb_rating")
+
+
+def top_titles_by_votes(spark, root):
+    return insights.top_titles(top_movies_by_votes(spark, root), "numvotes")
+
+
 def top_for_tag(spark, root):
     return insights.top_for_most_applied_tag(movies_by_tag(spark, root))
 
 
 def landing_routes(spark, landing):
     """Which bronze table each file of a landing folder is routed to."""
-    from reelstack.sources.landing import route_files
     return route_files(spark, landing)
 
 
@@ -689,14 +698,11 @@ def validate_contracts(spark, root):
 # --- change-driven streams ------------------------------------------------------------------------
 
 def _stream_of(spark, root, table):
-    from reelstack.streaming.cdc import inserted_rows
-    from reelstack.tables import BRONZE_SCHEMAS
     return inserted_rows(spark, root, BRONZE_SCHEMAS[table], glob=f"{table}.parquet")
 
 
 def cdc_imdb_stream(spark, root, now=DEFAULT_NOW, store=None, checkpoint=None):
     """Fold inserted title rows (a fresh start delivers all) into the keyed IMDb movie table."""
-    from reelstack.streaming.cdc import stream_upsert
     store = _store(spark, store)
     ratings = _t(spark, root).title_ratings
     stream_upsert(_stream_of(spark, root, "title_basics"), store, "imdb_movies_incremental",
@@ -708,7 +714,6 @@ def cdc_imdb_stream(spark, root, now=DEFAULT_NOW, store=None, checkpoint=None):
 
 def cdc_metadata_stream(spark, root, now=DEFAULT_NOW, store=None, checkpoint=None):
     """Fold inserted catalogue rows into the keyed metadata table."""
-    from reelstack.streaming.cdc import stream_upsert
     store = _store(spark, store)
     stream_upsert(_stream_of(spark, root, "movies_metadata"), store, "movies_metadata_incremental",
                   incremental.METADATA_INCREMENTAL_SCHEMA,
@@ -719,7 +724,6 @@ def cdc_metadata_stream(spark, root, now=DEFAULT_NOW, store=None, checkpoint=Non
 
 def cdc_ratings_stream(spark, root, now=DEFAULT_NOW, store=None, checkpoint=None):
     """Fold each batch of new ratings into running per-movie measures."""
-    from reelstack.streaming.cdc import stream_upsert
     store = _store(spark, store)
     movies = _t(spark, root).movies
     stream_upsert(_stream_of(spark, root, "ratings"), store, "movielens_ratings_stream",

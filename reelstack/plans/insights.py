@@ -432,3 +432,11 @@ def top_for_most_applied_tag(by_tag: DataFrame, n: int = 10) -> DataFrame:
     leader = top_tags(by_tag, 1).select("tag")
     return (by_tag.join(leader, "tag")
             .orderBy(F.col("tag_count").desc(), F.col("title").asc_nulls_last()).limit(n))
+
+
+def top_titles(top: DataFrame, by: str, n: int = 10) -> DataFrame:
+    """The first `n` rows of a top-movies mart by `by` (rating or votes), in a total order."""
+    other = "numvotes" if by == "imdb_rating" else "imdb_rating"
+    return top.orderBy(F.col(by).desc_nulls_first() if by == "imdb_rating" else F.col(by).desc_nulls_last(),
+                       F.col(other).desc_nulls_last(), F.col("title").asc_nulls_last(),
+                       F.col("release_year").asc_nulls_last(), F.col("genres").asc_nulls_last()).limit(n)

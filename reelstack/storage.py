@@ -98,7 +98,6 @@ def append_rows(store: TableStore, name: str, rows: DataFrame, defaults: dict |
                 id_column: str | None = None) -> None:
     """Append `rows` to table `name`, filling omitted columns with their defaults and, when
     `id_column` is given, a content-hash id (so re-appending the same rows gives the same ids)."""
-    from pyspark.sql import functions as F
     out = rows
     for column, value in (defaults or {}).items():
         if column not in out.columns:
