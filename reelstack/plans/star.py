@@ -19,11 +19,19 @@ from reelstack.plans import sqltext as q
 
 
 def dim_movies(clean: DataFrame, imdb: DataFrame) -> DataFrame:
-    """Cleaned catalogue rows left-joined to IMDb movies on imdb_id, keyed in movie_id order."""
-    joined = clean.join(
+    """Cleaned catalogue rows left-joined to IMDb movies on imdb_id, keyed in movie_id order.
+
+    Rows without an imdb_id cannot match; they skip the join, so they do not all
+    land in the one partition a null key hashes to.
+    """
+    matchable = clean.where(F.col("imdb_id").isNotNull())
+    keyless = clean.where(F.col("imdb_id").isNull()).select(
+        "*", F.lit(None).cast("string").alias("tconst"), F.lit(None).cast("decimal(38,1)").alias("imdb_rating"),
+        F.lit(None).cast("bigint").alias("numvotes"))
+    joined = matchable.join(
         imdb.select(F.col("tconst"), "imdb_rating", "numvotes"),
-        clean["imdb_id"] == F.col("tconst"), "left",
-    ).select(
+        matchable["imdb_id"] == F.col("tconst"), "left",
+    ).unionByName(keyless).select(
         "movie_id", "title", "original_language", "status", "runtime", "release_date", "release_year",
         "budget", "revenue", "imdb_id", "tconst", "imdb_rating", "numvotes",
         F.col("popularity").alias("tmdb_popularity"),
@@ -157,3 +165,13 @@ def bridge_movie_genre(movies_dim: DataFrame, genres_dim: DataFrame) -> DataFram
     named = (movies_dim.where(F.col("genres_json").isNotNull())
              .select("movie_sk", "movie_id", "title", F.explode(genre_names("genres_json")).alias("genre")))
     return named.join(genres_dim, "genre").select("movie_sk", "movie_id", "title", "genre_sk", "genre")
+
+
+# Reference SQL for the dimension's rows without its key (the order among equal movie_ids is open).
+DIM_MOVIES_ROWS_SQL = f"""
+SELECT c.movie_id, c.title, c.original_language, c.status, c.runtime, c.release_date, c.release_year, c.budget,
+       c.revenue, c.imdb_id, i.tconst, i.imdb_rating, i.numvotes, c.popularity AS tmdb_popularity,
+       c.vote_average AS tmdb_vote_average, c.vote_count AS tmdb_vote_count, c.production_companies,
+       c.genres AS genres_json
+FROM ({silver.CLEAN_MOVIES_METADATA_SQL}) c LEFT JOIN ({silver.IMDB_MOVIES_SQL}) i ON c.imdb_id = i.tconst
+"""
