@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time as _time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -399,19 +400,25 @@ def _store(spark, store):
 
 
 def _log_run(store: TableStore, task: str, task_type: str, source_schema: str, target: str, status: str,
-             now, seconds: float, inserted: int = 0, updated: int = 0, error: str | None = None):
+             now, seconds: float, inserted: int = 0, updated: int = 0, error: str | None = None,
+             pending: list | None = None):
     start = now if isinstance(now, _dt.datetime) else _dt.datetime.fromisoformat(str(now))
     row = monitoring.execution_row(store.spark, task, task_type, source_schema, target, status, start,
                                    start + _dt.timedelta(seconds=int(seconds)), inserted, updated,
                                    error_message=error)
-    store.append(RUN_LOG, row)
+    if pending is None:
+        store.append(RUN_LOG, row)
+    else:
+        pending.append(row)
 
 
-def commit_merge(store: TableStore, name: str, merged, task: str, source_schema: str, target: str, now):
+def commit_merge(store: TableStore, name: str, merged, task: str, source_schema: str, target: str, now,
+                 pending: list | None = None):
     """Write a merge result as the table's next version and log the run with its counts.
 
     The insert and update counts are observed while the version is written, so
-    logging costs no extra pass over the data.
+    logging costs no extra pass over the data.  With `pending`, the run-log row is
+    collected there for the caller to append (used when steps run concurrently).
     """
     obs = Observation(f"merge_{name}_{int(_time.time() * 1e6)}")
     observed = merged.observe(obs, F.count_if(F.col("__action") == "INSERT").alias("inserted"),
@@ -420,34 +427,34 @@ def commit_merge(store: TableStore, name: str, merged, task: str, source_schema:
     written = store.commit(name, observed.drop("__action"))
     counts = obs.get
     _log_run(store, task, "BATCH", source_schema, target, "SUCCESS", now, _time.time() - began,
-             counts.get("inserted", 0), counts.get("updated", 0))
+             counts.get("inserted", 0), counts.get("updated", 0), pending=pending)
     return written
 
 
-def refresh_imdb_movies(spark, root, now=DEFAULT_NOW, store=None):
+def refresh_imdb_movies(spark, root, now=DEFAULT_NOW, store=None, pending=None):
     store = _store(spark, store)
     t = _t(spark, root)
     target = store.read("imdb_movies_incremental", incremental.IMDB_INCREMENTAL_SCHEMA)
     merged = incremental.refresh_imdb_movies(target, t.title_basics, t.title_ratings, now, flags=True)
     return commit_merge(store, "imdb_movies_incremental", merged, "refresh_imdb_movies", "BRONZE_IMDB",
-                        "SILVER.IMDB_MOVIES_INCREMENTAL", now)
+                        "SILVER.IMDB_MOVIES_INCREMENTAL", now, pending)
 
 
-def refresh_catalog_metadata(spark, root, now=DEFAULT_NOW, store=None):
+def refresh_catalog_metadata(spark, root, now=DEFAULT_NOW, store=None, pending=None):
     store = _store(spark, store)
     target = store.read("movies_metadata_incremental", incremental.METADATA_INCREMENTAL_SCHEMA)
     merged = incremental.refresh_catalog_metadata(target, _t(spark, root).movies_metadata, now, flags=True)
     return commit_merge(store, "movies_metadata_incremental", merged, "refresh_catalog_metadata",
-                        "BRONZE_CATALOGUE", "SILVER.MOVIES_METADATA_INCREMENTAL", now)
+                        "BRONZE_CATALOGUE", "SILVER.MOVIES_METADATA_INCREMENTAL", now, pending)
 
 
-def refresh_ratings_aggregate(spark, root, now=DEFAULT_NOW, store=None):
+def refresh_ratings_aggregate(spark, root, now=DEFAULT_NOW, store=None, pending=None):
     store = _store(spark, store)
     t = _t(spark, root)
     target = store.read("movielens_ratings_incremental", incremental.RATINGS_INCREMENTAL_SCHEMA)
     merged = incremental.refresh_ratings_aggregate(target, t.movies, t.ratings, now, flags=True)
     return commit_merge(store, "movielens_ratings_incremental", merged, "refresh_ratings_aggregate",
-                        "BRONZE_MOVIELENS", "SILVER.MOVIELENS_RATINGS_INCREMENTAL", now)
+                        "BRONZE_MOVIELENS", "SILVER.MOVIELENS_RATINGS_INCREMENTAL", now, pending)
 
 
 def _gold_inputs(spark, root, now, store):
@@ -735,6 +742,13 @@ def cdc_ratings_stream(spark, root, now=DEFAULT_NOW, store=None, checkpoint=None
 
 # --- one full refresh run ----------------------------------------------------------------------------
 
+def _concurrently(*steps):
+    """Run independent steps at once (each submits its own Spark jobs) and return their results."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 class RunInProgress(RuntimeError):
     """A refresh run is already open in the run log."""
 
@@ -761,17 +775,23 @@ def refresh_all(spark, root, now=DEFAULT_NOW, store=None):
     run_id_row = monitoring.execution_row(spark, monitoring.ROOT_TASK, "BATCH", "ALL", "ALL", "RUNNING", start)
     store.append(RUN_LOG, run_id_row)
 
-    im = refresh_imdb_movies(spark, root, now, store)
-    sm = refresh_catalog_metadata(spark, root, now, store)
-    ml = refresh_ratings_aggregate(spark, root, now, store)
-    dim = store.commit("dim_movies", dim_movies(spark, root))
-    pop = store.commit("movie_popularity", incremental.merge_movie_popularity(
-        store.read("movie_popularity", incremental.POPULARITY_SCHEMA), im, ml, sm, now))
-    fin = store.commit("financial_performance", incremental.merge_financial_performance(
-        store.read("financial_performance", incremental.FINANCIAL_SCHEMA), sm, now))
+    # Steps run as soon as their inputs are written; independent steps run concurrently.
+    pending: list = []
+    im, sm, ml, dim = _concurrently(
+        lambda: refresh_imdb_movies(spark, root, now, store, pending),
+        lambda: refresh_catalog_metadata(spark, root, now, store, pending),
+        lambda: refresh_ratings_aggregate(spark, root, now, store, pending),
+        lambda: store.commit("dim_movies", dim_movies(spark, root)))
+    pop, fin = _concurrently(
+        lambda: store.commit("movie_popularity", incremental.merge_movie_popularity(
+            store.read("movie_popularity", incremental.POPULARITY_SCHEMA), im, ml, sm, now)),
+        lambda: store.commit("financial_performance", incremental.merge_financial_performance(
+            store.read("financial_performance", incremental.FINANCIAL_SCHEMA), sm, now)))
     gyf = store.commit("genre_year_financials", incremental.merge_genre_year_financials(
         store.read("genre_year_financials", incremental.GENRE_YEAR_SCHEMA), fin, now))
     run_quality_tests(spark, root, now, store)
+    for row in pending:
+        store.append(RUN_LOG, row)
     results = store.read("test_results", quality.LOGGED_SCHEMA)
 
     end = start + _dt.timedelta(seconds=int(_time.time() - began))

@@ -1,8 +1,9 @@
 """Table storage for the pipeline's maintained tables.
 
 Keyed tables are written as immutable versions (``<root>/<name>/v<N>``) and a
-version is registered in an append-only log (``<root>/_versions``) only after
-its files are complete.  A rewrite therefore never overwrites the files the
+version is registered in the table's append-only log (``<root>/_versions/<name>``)
+only after its files are complete; separate logs per table let different tables
+be committed concurrently.  A rewrite therefore never overwrites the files the
 plan is reading, and a failed write leaves the previous version current.
 Append-only tables (logs, queues) are plain Parquet appends.
 """
@@ -28,17 +29,18 @@ class TableStore:
         self.root = (root or scratch_path(spark, "warehouse")).rstrip("/")
         # Versions this store has committed, so its own reads need no log lookup.
         self._known: dict[str, int] = {}
-        # Create the version log once, empty; "ignore" leaves an existing log as it is.
-        self.spark.createDataFrame([], VERSION_LOG_SCHEMA).write.mode("ignore").parquet(self._log_path())
 
     # -- versioned tables -------------------------------------------------------------------
-    def _log_path(self) -> str:
-        return f"{self.root}/_versions"
+    def _log_path(self, name: str) -> str:
+        return f"{self.root}/_versions/{name}"
 
     def _latest(self, name: str, below: int | None = None):
         if below is None and name in self._known:
             return self._known[name]
-        log = self.spark.read.schema(VERSION_LOG_SCHEMA).parquet(self._log_path()).where(F.col("name") == name)
+        path = self._log_path(name)
+        # Create the table's log empty on first use; "ignore" leaves an existing log as it is.
+        self.spark.createDataFrame([], VERSION_LOG_SCHEMA).write.mode("ignore").parquet(path)
+        log = self.spark.read.schema(VERSION_LOG_SCHEMA).parquet(path)
         if below is not None:
             log = log.where(F.col("version") < below)
         row = log.agg(F.max("version").alias("v")).first()
@@ -70,7 +72,7 @@ class TableStore:
         df.write.mode("overwrite" if version is not None else "errorifexists").parquet(path)
         stamp = self.spark.createDataFrame(
             [(name, v, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], VERSION_LOG_SCHEMA)
-        stamp.write.mode("append").parquet(self._log_path())
+        stamp.write.mode("append").parquet(self._log_path(name))
         self._known[name] = max(v, self._known.get(name, 0))
         return self.spark.read.parquet(path)
 
