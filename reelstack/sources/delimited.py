@@ -57,15 +57,31 @@ def with_file_columns(raw: DataFrame, schema) -> DataFrame:
     )
 
 
-def read_text_fields(spark: SparkSession, path: str, schema, fmt: dict, glob: str | None = None) -> DataFrame:
+def read_positioned(spark: SparkSession, path: str, schema, fmt: dict, glob: str | None = None) -> DataFrame:
     """Rows of every file under `path` as text fields bound by position, plus ``_file``,
-    ``_size`` and ``_record`` (1-based ordinal among the file's data records)."""
+    ``_size``, ``_block`` (the split's start) and ``_pos`` (the row's position in read order)."""
     reader = configure_reader(spark.read.schema(text_schema(schema)).option("recursiveFileLookup", "true"),
                               fmt, glob)
-    return with_records(with_file_columns(reader.csv(path), schema))
+    return with_positions(with_file_columns(reader.csv(path), schema))
+
+
+def with_positions(rows: DataFrame) -> DataFrame:
+    """Add ``_pos``; it must be taken directly on the scan, where rows are in file order."""
+    return rows.withColumn("_pos", F.monotonically_increasing_id())
+
+
+def read_text_fields(spark: SparkSession, path: str, schema, fmt: dict, glob: str | None = None) -> DataFrame:
+    """Rows of every file under `path` as text fields bound by position, plus ``_file``,
+    ``_size`` and ``_record`` (1-based ordinal among the file's data records)."""
+    return number_records(read_positioned(spark, path, schema, fmt, glob))
 
 
 def with_records(rows: DataFrame) -> DataFrame:
+    """Add ``_record`` to rows straight from a scan (see `number_records`)."""
+    return number_records(with_positions(rows))
+
+
+def number_records(positioned: DataFrame) -> DataFrame:
     """Add ``_record``, the 1-based ordinal of each row within its file.
 
     A file split (``_block``) is read by one task in order, so a row's place in
@@ -73,7 +89,7 @@ def with_records(rows: DataFrame) -> DataFrame:
     file's earlier splits are added from a per-split count table.  That table has
     one row per split (the scan's task count), so it is broadcast.
     """
-    cleaned = rows.withColumn("_pos", F.monotonically_increasing_id())
+    cleaned = positioned
     splits = cleaned.groupBy("_file", "_block").agg(F.min("_pos").alias("_first"),
                                                     F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstack.functions import ts_literal
-from reelstack.sources.delimited import read_delimited
+from reelstack.sources.delimited import FORMATS, read_delimited, read_positioned
 from reelstack.tables import BRONZE_SCHEMAS
 
 HISTORY_COLUMNS = ["file_name", "target_table", "row_count", "rows_loaded", "rows_rejected", "status",
@@ -66,6 +66,12 @@ def routed_rows(spark: SparkSession, landing: str, route: Route) -> DataFrame:
     return rows.where(base_name(F.col("_file")).rlike(route.name_pattern))
 
 
+def routed_positioned(spark: SparkSession, landing: str, route: Route) -> DataFrame:
+    """Text rows with file positions of the landing files that belong to `route`'s table."""
+    rows = read_positioned(spark, landing, BRONZE_SCHEMAS[route.table], FORMATS[route.kind], route.glob)
+    return rows.where(base_name(F.col("_file")).rlike(route.name_pattern))
+
+
 def load_history(flagged: DataFrame, table: str, policy: str, now, run_id: str = "") -> DataFrame:
     """One row per file: records, loaded, rejected, status and the first error.
 

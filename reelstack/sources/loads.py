@@ -7,9 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstack.sources.delimited import read_delimited
+from reelstack.sources.delimited import FORMATS, number_records, read_positioned, typed_rows
 from reelstack.sources.landing import (
-    HISTORY_SCHEMA, LANDING_ROUTES, UPLOAD_KINDS, accepted_rows, load_history, new_files, routed_rows,
+    HISTORY_SCHEMA, LANDING_ROUTES, UPLOAD_KINDS, accepted_rows, load_history, new_files, routed_positioned,
 )
 from reelstack.storage import TableStore
 from reelstack.tables import BRONZE_SCHEMAS
@@ -29,13 +29,19 @@ def read_history(store: TableStore) -> DataFrame:
     return store.read_appended(HISTORY_TABLE, HISTORY_SCHEMA)
 
 
-def _load(store: TableStore, flagged: DataFrame, table: str, policy: str, now, run_id: str) -> None:
-    """Append the accepted rows, then one history row per file.
+def _load(store: TableStore, positioned: DataFrame, table: str, policy: str, now, run_id: str) -> None:
+    """Stage the parsed rows, then append the accepted rows and one history row per file.
 
-    Both appends are planned against the history as it was before this load, and
-    the history row, written last, is what marks a file as loaded.
+    Files are parsed once, into a staged Parquet table (which also cuts the
+    lineage); record numbers, typing, the history and the accepted rows are all
+    derived from it.  Both appends are planned against the history as it was
+    before this load, and the history row, written last, marks a file as loaded.
     """
-    flagged = new_files(flagged, read_history(store), table)
+    fresh = new_files(positioned, read_history(store), table)
+    staging = f"{store.root}/_staging/{run_id}/{table}"
+    fresh.write.mode("overwrite").parquet(staging)
+    staged = store.spark.read.parquet(staging)
+    flagged = typed_rows(number_records(staged), BRONZE_SCHEMAS[table])
     history = load_history(flagged, table, policy, now, run_id)
     store.append(bronze_name(table), accepted_rows(flagged, policy))
     store.append(HISTORY_TABLE, history)
@@ -54,7 +60,7 @@ def land_files(spark: SparkSession, landing: str, store: TableStore, now, tables
     run_id = uuid.uuid4().hex
     for route in LANDING_ROUTES:
         if tables is None or route.table in tables:
-            _load(store, routed_rows(spark, landing, route), route.table, "skip_file", now, run_id)
+            _load(store, routed_positioned(spark, landing, route), route.table, "skip_file", now, run_id)
     return run_history(store, run_id)
 
 
@@ -67,6 +73,6 @@ def ingest_uploads(spark: SparkSession, uploads: str, store: TableStore, now, ta
     run_id = uuid.uuid4().hex
     for table in [t for t in UPLOAD_KINDS if tables is None or t in tables]:
         folder = f"{uploads.rstrip('/')}/{table}"
-        flagged = read_delimited(spark, folder, BRONZE_SCHEMAS[table], UPLOAD_KINDS[table])
-        _load(store, flagged, table, "continue", now, run_id)
+        positioned = read_positioned(spark, folder, BRONZE_SCHEMAS[table], FORMATS[UPLOAD_KINDS[table]])
+        _load(store, positioned, table, "continue", now, run_id)
     return run_history(store, run_id)
