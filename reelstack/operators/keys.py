@@ -98,3 +98,14 @@ def exact_median_units(df: DataFrame, value: str) -> DataFrame:
         F.when((F.col("first_pos") <= hi_rank) & (F.col("last_pos") >= hi_rank), F.col(value)).alias("_hi"),
     )
     return pick.agg((F.max("_lo") + F.max("_hi")).alias("median2"))
+
+
+def descending_rank(df: DataFrame, value: str, name: str) -> DataFrame:
+    """``rank()`` by `value` descending, nulls last: 1 + the number of rows with a greater
+    value (nulls count as smallest).  Computed from per-value counts with distributed
+    running positions, never in a single task."""
+    key = F.struct(F.col(value).isNull().alias("n"), F.coalesce(-F.col(value), F.lit(0)).alias("v"))
+    counts = df.groupBy(key.alias("_rank_key")).agg(F.count(F.lit(1)).alias("_c"))
+    positions = weighted_positions(counts, "_rank_key", "_c").select(
+        "_rank_key", F.col("first_pos").cast("int").alias(name))
+    return df.withColumn("_rank_key", key).join(positions, "_rank_key").drop("_rank_key")

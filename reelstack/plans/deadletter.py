@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstack.functions import hour_boundaries, ts_literal, whole_number
+from reelstack.operators.copies import expand_copies
 
 INGESTION_SCHEMA = (
     "dlq_id string, source_stage string, file_name string, target_table string, error_code string, "
@@ -42,9 +43,8 @@ def _dt_(now) -> _dt.datetime:
 
 def _occurrences(rows: DataFrame) -> DataFrame:
     """Number identical rows 1..k (``__occ``) via one grouped count, so duplicates get distinct ids."""
-    cols = rows.columns
-    counted = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("__k"))
-    return counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("__k").cast("int"))).alias("__occ"))
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__k"))
+    return expand_copies(counted, "__k", "__occ").drop("__k")
 
 
 def _queue_id(*parts) -> Column:

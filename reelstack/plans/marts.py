@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstack.functions import genre_names, ratio_rounded, rounded_mean, split_tokens, whole_number
+from reelstack.operators.keys import descending_rank
 from reelstack.plans import silver
 from reelstack.plans import sqltext as q
 
@@ -97,7 +98,7 @@ def genre_performance(clean: DataFrame) -> DataFrame:
     """Per catalogue genre: counts, exact rounded means, total votes and popularity rank.
 
     avg_profit is the difference of the two exact means, rounded once.  The rank is
-    a window over the per-genre result (one row per genre).
+    1 + the number of genres with more votes, computed without a global window.
     """
     rows = catalogue_genre_rows(clean)
     rev = F.col("revenue").cast("decimal(38,0)")
@@ -112,8 +113,8 @@ def genre_performance(clean: DataFrame) -> DataFrame:
         rounded_mean("runtime", 1).alias("avg_runtime"),
         F.sum("vote_count").alias("total_votes"),
     )
-    rank = F.rank().over(Window.orderBy(F.col("total_votes").desc_nulls_last()))
-    return per_genre.select("*", rank.alias("genre_popularity_rank"))
+    ranked = descending_rank(per_genre, "total_votes", "genre_popularity_rank")
+    return ranked.select(*per_genre.columns, "genre_popularity_rank")
 
 
 CATALOGUE_GENRE_ROWS_SQL = f"""

@@ -37,3 +37,9 @@ def test_ratings_are_aggregated_before_meeting_movies(spark):
     text = plan.toString()
     join_at = text.index("Join Inner")
     assert "Aggregate [movie_id" in text[join_at:]
+
+
+def test_top_one_per_year_limits_before_the_shuffle(spark):
+    plan = jobs.most_popular_by_year(spark, str(data_dir() / "sf0.01"))._jdf.queryExecution().executedPlan()
+    text = plan.toString()
+    assert "WindowGroupLimit" in text and "Partial" in text

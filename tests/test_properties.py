@@ -111,3 +111,10 @@ def test_null_keys_never_match(spark):
     s = spark.createDataFrame([(None, 5), ("a", 6), ("b", 7)], "k string, v bigint")
     got = sorted((r.k or "", r.v) for r in upsert(t, s, ["k"], now=NOW, unique=True).collect())
     assert got == [("", 1), ("", 5), ("a", 6), ("b", 7)]
+
+
+def test_expand_copies_numbers_every_copy(spark):
+    from reelstack.operators.copies import expand_copies
+    df = spark.createDataFrame([("a", 7), ("b", 0), ("c", 1)], "k string, n bigint")
+    got = sorted((r.k, r.i) for r in expand_copies(df, "n", "i", chunk=3).collect())
+    assert got == [("a", i) for i in range(1, 8)] + [("c", 1)]
