@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelstack.functions import ratio_rounded, rounded_mean
 from reelstack.operators.keys import exact_median_units
-from reelstack.plans import marts, silver
+from reelstack.plans import marts
 from reelstack.plans import sqltext as q
 
 DEFAULT_TREND_GENRES = ("Drama", "Comedy", "Action")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstack.functions import epoch_date, genre_names, month_day_year_date, text_double, whole_number
+from reelstack.functions import epoch_date, month_day_year_date, text_double, whole_number
 from reelstack.plans import sqltext as q
 
 CAST_CREW_CATEGORIES = ("actor", "actress", "director")
