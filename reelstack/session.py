@@ -31,8 +31,9 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the folder the cluster names in ``spark.checkpoint.dir``.  Only when it is
-    unset (a local session) is a fresh folder made and registered.
+    Uses the folder the cluster names in ``spark.checkpoint.dir``.  Only a local
+    session with none set gets a fresh local folder; on a cluster a machine-local
+    folder would not be shared, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,6 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     named = sc.getConf().get("spark.checkpoint.dir", None)
     if not named:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         named = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     sc.setCheckpointDir(named)
     return sc.getCheckpointDir() or named
