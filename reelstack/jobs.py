@@ -609,18 +609,25 @@ def enqueue(store: TableStore, queue: str, candidates):
     return int(obs.get.get("n", 0))
 
 
+TRANSFORMATION_ROW = ["dlq_id", "source_table", "target_table", "transformation_step", "failure_reason",
+                      "rejected_record", "primary_key_value", "failure_timestamp", "reprocessed"]
+DQ_ROW = ["dlq_id", "source_table", "test_name", "test_category", "failure_reason", "rejected_record",
+          "primary_key_value", "failure_timestamp", "resolved"]
+
+
 def quarantine_metadata_rows(spark, root, now=DEFAULT_NOW, store=None):
+    """Queue the catalogue rows cleaning drops; returns them (the queue also keeps resolution columns)."""
     store = _store(spark, store)
     rows = deadletter.quarantine_metadata(_t(spark, root).movies_metadata, now)
     enqueue(store, "TRANSFORMATION", rows)
-    return rows
+    return rows.select(*TRANSFORMATION_ROW)
 
 
 def quarantine_title_rows(spark, root, now=DEFAULT_NOW, store=None):
     store = _store(spark, store)
     rows = deadletter.quarantine_imdb(_t(spark, root).title_basics, now)
     enqueue(store, "TRANSFORMATION", rows)
-    return rows
+    return rows.select(*TRANSFORMATION_ROW)
 
 
 def quarantine_orphan_ratings(spark, root, now=DEFAULT_NOW, store=None):
@@ -628,14 +635,14 @@ def quarantine_orphan_ratings(spark, root, now=DEFAULT_NOW, store=None):
     t = _t(spark, root)
     rows = deadletter.quarantine_orphans(t.ratings, t.movies, now)
     enqueue(store, "DATA_QUALITY", rows)
-    return rows
+    return rows.select(*DQ_ROW)
 
 
 def quarantine_rating_outliers(spark, root, now=DEFAULT_NOW, store=None):
     store = _store(spark, store)
     rows = deadletter.quarantine_out_of_range(_t(spark, root).title_ratings, now)
     enqueue(store, "DATA_QUALITY", rows)
-    return rows
+    return rows.select(*DQ_ROW)
 
 
 def process_dead_letters(spark, root, now=DEFAULT_NOW, store=None):
