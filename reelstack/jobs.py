@@ -533,7 +533,7 @@ def safe_merge_imdb(spark, root, now=DEFAULT_NOW, store=None):
         code = "DUPLICATE_KEY" if isinstance(err, DuplicateKeyError) else type(err).__name__.upper()
         failures = deadletter.cdc_failure_row(spark, "STREAM_TITLE_BASICS", "SILVER.IMDB_MOVIES_INCREMENTAL",
                                               "MERGE", code, str(err).splitlines()[0][:1000], now)
-        store.append("dlq_cdc_failures", failures)
+        enqueue(store, "CDC", failures.select(*deadletter.CDC_SCHEMA_COLUMNS))
         store.append("error_log", monitoring.error_row(spark, "safe_merge_imdb", code, str(err).splitlines()[0][:1000],
                                                        "ERROR", "BRONZE_IMDB", now))
     return failures.select("stream_name", "target_table", "cdc_action", "error_code", "error_message",
@@ -596,19 +596,43 @@ QUEUE_TABLES = {
 
 
 def read_queue(store: TableStore, queue: str):
+    """The current rows of a dead-letter queue (a versioned table, so flags can be rewritten)."""
     name, schema = QUEUE_TABLES[queue]
-    return store.read_appended(name, schema)
+    return store.read(name, schema)
 
 
 def enqueue(store: TableStore, queue: str, candidates):
-    """Append candidates not queued yet; returns how many were added (observed during the write)."""
+    """Add candidates not queued yet as the queue's next version; returns how many were added
+    (observed while the version is written)."""
     name, _ = QUEUE_TABLES[queue]
-    fresh = deadletter.new_rows(candidates, read_queue(store, queue))
+    current = read_queue(store, queue)
+    # Columns a candidate does not carry (e.g. resolution stamps) start as nulls.
+    conformed = candidates.select(*[
+        (F.col(f.name) if f.name in candidates.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in current.schema.fields])
+    fresh = deadletter.new_rows(conformed, current)
     obs = Observation(f"enqueue_{name}_{int(_time.time() * 1e6)}")
-    store.append(name, fresh.observe(obs, F.count(F.lit(1)).alias("n")))
+    store.commit(name, current.unionByName(fresh.observe(obs, F.count(F.lit(1)).alias("n"))))
     return int(obs.get.get("n", 0))
 
 
+def rewrite_queue(store: TableStore, queue: str, rows):
+    """Replace a queue with rewritten rows (flags changed); returns the written queue."""
+    name, _ = QUEUE_TABLES[queue]
+    return store.commit(name, rows)
+
+
+def reprocess_ingestion_queue(store: TableStore, target_table: str, now=DEFAULT_NOW):
+    """Mark the table's pending ingestion rows reprocessed (attempt + 1) and rewrite the queue."""
+    return rewrite_queue(store, "INGESTION",
+                         deadletter.reprocess_ingestion(read_queue(store, "INGESTION"), target_table, now))
+
+
+def reprocess_cdc_queue(store: TableStore, now=DEFAULT_NOW):
+    """Advance CDC retries and rewrite the queue."""
+    return rewrite_queue(store, "CDC", deadletter.reprocess_cdc(read_queue(store, "CDC"), now))
+
+
 TRANSFORMATION_ROW = ["dlq_id", "source_table", "target_table", "transformation_step", "failure_reason",
                       "rejected_record", "primary_key_value", "failure_timestamp", "reprocessed"]
 DQ_ROW = ["dlq_id", "source_table", "test_name", "test_category", "failure_reason", "rejected_record",
@@ -656,8 +680,7 @@ def process_dead_letters(spark, root, now=DEFAULT_NOW, store=None):
           .unionByName(deadletter.quarantine_out_of_range(t.title_ratings, now)))
     added_t = enqueue(store, "TRANSFORMATION", transformation)
     added_q = enqueue(store, "DATA_QUALITY", dq)
-    cdc = read_queue(store, "CDC")
-    store.commit("dlq_cdc_retries", deadletter.reprocess_cdc(cdc, now))
+    reprocess_cdc_queue(store, now)
     return spark.createDataFrame([("TRANSFORMATION", added_t), ("DATA_QUALITY", added_q)],
                                  "queue string, rows_added bigint")
 

@@ -35,6 +35,7 @@ DQ_SCHEMA = (
     "resolved_at timestamp_ntz, resolved_by string")
 
 QUEUES = ("INGESTION", "TRANSFORMATION", "CDC", "DATA_QUALITY")
+CDC_SCHEMA_COLUMNS = [c.split(" ")[0] for c in CDC_SCHEMA.split(", ")]
 
 
 def _dt_(now) -> _dt.datetime:
