@@ -2,17 +2,16 @@
 
 Every check yields result rows (test_name, test_category, table_name, column_name,
 expected_value, actual_value, status, error_detail).  Each table is scanned once
-for all of its scalar checks: one aggregate computes every measure, and the
-result rows are produced from that single row.  Referential checks count orphans
-from per-key counts, so the large child table is combined map-side before it
-meets the parent's keys.
+for all of its checks: one aggregate computes every measure, and the result rows
+are produced from that single row.  Referential checks count orphans from
+per-key counts, so a large child table is combined map-side before it meets the
+parent's keys.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,39 +91,90 @@ def profile_rows(df: DataFrame) -> DataFrame:
 
 
 # --- check families ---------------------------------------------------------------------------
+# Each family is a struct expression over a profile row; `prefix` selects the measures of one
+# table when a profile row holds two tables' measures.
 
-def row_count_rows(profile: DataFrame, table: str) -> DataFrame:
+def count_check(table: str, prefix: str = "") -> Column:
     """COMPLETENESS: the table has rows."""
-    ok = F.col("rows") > 0
-    return _rows(profile, _row("row_count_not_empty", "COMPLETENESS", table.upper(), None, "> 0", F.col("rows"),
-                               F.when(ok, "PASS").otherwise("FAIL"),
-                               F.when(~ok, F.lit("Table is empty - data may not be loading"))))
+    rows = F.col(f"{prefix}rows")
+    return _row("row_count_not_empty", "COMPLETENESS", table.upper(), None, "> 0", rows,
+                F.when(rows > 0, "PASS").otherwise("FAIL"),
+                F.when(rows <= 0, F.lit("Table is empty - data may not be loading")))
 
 
-def null_key_rows(profile: DataFrame, table: str, column: str) -> DataFrame:
+def null_key_check(table: str, column: str, prefix: str = "") -> Column:
     """COMPLETENESS: no null key."""
-    n = F.col("null_key")
-    return _rows(profile, _row("null_check_primary_key", "COMPLETENESS", table, column, "0", n,
-                               F.when(n == 0, "PASS").otherwise("FAIL"),
-                               F.when(n > 0, F.concat(F.lit("Found "), _text("null_key"),
-                                                      F.lit(f" null {column} values")))))
+    n = F.col(f"{prefix}null_key")
+    return _row("null_check_primary_key", "COMPLETENESS", table, column, "0", n,
+                F.when(n == 0, "PASS").otherwise("FAIL"),
+                F.when(n > 0, F.concat(F.lit("Found "), n.cast("string"), F.lit(f" null {column} values"))))
 
 
-def castable_rows(profile: DataFrame, warn_at: int = 10) -> DataFrame:
+def castable_check(warn_at: int = 10, prefix: str = "") -> Column:
     """SCHEMA: non-null catalogue ids that are not numeric."""
-    n = F.col("bad_ids")
-    return _rows(profile, _row("type_cast_check", "SCHEMA", "MOVIES_METADATA", "ID", "0 non-castable", n,
-                               F.when(n < warn_at, "PASS").otherwise("WARN"),
-                               F.concat(F.lit("Found "), _text("bad_ids"), F.lit(" IDs that cannot cast to NUMBER"))))
+    n = F.col(f"{prefix}bad_ids")
+    return _row("type_cast_check", "SCHEMA", "MOVIES_METADATA", "ID", "0 non-castable", n,
+                F.when(n < warn_at, "PASS").otherwise("WARN"),
+                F.concat(F.lit("Found "), n.cast("string"), F.lit(" IDs that cannot cast to NUMBER")))
 
 
-def unique_rows(profile: DataFrame, table: str, column: str) -> DataFrame:
+def unique_check(table: str, column: str, prefix: str = "") -> Column:
     """UNIQUENESS: rows equal distinct non-null keys (a null key counts as a duplicate)."""
-    d = F.col("dup_key")
-    return _rows(profile, _row("uniqueness_check", "UNIQUENESS", table, column, "0 duplicates", d,
-                               F.when(d == 0, "PASS").otherwise("FAIL"),
-                               F.when(d > 0, F.concat(F.lit("Found "), _text("dup_key"),
-                                                      F.lit(f" duplicate {column} entries")))))
+    d = F.col(f"{prefix}dup_key")
+    return _row("uniqueness_check", "UNIQUENESS", table, column, "0 duplicates", d,
+                F.when(d == 0, "PASS").otherwise("FAIL"),
+                F.when(d > 0, F.concat(F.lit("Found "), d.cast("string"), F.lit(f" duplicate {column} entries"))))
+
+
+def reference_check(table: str, column: str, fail_at: int, detail: str, prefix: str = "") -> Column:
+    """REFERENTIAL: 0 orphans PASS, fewer than `fail_at` WARN, else FAIL."""
+    n = F.col(f"{prefix}orphans")
+    return _row("referential_integrity", "REFERENTIAL", table, column, "0 orphans", n,
+                F.when(n == 0, "PASS").when(n < fail_at, "WARN").otherwise("FAIL"),
+                F.concat(F.lit("Found "), n.cast("string"), F.lit(detail)))
+
+
+def range_check(table: str, column: str, lo, hi, expected: str, below: str, detail, prefix: str = "") -> Column:
+    """RANGE: min and max within inclusive bounds; `below` is the status otherwise.
+    `detail` is a function of the (min, max) columns."""
+    mn, mx = F.col(f"{prefix}lo"), F.col(f"{prefix}hi")
+    inside = (mn >= F.lit(lo)) & (mx <= F.lit(hi))
+    actual = F.concat(mn.cast("string"), F.lit(" - "), mx.cast("string"))
+    return _row("range_check", "RANGE", table, column, expected, actual,
+                F.when(inside, "PASS").otherwise(below), detail(mn, mx, inside))
+
+
+def _imdb_range(prefix: str = "") -> Column:
+    return range_check("TITLE_RATINGS", "AVERAGERATING", 1.0, 10.0, "1.0 - 10.0", "FAIL",
+                       lambda mn, mx, inside: F.when(~inside, F.lit("Ratings outside expected range")), prefix)
+
+
+def _ml_range(prefix: str = "") -> Column:
+    return range_check("RATINGS", "RATING", 0.5, 5.0, "0.5 - 5.0", "FAIL",
+                       lambda mn, mx, inside: F.when(~inside, F.lit("Ratings outside expected 0.5-5.0 range")),
+                       prefix)
+
+
+def _year_range(year: int, prefix: str = "") -> Column:
+    return range_check("TITLE_BASICS", "STARTYEAR", 1880, year + 5, f"1880 - {year}", "WARN",
+                       lambda mn, mx, inside: F.concat(F.lit("Year range: "), mn.cast("string"), F.lit(" to "),
+                                                       mx.cast("string")), prefix)
+
+
+def row_count_rows(profile: DataFrame, table: str) -> DataFrame:
+    return _rows(profile, count_check(table))
+
+
+def null_key_rows(profile: DataFrame, table: str, column: str) -> DataFrame:
+    return _rows(profile, null_key_check(table, column))
+
+
+def castable_rows(profile: DataFrame, warn_at: int = 10) -> DataFrame:
+    return _rows(profile, castable_check(warn_at))
+
+
+def unique_rows(profile: DataFrame, table: str, column: str) -> DataFrame:
+    return _rows(profile, unique_check(table, column))
 
 
 def orphan_count(child_keys: DataFrame, parent_keys: DataFrame, key: str) -> DataFrame:
@@ -138,53 +188,22 @@ def orphan_count(child_keys: DataFrame, parent_keys: DataFrame, key: str) -> Dat
 
 
 def reference_rows(orphans: DataFrame, table: str, column: str, fail_at: int, detail: str) -> DataFrame:
-    """REFERENTIAL: 0 orphans PASS, fewer than `fail_at` WARN, else FAIL."""
-    n = F.col("orphans")
-    return _rows(orphans, _row("referential_integrity", "REFERENTIAL", table, column, "0 orphans", n,
-                               F.when(n == 0, "PASS").when(n < fail_at, "WARN").otherwise("FAIL"),
-                               F.concat(F.lit("Found "), _text("orphans"), F.lit(detail))))
-
-
-def range_rows(profile: DataFrame, table: str, column: str, lo, hi, expected: str, below: str,
-               detail: Column) -> DataFrame:
-    """RANGE: min and max within inclusive bounds; `below` is the status otherwise."""
-    inside = (F.col("lo") >= F.lit(lo)) & (F.col("hi") <= F.lit(hi))
-    actual = F.concat(_text("lo"), F.lit(" - "), _text("hi"))
-    return _rows(profile, _row("range_check", "RANGE", table, column, expected, actual,
-                               F.when(inside, "PASS").otherwise(below), detail.alias("d")))
+    return _rows(orphans, reference_check(table, column, fail_at, detail))
 
 
 # --- the check groups -----------------------------------------------------------------------
 
 class Profiles:
-    """The per-table aggregates every check reads, each built once on first use.
-
-    Checks read different columns of the same aggregate, and column pruning would
-    otherwise give each its own scan; after `keep()` each aggregate is persisted
-    when first built (per-key counts and one-row profiles, both far smaller than
-    the tables), so each table is scanned once for all of its checks.
-    `release()` drops them.
-    """
+    """The per-table aggregates the separate check groups read, each built once on first use.
+    (`all_checks` instead derives every check from one projection per profile.)"""
 
     def __init__(self, tables: dict[str, DataFrame]):
         self.tables = tables
         self._built: dict[str, DataFrame] = {}
-        self._persist = False
-
-    def keep(self) -> "Profiles":
-        self._persist = True
-        return self
-
-    def release(self) -> None:
-        if self._persist:
-            for df in self._built.values():
-                df.unpersist()
-        self._built.clear()
 
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._built:
-            df = build()
-            self._built[name] = df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
+            self._built[name] = build()
         return self._built[name]
 
     @property
@@ -271,15 +290,8 @@ def check_ranges(tables: dict[str, DataFrame], now, profiles: Profiles | None =
     the year of `now` + 5 (WARN).  With no values the status is FAIL or WARN, detail null."""
     p = profiles or Profiles(tables)
     year = (now if isinstance(now, (_dt.date, _dt.datetime)) else _dt.datetime.fromisoformat(str(now))).year
-    outside = ~((F.col("lo") >= 1) & (F.col("hi") <= 10))
-    imdb = range_rows(p.title_ratings, "TITLE_RATINGS", "AVERAGERATING", 1.0, 10.0, "1.0 - 10.0", "FAIL",
-                      F.when(outside, F.lit("Ratings outside expected range")))
-    outside_ml = ~((F.col("lo") >= 0.5) & (F.col("hi") <= 5.0))
-    ml = range_rows(p.ratings, "RATINGS", "RATING", 0.5, 5.0, "0.5 - 5.0", "FAIL",
-                    F.when(outside_ml, F.lit("Ratings outside expected 0.5-5.0 range")))
-    years = range_rows(p.basics, "TITLE_BASICS", "STARTYEAR", 1880, year + 5, f"1880 - {year}", "WARN",
-                       F.concat(F.lit("Year range: "), _text("lo"), F.lit(" to "), _text("hi")))
-    return _union([imdb, ml, years])
+    return _union([_rows(p.title_ratings, _imdb_range()), _rows(p.ratings, _ml_range()),
+                   _rows(p.basics, _year_range(year))])
 
 
 def check_freshness(stats: DataFrame, now) -> DataFrame:
@@ -294,11 +306,57 @@ def check_freshness(stats: DataFrame, now) -> DataFrame:
         .alias("error_detail"))
 
 
-def all_checks(tables: dict[str, DataFrame], now, profiles: Profiles | None = None) -> DataFrame:
-    """Completeness, key, referential and range checks over shared per-table profiles."""
-    p = profiles or Profiles(tables)
-    return _union([check_completeness(tables, p), check_keys(tables, p), check_references(tables, p),
-                   check_ranges(tables, now, p)])
+def _paired_profile(parent_keys: DataFrame, child_keys: DataFrame, key: str, p: str, c: str) -> DataFrame:
+    """One row of measures for a parent table and a child table that references it, from
+    a full outer join of their per-key counts (both already partitioned by the key, so
+    the join adds no shuffle).  Null keys never match, so they stay unmatched rows."""
+    par = parent_keys.select(*[F.col(x).alias(f"{p}{x}") for x in parent_keys.columns])
+    chi = child_keys.select(*[F.col(x).alias(f"{c}{x}") for x in child_keys.columns])
+    j = par.join(chi, par[f"{p}{key}"] == chi[f"{c}{key}"], "full_outer")
+    has_p, has_c = F.col(f"{p}_n").isNotNull(), F.col(f"{c}_n").isNotNull()
+    aggs = [
+        F.coalesce(F.sum(f"{p}_n"), F.lit(0)).alias(f"{p}rows"),
+        F.coalesce(F.sum(F.when(has_p & F.col(f"{p}{key}").isNull(), F.col(f"{p}_n"))), F.lit(0)).alias(f"{p}null_key"),
+        (F.coalesce(F.sum(f"{p}_n"), F.lit(0)) - F.count_if(has_p & F.col(f"{p}{key}").isNotNull()))
+        .alias(f"{p}dup_key"),
+        F.coalesce(F.sum(f"{c}_n"), F.lit(0)).alias(f"{c}rows"),
+        F.coalesce(F.sum(F.when(has_c & ~has_p, F.col(f"{c}_n"))), F.lit(0)).alias(f"{c}orphans"),
+    ]
+    for side in (p, c):
+        if f"{side}_lo" in j.columns:
+            aggs += [F.min(f"{side}_lo").alias(f"{side}lo"), F.max(f"{side}_hi").alias(f"{side}hi")]
+    return j.agg(*aggs)
+
+
+def all_checks(tables: dict[str, DataFrame], now) -> DataFrame:
+    """Completeness, key, referential and range checks, each table scanned exactly once.
+
+    Title dumps and credits share one profile row, as do the movie list and the
+    ratings (a full outer join of their per-key counts); the other tables get one
+    aggregate each.  Every profile feeds a single projection that emits all of its
+    check rows, so no aggregate is computed twice.
+    """
+    year = (now if isinstance(now, (_dt.date, _dt.datetime)) else _dt.datetime.fromisoformat(str(now))).year
+    titles = _paired_profile(key_counts(tables["title_basics"], "tconst", "startyear"),
+                             key_counts(tables["title_principals"], "tconst"), "tconst", "b_", "p_")
+    movies = _paired_profile(key_counts(tables["movies"], "movie_id"),
+                             key_counts(tables["ratings"], "movie_id", "rating"), "movie_id", "m_", "r_")
+    parts = [
+        _rows(titles, count_check("title_basics", "b_"), null_key_check("TITLE_BASICS", "TCONST", "b_"),
+              unique_check("TITLE_BASICS", "TCONST", "b_"), _year_range(year, "b_"),
+              count_check("title_principals", "p_"),
+              reference_check("TITLE_PRINCIPALS → TITLE_BASICS", "TCONST", 1000,
+                              " principals referencing non-existent titles", "p_")),
+        _rows(movies, count_check("movies", "m_"), null_key_check("MOVIES", "MOVIE_ID", "m_"),
+              unique_check("MOVIES", "MOVIE_ID", "m_"), count_check("ratings", "r_"),
+              reference_check("RATINGS → MOVIES", "MOVIE_ID", 100, " ratings referencing non-existent MOVIE_IDs",
+                              "r_"), _ml_range("r_")),
+        _rows(profile_metadata(tables["movies_metadata"]), count_check("movies_metadata"), castable_check()),
+        _rows(profile_range(tables["title_ratings"], "averagerating"), count_check("title_ratings"), _imdb_range()),
+    ]
+    parts += [_rows(profile_rows(tables[name]), count_check(name))
+              for name in ("name_basics", "credits", "tags", "netflix_titles")]
+    return _union(parts)
 
 
 def stamp_results(results: DataFrame, now) -> DataFrame:

@@ -245,3 +245,17 @@ def test_split_tokens_is_literal(spark):
     df = spark.createDataFrame([("Drama|Crime",), ("a.b",)], "s string")
     assert df.select(split_tokens("s", "|")).first()[0] == ["Drama", "Crime"]
     assert df.select(split_tokens("s", ".")).collect()[1][0] == ["a", "b"]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_all_checks_equal_the_separate_groups(spark, request, which):
+    from collections import Counter
+    from reelstack import jobs
+    root = request.getfixturevalue(which)
+    tables = jobs._raw(spark, root)
+    together = Counter(tuple(r) for r in quality.all_checks(tables, NOW).collect())
+    apart = Counter()
+    for df in (quality.check_completeness(tables), quality.check_keys(tables), quality.check_references(tables),
+               quality.check_ranges(tables, NOW)):
+        apart.update(tuple(r) for r in df.collect())
+    assert together == apart

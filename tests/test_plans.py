@@ -43,3 +43,14 @@ def test_top_one_per_year_limits_before_the_shuffle(spark):
     plan = jobs.most_popular_by_year(spark, str(data_dir() / "sf0.01"))._jdf.queryExecution().executedPlan()
     text = plan.toString()
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_quality_checks_scan_each_table_once(spark):
+    import re
+    from reelstack.plans import quality
+    df = quality.all_checks(jobs._raw(spark, str(data_dir() / "sf0.01")), jobs.DEFAULT_NOW)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    for table in quality.CHECKED_TABLES:
+        scans = re.findall(r"FileScan parquet [^\n]*/" + re.escape(table) + r"\.parquet\]", final)
+        assert len(scans) == 1, (table, len(scans))
