@@ -117,7 +117,8 @@ def netflix_maturity_ratings(spark, root):
 
 
 def user_rating_distribution(spark, root):
-    return marts.user_rating_distribution(movielens_user_ratings(spark, root))
+    t = _t(spark, root)
+    return marts.rating_distribution(t.ratings, t.movies)
 
 
 def user_activity(spark, root):

@@ -268,6 +268,18 @@ def user_rating_distribution(user_ratings: DataFrame) -> DataFrame:
     return user_ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("rating_count"))
 
 
+def rating_distribution(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The same counts as `user_rating_distribution`, computed without carrying every
+    rating through the skewed join: ratings with a positive timestamp are counted per
+    (movie_id, rating) map-side, and each count is multiplied by how many times the
+    movie is listed (the join's fan-out)."""
+    per_value = (ratings.where((F.col("rating_timestamp") > 0) & F.col("movie_id").isNotNull())
+                 .groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("_n")))
+    copies = movies.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.count(F.lit(1)).alias("_k"))
+    return (per_value.join(copies, "movie_id")
+            .groupBy("rating").agg(F.sum(F.col("_n") * F.col("_k")).alias("rating_count")))
+
+
 USER_RATING_DISTRIBUTION_SQL = f"""
 SELECT rating, count(*) AS rating_count FROM ({silver.MOVIELENS_USER_RATINGS_SQL}) GROUP BY rating
 """

@@ -259,3 +259,13 @@ def test_all_checks_equal_the_separate_groups(spark, request, which):
                quality.check_ranges(tables, NOW)):
         apart.update(tuple(r) for r in df.collect())
     assert together == apart
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_rating_distribution_matches_row_level_form(spark, request, which):
+    from reelstack.tables import Tables
+    t = Tables(spark, request.getfixturevalue(which))
+    fast = {r.rating: r.rating_count for r in marts.rating_distribution(t.ratings, t.movies).collect()}
+    rows = {r.rating: r.rating_count for r in
+            marts.user_rating_distribution(silver.movielens_user_ratings(t.ratings, t.movies)).collect()}
+    assert fast == rows
