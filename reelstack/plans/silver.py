@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstack.functions import epoch_date, month_day_year_date, text_double, whole_number
+from reelstack.operators.skew import salted_join
 from reelstack.plans import sqltext as q
 
 CAST_CREW_CATEGORIES = ("actor", "actress", "director")
@@ -187,13 +188,15 @@ FROM netflix_titles WHERE title IS NOT NULL
 def movielens_user_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per rating with a positive timestamp, dated (UTC) and joined to its movie.
 
-    The join key is skewed (one movie holds a large share of ratings); adaptive
-    execution splits that partition, and the movie side is broadcast when the
-    planner measures it under the broadcast threshold.
+    The join key is skewed (one movie can hold a large share of all ratings), so the
+    join salts the hot movies: their ratings spread over many tasks and their few
+    movie rows are repeated per salt (see `salted_join`).
     """
     rated = ratings.where(F.col("rating_timestamp") > 0)
     day = epoch_date("rating_timestamp")
-    return rated.join(movies.select("movie_id", "title", "genres"), "movie_id").select(
+    joined = salted_join(rated, movies.select("movie_id", "title", "genres"), "movie_id",
+                         salt_from=["user_id", "rating_timestamp", "rating"])
+    return joined.select(
         "user_id", "movie_id", "rating",
         day.alias("rating_date"),
         F.year(day).alias("rating_year"),

@@ -118,3 +118,13 @@ def test_expand_copies_numbers_every_copy(spark):
     df = spark.createDataFrame([("a", 7), ("b", 0), ("c", 1)], "k string, n bigint")
     got = sorted((r.k, r.i) for r in expand_copies(df, "n", "i", chunk=3).collect())
     assert got == [("a", i) for i in range(1, 8)] + [("c", 1)]
+
+
+def test_salted_join_produces_every_pair_once(spark):
+    from reelstack.operators.skew import salted_join
+    big = spark.createDataFrame([(1, i) for i in range(300)] + [(2, i) for i in range(5)] + [(None, 7), (3, 1)],
+                                "k bigint, v bigint")
+    small = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (4, "d")], "k bigint, s string")
+    got = Counter((r.k, r.v, r.s) for r in salted_join(big, small, "k", ["v"], share=0.1, salts=8).collect())
+    want = Counter((r.k, r.v, r.s) for r in big.join(small, "k").collect())
+    assert got == want
