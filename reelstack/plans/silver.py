@@ -235,7 +235,8 @@ def imdb_cast_crew(principals: DataFrame, names: DataFrame, basics: DataFrame,
     """Actor, actress and director credits of feature movies with at least `min_votes` votes.
 
     The two title tables are filtered and joined first (the smallest result), then
-    the credits, then person names.  Repeated rows on any side multiply.
+    the credits, then person names (salting people with very many credits).
+    Repeated rows on any side multiply.
     """
     titles = (
         basics.where(F.col("titletype") == "movie")
@@ -245,9 +246,11 @@ def imdb_cast_crew(principals: DataFrame, names: DataFrame, basics: DataFrame,
     )
     credits = principals.where(F.col("category").isin(*CAST_CREW_CATEGORIES)).select(
         "tconst", "nconst", "category", "job", "characters")
+    # A few people are credited very often, so hot people are salted in the name join.
+    credited = credits.join(titles, "tconst")
     return (
-        credits.join(titles, "tconst")
-        .join(names.select("nconst", "primaryname"), "nconst")
+        salted_join(credited, names.select("nconst", "primaryname"), "nconst",
+                    salt_from=["tconst", "category", "characters"])
         .select(
             "tconst", "nconst", "category", "job", "characters", "primaryname",
             F.col("primarytitle").alias("title"),
