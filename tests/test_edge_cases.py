@@ -269,3 +269,13 @@ def test_rating_distribution_matches_row_level_form(spark, request, which):
     rows = {r.rating: r.rating_count for r in
             marts.user_rating_distribution(silver.movielens_user_ratings(t.ratings, t.movies)).collect()}
     assert fast == rows
+
+
+def test_project_overview_counts(spark, sf001):
+    from reelstack import jobs
+    from reelstack.plans import catalog
+    from reelstack.sources.landing import LANDING_ROUTES
+    got = {r.category: r.count_val for r in catalog.project_overview(
+        catalog.lineage_edges(spark), jobs.table_stats(spark, sf001), len(LANDING_ROUTES), 3).collect()}
+    assert got == {"Data Sources": 4, "Bronze Tables": 11, "Silver Tables/Views": 0, "Gold Tables/Views": 0,
+                   "Landing Routes": 9, "Change Streams": 3}
