@@ -117,6 +117,19 @@ def _covered(passages: DataFrame) -> DataFrame:
             .groupBy("row").agg(F.sum("fresh").alias("n_hit")))
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
+                      item_text: str = "text") -> DataFrame:
+    """`docs` without the rows whose text holds a window of an item.
+
+    Whether it does depends on the text alone, so rows are matched by digests of their texts.
+    """
+    digest = F.concat_ws(" ", F.xxhash64(text), F.crc32(F.col(text).cast("binary")), F.length(text))
+    marked = docs.select(digest.alias("digest"), text)
+    found = contamination(marked, items, "digest", text, item_id, item_text).where("n_hit > 0")
+    bad = staged(found.select(F.col("digest").alias("_digest")).distinct(), "contaminated")
+    return docs.withColumn("_digest", digest).join(bad, "_digest", "left_anti").drop("_digest")
+
+
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark passages in every document.
 

@@ -139,12 +139,14 @@ def covered(starts: np.ndarray, length: int, total: int) -> np.ndarray:
     return np.stack([starts[np.concatenate([[0], new])], starts[np.concatenate([new - 1, [len(starts) - 1]])] + length], 1)
 
 
-def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = LENGTH,
+                   whole_characters: bool = False) -> DataFrame:
     """(id, n_bytes, spans, kept): texts without any byte of a repeated string of `length` bytes.
 
     A string is repeated if it starts at another place too, in the same text or another one;
     places may overlap, and every copy is removed.  spans lists the removed runs as (start,
-    end) bytes, kept has the remaining bytes, which may begin or end within a character.  Null
+    end) bytes, kept has the remaining bytes.  A run may begin or end within a character; with
+    `whole_characters` what is left of such a character goes too, so that kept is text.  Null
     counts as empty; texts shorter than `length` stay whole.  Rows with null or repeated ids
     stay rows of their own.  `id` may be a struct of columns.
     """
@@ -172,7 +174,10 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
             runs = covered(starts[a:b] - (end - len(t)), length, len(t)).tolist()
             spans.append([{"start": x, "end": y} for x, y in runs])
             edges = [0, *(x for run in runs for x in run), len(t)]
-            kept.append(b"".join(t[x:y] for x, y in zip(edges[::2], edges[1::2])))
+            rest = [t[x:y] for x, y in zip(edges[::2], edges[1::2])]
+            if whole_characters and runs:
+                rest = [r.decode("utf-8", "ignore").encode() for r in rest]
+            kept.append(b"".join(rest))
         yield pa.record_batch({
             "id": block.ids, "n_bytes": pa.array([len(t) for t in block.texts], pa.int64()),
             "spans": pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
@@ -186,6 +191,15 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     return map_blocks(blocks, cut, schema, first, second).withColumnRenamed("id", id)
 
 
+def without_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
+    """`docs` with the same rows and columns, the texts cut as `remove_repeats` says; null becomes empty."""
+    rest = [c for c in docs.columns if c != text]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("id") if rest else F.lit(0).alias("id"), text)
+    cut = remove_repeats(rows, "id", text, length, whole_characters=True)
+    columns = {c: F.col("id")[c] for c in rest} | {text: F.col("kept").cast("string")}
+    return cut.select(*[columns[c].alias(c) for c in docs.columns])
+
+
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without its repeated passages of 200 bytes.
 

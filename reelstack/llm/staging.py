@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from reelstack.session import scratch_path
@@ -28,3 +29,10 @@ def bucketed(df: DataFrame, key: str, label: str) -> DataFrame:
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # only the name: the files lie outside the warehouse and stay
     return table
+
+
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a shared folder, for tasks that write or read files of their own, and its path there."""
+    if "://" not in uri:
+        uri = "file://" + uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(uri)
