@@ -71,6 +71,26 @@ def _unpack_words(packed: bytes) -> list[str]:
     return [body[int(a):int(b)].decode() for a, b in zip([0, *ends], ends)]
 
 
+def _encode(words: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words one after the other, and how many each has."""
+    ids, lengths = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
+    for at in range(0, len(words), 10_000):  # what the tokenizer returns is large
+        tokens = [e.ids for e in tokenizer.encode_batch_fast(words[at:at + 10_000], add_special_tokens=False)]
+        lengths.append(np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens)))
+        ids.append(np.fromiter((i for t in tokens for i in t), dtype="<u4", count=int(lengths[-1].sum())))
+    return np.concatenate(ids), np.concatenate(lengths)
+
+
+def _pack_ids(lengths: np.ndarray, ids: np.ndarray) -> bytes:
+    sizes = pack_numbers(lengths)
+    return len(sizes).to_bytes(8, "little") + sizes + pack_numbers(ids)
+
+
+def _unpack_ids(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    at = 8 + int.from_bytes(packed[:8], "little")
+    return unpack_numbers(packed[8:at]).astype(np.int64), unpack_numbers(packed[at:]).astype("<u4")
+
+
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """values[start : start + length] of every pair, one after the other."""
     ends = np.cumsum(lengths)
@@ -90,53 +110,45 @@ def encode(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "tex
     parts = parts_of(docs)
     blocks = pack_blocks(docs, id, text)
 
-    def owned(words: set[str]) -> list[list[str]]:
-        dealt: list[list[str]] = [[] for _ in range(parts)]
-        for w in sorted(words):
-            dealt[xxh64_intdigest(w) % parts].append(w)
-        return dealt
-
-    def distinct(block: Block) -> set[str]:
-        found: set[str] = set()
+    def numbered(block: Block) -> tuple[dict[str, int], list[np.ndarray]]:
+        """The block's distinct words in order of appearance, and each text as their numbers."""
+        place: dict[str, int] = {}
+        texts = []
         for t in block.texts:
-            found.update(split(t.decode(), shared.value))
-        return found
+            words = split(t.decode(), shared.value)
+            texts.append(np.fromiter((place.setdefault(w, len(place)) for w in words), dtype=np.uint32, count=len(words)))
+        return place, texts
+
+    def owners(place: dict[str, int]) -> np.ndarray:
+        """The part that owns each word."""
+        return np.fromiter((xxh64_intdigest(w) % parts for w in place), dtype=np.int64, count=len(place))
 
     def ask(block: Block) -> list[bytes]:
-        return [_pack_words(words) for words in owned(distinct(block))]
+        place, _ = numbered(block)
+        dealt: list[list[str]] = [[] for _ in range(parts)]
+        for w, part in zip(place, owners(place).tolist()):
+            dealt[part].append(w)
+        return [_pack_words(words) for words in dealt]
 
     def answer(requests: list[bytes]) -> list[bytes]:
-        asked = [_unpack_words(r) for r in requests]
         place: dict[str, int] = {}
-        for words in asked:
-            for w in words:
-                place.setdefault(w, len(place))
-        tokens = [e.ids for e in _loaded(shared.value).encode_batch_fast(list(place), add_special_tokens=False)]
-        lengths = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens))
-        flat = np.fromiter((i for ids in tokens for i in ids), dtype=np.int64, count=int(lengths.sum()))
+        asked = []
+        for r in requests:
+            words = _unpack_words(r)
+            asked.append(np.fromiter((place.setdefault(w, len(place)) for w in words), dtype=np.int64, count=len(words)))
+        flat, lengths = _encode(list(place), _loaded(shared.value))
         starts = np.cumsum(lengths) - lengths
-        replies = []
-        for words in asked:
-            at = np.fromiter((place[w] for w in words), dtype=np.int64, count=len(words))
-            sizes = pack_numbers(lengths[at])
-            replies.append(len(sizes).to_bytes(8, "little") + sizes + pack_numbers(gather(flat, starts[at], lengths[at])))
-        return replies
+        return [_pack_ids(lengths[at], gather(flat, starts[at], lengths[at])) for at in asked]
 
     def join_back(block: Block, replies: list[bytes]) -> Iterator[pa.RecordBatch]:
-        place: dict[str, int] = {}
-        for words in owned(distinct(block)):
-            for w in words:
-                place[w] = len(place)
-        cut = [8 + int.from_bytes(r[:8], "little") for r in replies]
-        lengths = np.concatenate([unpack_numbers(r[8:at]) for r, at in zip(replies, cut)]).astype(np.int64)
-        flat = np.concatenate([unpack_numbers(r[at:]) for r, at in zip(replies, cut)]).astype("<u4")
-        starts = np.cumsum(lengths) - lengths
-        for at in range(0, len(block.texts), 256):
-            out = []
-            for t in block.texts[at:at + 256]:
-                words = split(t.decode(), shared.value)
-                where = np.fromiter(map(place.__getitem__, words), dtype=np.int64, count=len(words))
-                out.append(gather(flat, starts[where], lengths[where]).tobytes())
+        place, texts = numbered(block)
+        order = np.argsort(owners(place), kind="stable")
+        sizes, ids = zip(*map(_unpack_ids, replies))
+        sizes, flat = np.concatenate(sizes), np.concatenate(ids)
+        starts, lengths = np.empty_like(sizes), np.empty_like(sizes)
+        starts[order], lengths[order] = np.cumsum(sizes) - sizes, sizes
+        for at in range(0, len(texts), 256):
+            out = [gather(flat, starts[t], lengths[t]).tobytes() for t in texts[at:at + 256]]
             yield pa.record_batch({"id": block.ids.slice(at, 256), "ids": pa.array(out, pa.binary())})
 
     schema = T.StructType([T.StructField("id", docs.schema[id].dataType), T.StructField("ids", T.BinaryType())])
