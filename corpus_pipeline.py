@@ -20,7 +20,7 @@ from reelstack.llm.quality import ACCEPT, fit_quality, score_quality
 from reelstack.llm.repeats import without_repeats
 from reelstack.llm.simhash import drop_near_copies
 from reelstack.llm.staging import staged
-from reelstack.llm.tokenizing import TOKENIZER, decode, encode
+from reelstack.llm.tokenizing import TOKENIZER, encode
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,8 +47,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """(doc_id, n_tokens, ids, text): token ids as little-endian unsigned 32-bit numbers, and their text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    tokens = decode(encode(docs, path), path, text="text")
-    return tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "text")
+    return encode(docs, path).select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
+                                     F.col("decoded").alias("text"))
 
 
 STAGES = [

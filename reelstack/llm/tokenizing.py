@@ -99,14 +99,18 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 
 
 def encode(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, ids): the token ids of every whole text, as little-endian unsigned 32-bit numbers.
+    """(id, ids, decoded): token ids of every whole text, and the text that they decode to.
+
+    The ids are little-endian unsigned 32-bit numbers.
 
     `tokenizer` is the path of a byte-level BPE file in JSON.  The ids are those the tokenizer
     itself gives without adding special tokens; a special token's own text is one token.  A
     null or empty text has no ids.  Rows with null or repeated ids stay rows of their own.
     """
     with open(tokenizer, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary: a few MB
+        content = f.read()
+    context = docs.sparkSession.sparkContext  # both are of the vocabulary's size: a few MB
+    shared, pieces = context.broadcast(content), context.broadcast(token_pieces(content))
     parts = parts_of(docs)
     blocks = pack_blocks(docs, id, text)
 
@@ -143,15 +147,18 @@ def encode(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "tex
     def join_back(block: Block, replies: list[bytes]) -> Iterator[pa.RecordBatch]:
         place, texts = numbered(block)
         order = np.argsort(owners(place), kind="stable")
+        del place
         sizes, ids = zip(*map(_unpack_ids, replies))
         sizes, flat = np.concatenate(sizes), np.concatenate(ids)
         starts, lengths = np.empty_like(sizes), np.empty_like(sizes)
         starts[order], lengths[order] = np.cumsum(sizes) - sizes, sizes
         for at in range(0, len(texts), 256):
-            out = [gather(flat, starts[t], lengths[t]).tobytes() for t in texts[at:at + 256]]
-            yield pa.record_batch({"id": block.ids.slice(at, 256), "ids": pa.array(out, pa.binary())})
+            out = [gather(flat, starts[t], lengths[t]) for t in texts[at:at + 256]]
+            yield pa.record_batch({"id": block.ids.slice(at, 256), "ids": pa.array([x.tobytes() for x in out], pa.binary()),
+                                   "decoded": pa.array([text_of(x, *pieces.value) for x in out], pa.string())})
 
-    schema = T.StructType([T.StructField("id", docs.schema[id].dataType), T.StructField("ids", T.BinaryType())])
+    schema = T.StructType([T.StructField("id", docs.schema[id].dataType), T.StructField("ids", T.BinaryType()),
+                           T.StructField("decoded", T.StringType())])
     return map_blocks(blocks, join_back, schema, exchange(blocks, ask, answer)).withColumnRenamed("id", id)
 
 
@@ -172,20 +179,19 @@ def token_pieces(content: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(pieces), dtype=np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
+def text_of(ids: np.ndarray, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> str:
+    """The text of token ids, joined from `token_pieces`; bytes that are no UTF-8 become U+FFFD."""
+    return gather(values, starts[ids], lengths[ids]).tobytes().decode("utf-8", "replace")
+
+
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """`encoded` with the text that its token ids stand for; bytes that are no UTF-8 become U+FFFD."""
+    """Stored token ids with their text in a column `text`; null counts as no ids."""
     with open(tokenizer, encoding="utf-8") as f:
-        shared = encoded.sparkSession.sparkContext.broadcast(token_pieces(f.read()))
+        pieces = encoded.sparkSession.sparkContext.broadcast(token_pieces(f.read()))
 
     @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        values, starts, lengths = shared.value
-        for column in batches:
-            out = []
-            for raw in column:
-                where = np.frombuffer(raw or b"", dtype="<u4").astype(np.int64)
-                out.append(gather(values, starts[where], lengths[where]).tobytes().decode("utf-8", "replace"))
-            yield pd.Series(out, dtype=object)
+    def decoded(column: pd.Series) -> pd.Series:
+        return column.map(lambda raw: text_of(np.frombuffer(raw or b"", dtype="<u4"), *pieces.value))
 
     return encoded.withColumn(text, decoded(F.col(ids)))
 
@@ -202,7 +208,6 @@ def document_tokens(spark: SparkSession, root: str, tokenizer: str | None = None
 
 def token_digests(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, n_tokens, ids_sha256, decoded_sha256) of every row, from its encoded and decoded text."""
-    both = decode(encode(docs, tokenizer, id, text), tokenizer)
-    return both.select(id, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"),
+    return encode(docs, tokenizer, id, text).select(id, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
