@@ -8,13 +8,13 @@ to the words' positions.  Decoding looks every id up in the table of token bytes
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,11 +24,8 @@ from xxhash import xxh64_intdigest
 from reelstack.llm.blocks import (Block, compress, decompress, exchange, map_blocks, pack_blocks, pack_numbers,
                                   parts_of, unpack_numbers)
 
-#: How byte-level BPE splits a text: contractions, letters, numbers, others, white space.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORDS = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
-         rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_WORDS = regex.compile(WORDS)
+#: A space at a text's end or before more white space, which belongs to one token with it.
+_WIDE_SPACE = re.compile(r" (?:\s|\Z)")
 TOKENIZER = "byte_bpe_50k.json"
 
 
@@ -42,19 +39,29 @@ def _loaded(content: str) -> Tokenizer:
 
 
 @lru_cache(maxsize=1)
-def _special(content: str) -> regex.Pattern | None:
-    """Matches the added tokens, which are cut out of a text before it is split."""
-    added = sorted((t.content for t in _loaded(content).get_added_tokens_decoder().values()), key=len, reverse=True)
-    return regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
+def _special(content: str) -> tuple[str, ...]:
+    """The added tokens, which are found in a text before it is split."""
+    return tuple(t.content for t in _loaded(content).get_added_tokens_decoder().values())
 
 
-def split(text: str, content: str) -> list[str]:
-    """The words of a text, in order; joined they give the text."""
-    special = _special(content)
-    if special is None or not special.search(text):
-        return _WORDS.findall(text)
-    pieces = special.split(text)
-    return [w for i, piece in enumerate(pieces) for w in ([piece] if i % 2 else _WORDS.findall(piece))]
+def split(text: str, special: tuple[str, ...] = ()) -> list[str]:
+    """Pieces of a text that are encoded independently; joined they give the text.
+
+    Byte-level BPE starts a new word at every space with something other than white space after
+    it, so a text is cut there and nowhere else.  A text that holds a special token or the
+    character that marks the cuts stays whole or is cut by a slower rule.
+    """
+    if any(s in text for s in special):
+        return [text]
+    if "\0" not in text and not _WIDE_SPACE.search(text):
+        return text.replace(" ", "\0 ").split("\0")
+    first, *rest = text.split(" ")
+    words = [[first]]
+    for piece in rest:
+        if piece and not piece[0].isspace():
+            words.append([])
+        words[-1].append(" " + piece)
+    return ["".join(w) for w in words]
 
 
 def _pack_words(words: list[str]) -> bytes:
@@ -117,9 +124,9 @@ def encode(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "tex
     def numbered(block: Block) -> tuple[dict[str, int], list[np.ndarray]]:
         """The block's distinct words in order of appearance, and each text as their numbers."""
         place: dict[str, int] = {}
-        texts = []
+        texts, special = [], _special(shared.value)
         for t in block.texts:
-            words = split(t.decode(), shared.value)
+            words = split(t.decode(), special)
             texts.append(np.fromiter((place.setdefault(w, len(place)) for w in words), dtype=np.uint32, count=len(words)))
         return place, texts
 
@@ -208,6 +215,6 @@ def document_tokens(spark: SparkSession, root: str, tokenizer: str | None = None
 
 def token_digests(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, n_tokens, ids_sha256, decoded_sha256) of every row, from its encoded and decoded text."""
-    return encode(docs, tokenizer, id, text).select(id, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return encode(docs, tokenizer, id, text).select(
+        id, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
