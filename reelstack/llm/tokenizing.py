@@ -24,8 +24,8 @@ from xxhash import xxh64_intdigest
 from reelstack.llm.blocks import (Block, compress, decompress, exchange, map_blocks, pack_blocks, pack_numbers,
                                   parts_of, unpack_numbers)
 
-#: A space at a text's end or before more white space, which belongs to one token with it.
-_WIDE_SPACE = re.compile(r" (?:\s|\Z)")
+#: White space at a text's end or before more white space, which may belong to one token with it.
+_WIDE_SPACE = re.compile(r"\s(?:\s|\Z)")
 TOKENIZER = "byte_bpe_50k.json"
 
 
@@ -48,13 +48,14 @@ def split(text: str, special: tuple[str, ...] = ()) -> list[str]:
     """Pieces of a text that are encoded independently; joined they give the text.
 
     Byte-level BPE starts a new word at every space with something other than white space after
-    it, so a text is cut there and nowhere else.  A text that holds a special token or the
-    character that marks the cuts stays whole or is cut by a slower rule.
+    it, and takes a single line break as a word, so a text is cut there and nowhere else.  Where
+    white space is wider, or the text holds the character that marks the cuts, only such spaces
+    are looked for.  A text with a special token stays whole.
     """
     if any(s in text for s in special):
         return [text]
     if "\0" not in text and not _WIDE_SPACE.search(text):
-        return text.replace(" ", "\0 ").split("\0")
+        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
     first, *rest = text.split(" ")
     words = [[first]]
     for piece in rest:
