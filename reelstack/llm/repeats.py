@@ -26,7 +26,7 @@ from reelstack.llm.blocks import (Block, compress, decompress, exchange, map_blo
 
 LENGTH = 200
 #: Bytes of text in a block; its arrays hold eight bytes for each.
-BLOCK = 4 << 20
+BLOCK = 2 << 20
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -41,7 +41,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def _ranks(raw: np.ndarray, length: int) -> np.ndarray:
     """A fingerprint of the `length` bytes from each position on; equal strings get equal ones."""
-    room = 1 << max(len(raw), BLOCK).bit_length()
+    room = max(len(raw), BLOCK)
     values = mix(np.arange(1, 257, dtype=np.uint64))[raw]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _powers(_STEP, room)[:len(raw)], dtype=np.uint64)])
     n = len(raw) - length + 1
