@@ -29,12 +29,12 @@ def split_tokens(c, delimiter: str, trim: bool = True) -> Column:
 def genre_names(c) -> Column:
     """Names of the objects in a JSON-like array text, either quote style.
 
-    Malformed or cut-off text, a bare object, null and ``[]`` give an empty or null
+    Malformed or cut-off text, text after the array, a bare object, null and ``[]`` give an empty or null
     array; objects without a name give null elements (callers drop them).
     """
     c = _c(c)
     parsed = F.from_json(c, NAMED_ARRAY, {"allowSingleQuotes": "true"})
-    return F.when(F.ltrim(c).startswith("["), F.transform(parsed, lambda o: o["name"]))
+    return F.when(F.ltrim(c).startswith("[") & F.rtrim(c).endswith("]"), F.transform(parsed, lambda o: o["name"]))
 
 
 def genre_list_tokens(c) -> Column:

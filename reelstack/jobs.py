@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time as _time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -179,32 +180,44 @@ def source_duplicates(spark, root):
 
 # --- star schema ------------------------------------------------------------------------------
 
-def dim_movies(spark, root):
-    return star.dim_movies(clean_movies_metadata(spark, root), imdb_movies(spark, root))
+def _dimension(spark, store, name, rows):
+    """Overwrite a stored dimension; facts take their keys from what is stored."""
+    return _store(spark, store).commit(name, rows)
 
 
-def dim_genres(spark, root):
-    return star.dim_genres(clean_movies_metadata(spark, root), imdb_movies(spark, root))
+def dim_movies(spark, root, store=None):
+    return _dimension(spark, store, "dim_movies", star.dim_movies(clean_movies_metadata(spark, root),
+                                                                  imdb_movies(spark, root)))
 
 
-def dim_actors(spark, root):
-    return star.dim_actors(imdb_cast_crew(spark, root))
+def dim_genres(spark, root, store=None):
+    return _dimension(spark, store, "dim_genres", star.dim_genres(clean_movies_metadata(spark, root),
+                                                                  imdb_movies(spark, root)))
 
 
-def dim_directors(spark, root):
-    return star.dim_directors(imdb_cast_crew(spark, root))
+def dim_actors(spark, root, store=None):
+    return _dimension(spark, store, "dim_actors", star.dim_actors(imdb_cast_crew(spark, root)))
 
 
-def dim_countries(spark, root):
-    return star.dim_countries(netflix_catalog(spark, root))
+def dim_directors(spark, root, store=None):
+    return _dimension(spark, store, "dim_directors", star.dim_directors(imdb_cast_crew(spark, root)))
+
+
+def dim_countries(spark, root, store=None):
+    return _dimension(spark, store, "dim_countries", star.dim_countries(netflix_catalog(spark, root)))
+
+
+def _stored(store, name, build):
+    return store.read(name) if store.exists(name) else build()
 
 
 def fact_ratings(spark, root):
     return star.fact_ratings(movielens_user_ratings(spark, root))
 
 
-def fact_movie_financials(spark, root):
-    return star.fact_movie_financials(dim_movies(spark, root))
+def fact_movie_financials(spark, root, store=None):
+    store = _store(spark, store)
+    return star.fact_movie_financials(_stored(store, "dim_movies", lambda: dim_movies(spark, root, store)))
 
 
 def fact_netflix_catalog(spark, root):
@@ -215,8 +228,10 @@ def fact_cast_performance(spark, root):
     return star.fact_cast_performance(imdb_cast_crew(spark, root))
 
 
-def bridge_movie_genre(spark, root):
-    return star.bridge_movie_genre(dim_movies(spark, root), dim_genres(spark, root))
+def bridge_movie_genre(spark, root, store=None):
+    store = _store(spark, store)
+    return star.bridge_movie_genre(_stored(store, "dim_movies", lambda: dim_movies(spark, root, store)),
+                                   _stored(store, "dim_genres", lambda: dim_genres(spark, root, store)))
 
 
 # --- dashboard ---------------------------------------------------------------------------------
@@ -482,7 +497,7 @@ def merge_movie_popularity(spark, root, now=DEFAULT_NOW, store=None):
 
 def merge_financial_performance(spark, root, now=DEFAULT_NOW, store=None):
     store = _store(spark, store)
-    _, sm, _ = _gold_inputs(spark, root, now, store)
+    sm = _stored(store, "movies_metadata_incremental", lambda: refresh_catalog_metadata(spark, root, now, store))
     target = store.read("financial_performance", incremental.FINANCIAL_SCHEMA)
     return store.commit("financial_performance", incremental.merge_financial_performance(target, sm, now))
 
@@ -532,11 +547,11 @@ def safe_merge_imdb(spark, root, now=DEFAULT_NOW, store=None):
         store.commit(name, merged)
     except Exception as err:  # any failure leaves the earlier version current
         code = "DUPLICATE_KEY" if isinstance(err, DuplicateKeyError) else type(err).__name__.upper()
+        message = str(err) or type(err).__name__
         failures = deadletter.cdc_failure_row(spark, "STREAM_TITLE_BASICS", "SILVER.IMDB_MOVIES_INCREMENTAL",
-                                              "MERGE", code, str(err).splitlines()[0][:1000], now)
+                                              "MERGE", code, message, now)
         enqueue(store, "CDC", failures.select(*deadletter.CDC_SCHEMA_COLUMNS))
-        store.append("error_log", monitoring.error_row(spark, "safe_merge_imdb", code, str(err).splitlines()[0][:1000],
-                                                       "ERROR", "BRONZE_IMDB", now))
+        store.append("error_log", monitoring.error_row(spark, "safe_merge_imdb", code, message, "ERROR", "BRONZE_IMDB", now))
     return failures.select("stream_name", "target_table", "cdc_action", "error_code", "error_message",
                            "failure_timestamp", "retry_count", "max_retries", "reprocessed")
 
@@ -576,7 +591,8 @@ def check_freshness(spark, root, now=DEFAULT_NOW):
 def run_quality_tests(spark, root, now=DEFAULT_NOW, store=None):
     """Run the checks, expire logged results older than 7 days, log this run, return its rows."""
     store = _store(spark, store)
-    log = store.read("test_results", quality.LOGGED_SCHEMA)
+    # A run repeated for the same moment replaces its earlier results.
+    log = store.read("test_results", quality.LOGGED_SCHEMA).where(F.col("executed_at") != ts_literal(now))
     fresh = quality.stamp_results(quality.all_checks(_raw(spark, root), now), now)
     written = store.commit("test_results", quality.expire_results(log, now).unionByName(fresh))
     this_run = written.where(F.col("executed_at") == ts_literal(now))
@@ -722,7 +738,7 @@ def lineage_metrics(spark, root):
 def data_dictionary(spark, root):
     t = _t(spark, root)
     cols = catalog.column_rows(spark, {name: (t[name], schema) for name, (schema, _) in catalog.RAW_LAYOUT.items()})
-    return catalog.data_dictionary(cols, spark.createDataFrame(catalog.REGISTRY, catalog.REGISTRY_SCHEMA))
+    return catalog.data_dictionary(cols, spark.createDataFrame(catalog.registry_rows(), catalog.REGISTRY_SCHEMA))
 
 
 def validate_contracts(spark, root):
@@ -790,26 +806,47 @@ def _open_root_runs(store: TableStore):
 
 def refresh_all(spark, root, now=DEFAULT_NOW, store=None):
     """One refresh run: silver keyed tables, the movie dimension, popularity, financial and
-    genre-year tables, then the quality checks.  Logs RUNNING at start and SUCCESS with its
-    duration at the end, and refuses to start while another run is open.
+    genre-year tables, then the quality checks.  Logs RUNNING at start and SUCCESS or FAILED
+    with its duration at the end, and refuses to start while another run is open.
 
     Returns (table_name, row_count) for every table it wrote.
     """
     store = _store(spark, store)
     if _open_root_runs(store):
         raise RunInProgress("a refresh run is still open")
-    began = _time.time()
+    began, run_id = _time.time(), uuid.uuid4().int >> 65
     start = now if isinstance(now, _dt.datetime) else _dt.datetime.fromisoformat(str(now))
-    run_id_row = monitoring.execution_row(spark, monitoring.ROOT_TASK, "BATCH", "ALL", "ALL", "RUNNING", start)
-    store.append(RUN_LOG, run_id_row)
 
+    def log(status, error=None):
+        end = None if status == "RUNNING" else start + _dt.timedelta(seconds=int(_time.time() - began))
+        row = monitoring.execution_row(spark, monitoring.ROOT_TASK, "BATCH", "ALL", "ALL", status, start, end,
+                                       error_message=error)
+        store.append(RUN_LOG, row.withColumn("execution_id", F.lit(run_id)))
+
+    log("RUNNING")
+    try:
+        written = _refresh(spark, root, now, store)
+    except Exception as err:
+        log("FAILED", str(err) or type(err).__name__)
+        raise
+    log("SUCCESS")
+    counts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+              for name, df in written.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def _refresh(spark, root, now, store):
+    """All steps of a refresh run; returns the tables they wrote, by name."""
     # Steps run as soon as their inputs are written; independent steps run concurrently.
     pending: list = []
     im, sm, ml, dim = _concurrently(
         lambda: refresh_imdb_movies(spark, root, now, store, pending),
         lambda: refresh_catalog_metadata(spark, root, now, store, pending),
         lambda: refresh_ratings_aggregate(spark, root, now, store, pending),
-        lambda: store.commit("dim_movies", dim_movies(spark, root)))
+        lambda: dim_movies(spark, root, store))
     pop, fin = _concurrently(
         lambda: store.commit("movie_popularity", incremental.merge_movie_popularity(
             store.read("movie_popularity", incremental.POPULARITY_SCHEMA), im, ml, sm, now)),
@@ -822,16 +859,6 @@ def refresh_all(spark, root, now=DEFAULT_NOW, store=None):
         store.append(RUN_LOG, row)
     results = store.read("test_results", quality.LOGGED_SCHEMA)
 
-    end = start + _dt.timedelta(seconds=int(_time.time() - began))
-    done = monitoring.execution_row(spark, monitoring.ROOT_TASK, "BATCH", "ALL", "ALL", "SUCCESS", start, end)
-    store.append(RUN_LOG, done.withColumn("execution_id", F.lit(run_id_row.first()["execution_id"])))
-
-    written = {"imdb_movies_incremental": im, "movies_metadata_incremental": sm,
-               "movielens_ratings_incremental": ml, "dim_movies": dim, "movie_popularity": pop,
-               "financial_performance": fin, "genre_year_financials": gyf, "test_results": results}
-    counts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-              for name, df in written.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return {"imdb_movies_incremental": im, "movies_metadata_incremental": sm,
+            "movielens_ratings_incremental": ml, "dim_movies": dim, "movie_popularity": pop,
+            "financial_performance": fin, "genre_year_financials": gyf, "test_results": results}

@@ -421,8 +421,8 @@ def top_in_genre(by_genre: DataFrame, genre: str, n: int = 10) -> DataFrame:
 
 
 def comparison_sample(comparison: DataFrame, n: int = 200) -> DataFrame:
-    """A repeatable sample of `n` rating pairs: the first `n` in a total order."""
-    return comparison.orderBy(F.col("title").asc_nulls_last(), F.col("imdb_rating").asc_nulls_last(),
+    """A repeatable sample of `n` rating pairs: the `n` with the smallest hashes."""
+    return comparison.orderBy(F.xxhash64(*comparison.columns), F.col("title").asc_nulls_last(), F.col("imdb_rating").asc_nulls_last(),
                               F.col("movielens_rating").asc_nulls_last()).limit(n)
 
 

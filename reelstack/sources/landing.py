@@ -21,7 +21,7 @@ HISTORY_COLUMNS = ["file_name", "target_table", "row_count", "rows_loaded", "row
                    "first_error_line", "first_error_column", "file_size", "loaded_at"]
 HISTORY_SCHEMA = ("file_name string, target_table string, row_count bigint, rows_loaded bigint, "
                   "rows_rejected bigint, status string, first_error_line bigint, first_error_column string, "
-                  "file_size bigint, loaded_at timestamp_ntz, run_id string")
+                  "file_size bigint, loaded_at timestamp_ntz, run_id string, file_path string")
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def load_history(flagged: DataFrame, table: str, policy: str, now, run_id: str =
         F.col("first.line").cast("bigint").alias("first_error_line"),
         F.col("first.column").alias("first_error_column"),
         F.col("file_size").cast("bigint").alias("file_size"), ts_literal(now).alias("loaded_at"),
-        F.lit(run_id).alias("run_id"))
+        F.lit(run_id).alias("run_id"), F.col("_file").alias("file_path"))
 
 
 def accepted_rows(flagged: DataFrame, policy: str) -> DataFrame:
@@ -106,15 +106,17 @@ def accepted_rows(flagged: DataFrame, policy: str) -> DataFrame:
         return flagged.where(F.col("_bad_column").isNull()).select(*declared)
     clean_files = (flagged.groupBy("_file").agg(F.count_if(F.col("_bad_column").isNotNull()).alias("n_bad"))
                    .where(F.col("n_bad") == 0).select("_file"))
-    # One row per landed file: bounded by the file listing, so it is broadcast.
-    return flagged.join(F.broadcast(clean_files), "_file", "left_semi").select(*declared)
+    return flagged.join(clean_files, "_file", "left_semi").select(*declared)
 
 
 def new_files(flagged: DataFrame, loaded_history: DataFrame, table: str) -> DataFrame:
-    """Drop rows of files this table already has a history row for (offered again: load nothing)."""
-    seen = loaded_history.where(F.col("target_table") == table).select(F.col("file_name").alias("_seen")).distinct()
-    return (flagged.withColumn("_name", base_name(F.col("_file")))
-            .join(F.broadcast(seen), F.col("_name") == F.col("_seen"), "left_anti").drop("_name"))
+    """Drop rows of files this table already has a history row for (offered again: load nothing).
+
+    A file is known by its full path and size: one of the same name elsewhere is another file.
+    """
+    seen = loaded_history.where(F.col("target_table") == table).select(
+        F.col("file_path").alias("_file"), F.col("file_size").alias("_size")).distinct()
+    return flagged.join(seen, ["_file", "_size"], "left_anti").select(*flagged.columns)
 
 
 def utc_now() -> _dt.datetime:

@@ -49,7 +49,7 @@ def _load(store: TableStore, positioned: DataFrame, table: str, policy: str, now
 
 def run_history(store: TableStore, run_id: str) -> DataFrame:
     """The history rows one load run wrote."""
-    return read_history(store).where(F.col("run_id") == run_id).drop("run_id")
+    return read_history(store).where(F.col("run_id") == run_id).drop("run_id", "file_path")
 
 
 def land_files(spark: SparkSession, landing: str, store: TableStore, now, tables=None) -> DataFrame:

@@ -11,6 +11,7 @@ Append-only tables (logs, queues) are plain Parquet appends.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from reelstack.session import scratch_path
 
-VERSION_LOG_SCHEMA = "name string, version bigint, path string, committed_at timestamp_ntz"
+VERSION_LOG_SCHEMA = ("name string, version bigint, path string, committed_at timestamp_ntz, writer string, "
+                      "batch bigint")
 
 
 class TableStore:
@@ -27,24 +29,24 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or scratch_path(spark, "warehouse")).rstrip("/")
-        # Versions this store has committed, so its own reads need no log lookup.
-        self._known: dict[str, int] = {}
 
     # -- versioned tables -------------------------------------------------------------------
     def _log_path(self, name: str) -> str:
         return f"{self.root}/_versions/{name}"
 
-    def _latest(self, name: str, below: int | None = None):
-        if below is None and name in self._known:
-            return self._known[name]
+    def _log(self, name: str) -> DataFrame:
         path = self._log_path(name)
         # Create the table's log empty on first use; "ignore" leaves an existing log as it is.
         self.spark.createDataFrame([], VERSION_LOG_SCHEMA).write.mode("ignore").parquet(path)
-        log = self.spark.read.schema(VERSION_LOG_SCHEMA).parquet(path)
-        if below is not None:
-            log = log.where(F.col("version") < below)
-        row = log.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        return self.spark.read.schema(VERSION_LOG_SCHEMA).parquet(path)
+
+    def _latest(self, name: str) -> int | None:
+        """The newest version; looked up each time, as others may have committed since."""
+        return self._log(name).agg(F.max("version")).first()[0]
+
+    def holds_batch(self, name: str, writer: str, batch: int) -> bool:
+        """Whether `writer` has committed this batch to `name` already."""
+        return not self._log(name).where((F.col("writer") == writer) & (F.col("batch") == batch)).isEmpty()
 
     def exists(self, name: str) -> bool:
         return self._latest(name) is not None
@@ -59,30 +61,22 @@ class TableStore:
             if schema is None:
                 raise FileNotFoundError(name)
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.version_path(name, v))
+        return self.spark.read.parquet(self._log(name).where(F.col("version") == v).first()["path"])
 
-    def commit(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
-        """Write `df` as a version of `name` (the next one by default) and return it.
+    def commit(self, name: str, df: DataFrame, writer: str | None = None, batch: int | None = None) -> DataFrame:
+        """Write `df` as the next version of `name` and return it.
 
-        With an explicit `version` the write replaces that version's files, so
-        replaying the same step (e.g. a streaming batch) gives the same table.
+        A stream names itself and its batch, so that a batch delivered again can be told.
+        Files that a stopped write left under an unregistered version are passed over.
         """
-        v = version if version is not None else (self._latest(name) or 0) + 1
-        path = self.version_path(name, v)
-        df.write.mode("overwrite" if version is not None else "errorifexists").parquet(path)
+        v = (self._latest(name) or 0) + 1
+        path = f"{self.version_path(name, v)}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
         stamp = self.spark.createDataFrame(
-            [(name, v, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))], VERSION_LOG_SCHEMA)
+            [(name, v, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), writer, batch)], VERSION_LOG_SCHEMA)
         stamp.write.mode("append").parquet(self._log_path(name))
-        self._known[name] = max(v, self._known.get(name, 0))
         return self.spark.read.parquet(path)
 
-    def read_before(self, name: str, version: int, schema: StructType | str) -> DataFrame:
-        """The latest version of `name` older than `version` (empty table of `schema` if none)."""
-        v = self._latest(name, below=version)
-        if v is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.version_path(name, v))
-
     # -- append-only tables -----------------------------------------------------------------
     def append_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -95,28 +89,3 @@ class TableStore:
         self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.append_path(name))
         return self.spark.read.schema(schema).parquet(self.append_path(name))
 
-
-def append_rows(store: TableStore, name: str, rows: DataFrame, defaults: dict | None = None,
-                id_column: str | None = None) -> None:
-    """Append `rows` to table `name`, filling omitted columns with their defaults and, when
-    `id_column` is given, a content-hash id (so re-appending the same rows gives the same ids)."""
-    out = rows
-    for column, value in (defaults or {}).items():
-        if column not in out.columns:
-            out = out.withColumn(column, value if hasattr(value, "alias") else F.lit(value))
-    if id_column and id_column not in out.columns:
-        out = out.select(F.sha2(F.to_json(F.struct(*rows.columns)), 256).alias(id_column), *out.columns)
-    store.append(name, out)
-
-
-def materialize(df: DataFrame, path: str, view: str | None = None) -> DataFrame:
-    """Rebuild a table whole from a query: write it to `path` (replacing it) and read it back.
-
-    `path` must not be one the query reads; with `view`, the result is also registered
-    as a temporary view for SQL users.
-    """
-    df.write.mode("overwrite").parquet(path)
-    out = df.sparkSession.read.parquet(path)
-    if view:
-        out.createOrReplaceTempView(view)
-    return out

@@ -2,14 +2,15 @@
 
 Inserted rows of a source table arrive through a file-source stream (a fresh
 checkpoint first delivers every existing row).  Each micro-batch is folded into
-the keyed target with `foreachBatch`.  Batch *n* reads the newest target version
-older than *n* + 1 and writes version *n* + 1, replacing it if the batch is
-replayed, so a replay gives the same table and nothing is counted twice.  Empty
-batches write nothing.
+the keyed target with `foreachBatch` and committed as the target's next version,
+together with the stream's own id and the batch number.  A batch that is delivered
+again is found there and left out, so nothing is counted twice, whoever else has
+written to the table meanwhile.  Empty batches write nothing.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reelstack.storage import TableStore
 
 
+def fold_batch(store: TableStore, name: str, schema: str, fold: Callable[[DataFrame, DataFrame], DataFrame],
+               batch: DataFrame, writer: str, batch_id: int) -> None:
+    """Commit ``fold(target, batch)`` as the target's next version unless the batch is in it already."""
+    if not store.holds_batch(name, writer, batch_id):
+        store.commit(name, fold(store.read(name, schema), batch), writer, batch_id)
+
+
 def stream_upsert(stream: DataFrame, store: TableStore, name: str, schema: str,
                   fold: Callable[[DataFrame, DataFrame], DataFrame], checkpoint: str,
                   available_now: bool = True, wait: bool = True):
@@ -25,9 +33,9 @@ def stream_upsert(stream: DataFrame, store: TableStore, name: str, schema: str,
     def each(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        version = batch_id + 1
-        target = store.read_before(name, version, schema)
-        store.commit(name, fold(target, batch), version=version)
+        # The id that Spark gave this stream when its checkpoint was new.
+        writer = json.loads(store.spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        fold_batch(store, name, schema, fold, batch, writer, batch_id)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")

@@ -41,8 +41,9 @@ def auto_ingest(spark: SparkSession, landing: str, out_root: str, checkpoint_roo
     queries = []
     for route in routes:
         fmt = FORMATS[route.kind]
+        # As batch loads do, so that files in sub-folders are found.
         reader = configure_reader(spark.readStream.schema(text_schema(BRONZE_SCHEMAS[route.table])), fmt, route.glob)
-        stream = with_file_columns(reader.csv(landing), BRONZE_SCHEMAS[route.table])
+        stream = with_file_columns(reader.option("recursiveFileLookup", "true").csv(landing), BRONZE_SCHEMAS[route.table])
         writer = (stream.writeStream.foreachBatch(_batch_loader(route, out_root, now))
                   .option("checkpointLocation", f"{checkpoint_root}/{route.table}")
                   .queryName(f"auto_ingest_{route.table}"))

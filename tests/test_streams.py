@@ -11,7 +11,7 @@ from reelstack.plans import incremental
 from reelstack.sources.landing import LANDING_ROUTES
 from reelstack.streaming.ingest import auto_ingest, ingest_history, ingested_rows
 from reelstack.storage import TableStore
-from reelstack.streaming.cdc import inserted_rows, stream_upsert
+from reelstack.streaming.cdc import fold_batch, inserted_rows, stream_upsert
 from reelstack.tables import BRONZE_SCHEMAS, Tables
 from tests.conftest import data_dir
 
@@ -50,11 +50,17 @@ def test_replayed_batch_gives_same_table(spark, scratch):
     store = TableStore(spark, f"{scratch}/wh")
     name, schema = "ratings_fold", incremental.RATINGS_STREAM_SCHEMA
     batch = t.ratings.limit(500)
-    base = store.read_before(name, 1, schema)
-    first = store.commit(name, incremental.cdc_ratings(base, t.movies, batch, NOW), version=1).collect()
-    # The same batch id again reads the version before it, so the result is unchanged.
-    base = store.read_before(name, 1, schema)
-    again = store.commit(name, incremental.cdc_ratings(base, t.movies, batch, NOW), version=1).collect()
+
+    def fold(target, rows):
+        return incremental.cdc_ratings(target, t.movies, rows, NOW)
+
+    fold_batch(store, name, schema, fold, batch, "stream", 0)
+    first = store.read(name).collect()
+    # The same batch delivered again changes nothing; another stream's batch of that number does.
+    fold_batch(store, name, schema, fold, batch, "stream", 0)
+    again = store.read(name).collect()
+    fold_batch(store, name, schema, fold, batch, "other", 0)
+    assert store.read(name).agg(F.sum("rating_count")).first()[0] == 2 * sum(r["rating_count"] for r in first)
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
 
 
