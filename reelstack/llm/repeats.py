@@ -26,7 +26,7 @@ from reelstack.llm.blocks import (Block, compress, decompress, exchange, map_blo
 
 LENGTH = 200
 #: Bytes of text in a block; its arrays hold eight bytes for each.
-BLOCK = 2 << 20
+BLOCK = 1 << 20
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,7 +28,6 @@ _WIDE_SPACE = re.compile(r"\s(?:\s|\Z)")
 TOKENIZER = "byte_bpe_50k.json"
 
 
-@lru_cache(maxsize=1)
 def _loaded(content: str) -> Tokenizer:
     """The tokenizer of a JSON text, without the truncation and padding it may name."""
     tokenizer = Tokenizer.from_str(content)
@@ -38,10 +36,9 @@ def _loaded(content: str) -> Tokenizer:
     return tokenizer
 
 
-@lru_cache(maxsize=1)
-def _special(content: str) -> tuple[str, ...]:
+def special_tokens(tokenizer: Tokenizer) -> tuple[str, ...]:
     """The added tokens, which are found in a text before it is split."""
-    return tuple(t.content for t in _loaded(content).get_added_tokens_decoder().values())
+    return tuple(t.content for t in tokenizer.get_added_tokens_decoder().values())
 
 
 def split(text: str, special: tuple[str, ...] = ()) -> list[str]:
@@ -119,13 +116,15 @@ def encode(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "tex
         content = f.read()
     context = docs.sparkSession.sparkContext  # both are of the vocabulary's size: a few MB
     shared, pieces = context.broadcast(content), context.broadcast(token_pieces(content))
+    special = special_tokens(_loaded(content))
+    del content  # only the tasks that encode need it
     parts = parts_of(docs)
     blocks = pack_blocks(docs, id, text)
 
     def numbered(block: Block) -> tuple[dict[str, int], list[np.ndarray]]:
         """The block's distinct words in order of appearance, and each text as their numbers."""
         place: dict[str, int] = {}
-        texts, special = [], _special(shared.value)
+        texts = []
         for t in block.texts:
             words = split(t.decode(), special)
             texts.append(np.fromiter((place.setdefault(w, len(place)) for w in words), dtype=np.uint32, count=len(words)))
