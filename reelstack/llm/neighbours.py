@@ -23,7 +23,7 @@ from reelstack.llm.staging import staged
 #: Cosine from which two vectors are linked.
 SIMILAR = 0.98
 #: Vectors of a label to each cluster centre, and nearest centres that a vector is dealt to.
-SHARD = 1500
+SHARD = 500
 OVERLAP = 2
 #: Longest neighbour list, candidates pruned to it, and factor by which a detour may be longer.
 DEGREE = 24
