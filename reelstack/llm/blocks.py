@@ -160,8 +160,8 @@ def map_blocks(blocks: DataFrame, use: Callable[..., Iterator[pa.RecordBatch]],
 
 
 def exchange(blocks: DataFrame, ask: Callable[..., list[bytes]], answer: Callable[[list[bytes]], list[bytes]],
-             *earlier: DataFrame) -> DataFrame:
-    """(block, answers), stored: a reply from every part to every block.
+             *earlier: DataFrame, store: bool = True) -> DataFrame:
+    """(block, answers): a reply from every part to every block, stored if it is read more than once.
 
     `ask(block, *replies of earlier exchanges)` gives a block's request to each part; `answer`
     gets all requests to one part and returns a reply to each, in their order.
@@ -176,5 +176,5 @@ def exchange(blocks: DataFrame, ask: Callable[..., list[bytes]], answer: Callabl
 
     requests = map_blocks(blocks, request, "block long, part int, request binary", *earlier)
     replies = requests.groupBy("part").applyInPandas(reply, "block long, part int, answer binary")
-    return staged(replies.groupBy("block").agg(
-        F.map_from_entries(F.collect_list(F.struct("part", "answer"))).alias("answers")), "answers")
+    replies = replies.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("part", "answer"))).alias("answers"))
+    return staged(replies, "answers") if store else replies

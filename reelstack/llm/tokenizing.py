@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ _WIDE_SPACE = re.compile(r"\s(?:\s|\Z)")
 TOKENIZER = "byte_bpe_50k.json"
 
 
+@lru_cache(maxsize=1)
 def _loaded(content: str) -> Tokenizer:
     """The tokenizer of a JSON text, without the truncation and padding it may name."""
     tokenizer = Tokenizer.from_str(content)
@@ -166,7 +168,7 @@ def encode(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "tex
 
     schema = T.StructType([T.StructField("id", docs.schema[id].dataType), T.StructField("ids", T.BinaryType()),
                            T.StructField("decoded", T.StringType())])
-    return map_blocks(blocks, join_back, schema, exchange(blocks, ask, answer)).withColumnRenamed("id", id)
+    return map_blocks(blocks, join_back, schema, exchange(blocks, ask, answer, store=False)).withColumnRenamed("id", id)
 
 
 def token_pieces(content: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
