@@ -72,6 +72,24 @@ def routed_positioned(spark: SparkSession, landing: str, route: Route) -> DataFr
     return rows.where(base_name(F.col("_file")).rlike(route.name_pattern))
 
 
+def listed_files(spark: SparkSession, path: str, glob: str = "*", name_pattern: str = "") -> DataFrame:
+    """(_file, _size) of the files under `path`, from their metadata alone."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+             .load(path).select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size")))
+    return files.where(base_name(F.col("_file")).rlike(name_pattern))
+
+
+def empty_history(files: DataFrame, table: str, now, run_id: str = "") -> DataFrame:
+    """History rows of files without any record: nothing to load, and nothing wrong."""
+    none = F.lit(0).cast("bigint")
+    return files.select(
+        base_name(F.col("_file")).alias("file_name"), F.lit(table).alias("target_table"), none.alias("row_count"),
+        none.alias("rows_loaded"), none.alias("rows_rejected"), F.lit("SUCCESS").alias("status"),
+        F.lit(None).cast("bigint").alias("first_error_line"), F.lit(None).cast("string").alias("first_error_column"),
+        F.col("_size").alias("file_size"), ts_literal(now).alias("loaded_at"), F.lit(run_id).alias("run_id"),
+        F.col("_file").alias("file_path"))
+
+
 def load_history(flagged: DataFrame, table: str, policy: str, now, run_id: str = "") -> DataFrame:
     """One row per file: records, loaded, rejected, status and the first error.
 

@@ -4,6 +4,8 @@ import datetime as dt
 import gzip
 from pathlib import Path
 
+import pytest
+
 from reelstack.sources.delimited import read_delimited
 from reelstack.sources.landing import route_files
 from reelstack.sources.loads import ingest_uploads, land_files, read_bronze
@@ -98,6 +100,33 @@ def test_policies_and_history(spark, scratch):
     assert ingest_uploads(spark, f"{scratch}/uploads", up, NOW, ["movies"]).count() == 0
 
 
+def test_a_load_stopped_before_its_history_is_repeated_whole(spark, scratch, monkeypatch):
+    write(Path(scratch) / "l" / "movies.csv", "movie_id,title,genres\n1,A,x\n2,B,y\n")
+    store, append = TableStore(spark, f"{scratch}/wh"), TableStore.append
+
+    def stopped(self, name, df):
+        if name == "load_history":
+            raise RuntimeError("stopped")
+        append(self, name, df)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(TableStore, "append", stopped)
+        with pytest.raises(RuntimeError):
+            land_files(spark, f"{scratch}/l", store, NOW, ["movies"])
+    assert read_bronze(store, "movies").count() == 0
+    assert land_files(spark, f"{scratch}/l", store, NOW, ["movies"]).count() == 1
+    assert sorted(r.movie_id for r in read_bronze(store, "movies").collect()) == [1, 2]
+
+
+def test_a_file_without_records_has_a_history_row(spark, scratch):
+    write(Path(scratch) / "l" / "new" / "movies.csv", "movie_id,title,genres\n")
+    write(Path(scratch) / "l" / "old" / "movies.csv", "movie_id,title,genres\n1,A,x\n")
+    store = TableStore(spark, f"{scratch}/wh")
+    rows = land_files(spark, f"{scratch}/l", store, NOW, ["movies"]).collect()
+    assert sorted((r.row_count, r.rows_loaded, r.status) for r in rows) == [(0, 0, "SUCCESS"), (1, 1, "SUCCESS")]
+    assert land_files(spark, f"{scratch}/l", store, NOW, ["movies"]).count() == 0
+
+
 def test_route_report_anchors_names(spark, scratch):
     for name in ("a_tags.csv", "genome-tags.csv", "title.basics-0.tsv.gz", "x_ratings.csv"):
         write(Path(scratch) / "l" / name, "h\n")
