@@ -139,12 +139,12 @@ def engagement_by_genre(spark, root):
 
 
 def movielens_genre_list(spark, root):
-    return marts.movielens_genre_list(movielens_movie_ratings(spark, root))
+    return marts.movielens_genre_list(_rated_with_sums(spark, root))
 
 
 def _rated_with_sums(spark, root):
     t = _t(spark, root)
-    return silver.movielens_movie_ratings(t.movies, t.ratings, keep_sums=True)
+    return silver.movielens_movie_ratings(t.movies, t.ratings, keep_sums=True, count_users=False)
 
 
 def movielens_top_rated(spark, root):
@@ -164,7 +164,7 @@ def actor_director_combos(spark, root):
 
 
 def imdb_movielens_comparison(spark, root):
-    return marts.imdb_movielens_comparison(imdb_movies(spark, root), movielens_movie_ratings(spark, root))
+    return marts.imdb_movielens_comparison(imdb_movies(spark, root), _rated_with_sums(spark, root))
 
 
 def source_health(spark, root):
@@ -709,8 +709,10 @@ def alert_usage_spike(spark, root, now=DEFAULT_NOW):
     return monitoring.alert_usage_spike(_t(spark, root).run_log, now)
 
 
-def close_runs(spark, root, now=DEFAULT_NOW):
-    return monitoring.close_runs(_t(spark, root).run_log, now)
+def close_runs(spark, root, now=DEFAULT_NOW, store: TableStore | None = None):
+    """Store the run log with the root task's open runs closed; returns its runs and their times."""
+    closed = _store(spark, store).commit("run_log", monitoring.close_runs(_t(spark, root).run_log, now))
+    return closed.select("execution_id", "task_name", "status", "execution_start", "execution_end", "duration_seconds")
 
 
 def sla_status(spark, root, now=DEFAULT_NOW):

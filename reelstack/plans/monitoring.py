@@ -85,18 +85,15 @@ def alert_load_failure(history: DataFrame, now) -> DataFrame:
 
 def close_runs(run_log: DataFrame, now) -> DataFrame:
     """The root task's RUNNING rows started in the last 30 minutes become SUCCESS,
-    ending at `now` with their whole-second duration; every other row is unchanged."""
+    ending at `now` with their whole-second duration; all other rows and columns are unchanged."""
     closing = ((F.col("task_name") == ROOT_TASK) & (F.col("status") == "RUNNING")
                & (F.col("execution_start") >= _since(now, minutes=30)))
     end = ts_literal(now)
-    return run_log.select(
-        "execution_id", "task_name",
-        F.when(closing, F.lit("SUCCESS")).otherwise(F.col("status")).alias("status"),
-        "execution_start",
-        F.when(closing, end).otherwise(F.col("execution_end")).alias("execution_end"),
-        F.when(closing, whole_seconds("execution_start", end)).otherwise(F.col("duration_seconds"))
-        .alias("duration_seconds"),
-    )
+    return run_log.withColumns({
+        "status": F.when(closing, F.lit("SUCCESS")).otherwise(F.col("status")),
+        "execution_end": F.when(closing, end).otherwise(F.col("execution_end")),
+        "duration_seconds": F.when(closing, whole_seconds("execution_start", end)).otherwise(F.col("duration_seconds")),
+    })
 
 
 def sla_status(run_log: DataFrame, now, within: int = 300, warning: int = 600) -> DataFrame:

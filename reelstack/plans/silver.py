@@ -90,58 +90,59 @@ WHERE b.titletype = 'movie' AND b.startyear IS NOT NULL AND r.numvotes >= 100
 """
 
 
-def movie_rating_groups(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+def movie_rating_groups(movies: DataFrame, ratings: DataFrame, count_users: bool = True) -> DataFrame:
     """Per (movie_id, title, genres) listing: exact rating sums and counts, unfiltered.
 
     Output: movie_id, title, genres, rating_sum (decimal), rated (non-null ratings),
-    joined_rows (all joined rating rows), unique_users.
+    joined_rows (all joined rating rows), and unique_users if `count_users`.
 
-    Ratings are aggregated before the join: first per (movie_id, user_id), which
-    shuffles on a key that spreads even the hottest movie over many tasks, then per
-    movie_id with map-side partial aggregation.  Only one row per movie meets the
+    Ratings are aggregated before the join, per movie_id with map-side partial
+    aggregation.  Only where users are counted are they grouped per (movie_id, user_id)
+    first, which shuffles on a key that spreads even the hottest movie over many tasks.  Only one row per movie meets the
     listing table, so the skewed movie never forms a large join partition.  A
     movie listed k times identically counts its ratings k times, as a join would.
     """
-    per_user = (
-        ratings.where(F.col("movie_id").isNotNull())
-        .groupBy("movie_id", "user_id")
-        .agg(
-            F.sum(F.col("rating").cast("decimal(38,1)")).alias("s"),
-            F.count("rating").alias("n"),
-            F.count(F.lit(1)).alias("rows"),
+    rated = ratings.where(F.col("movie_id").isNotNull())
+    measures = [
+        F.sum(F.col("rating").cast("decimal(38,1)")).alias("s"),
+        F.count("rating").alias("n"),
+        F.count(F.lit(1)).alias("rows"),
+    ]
+    if count_users:
+        per_movie = rated.groupBy("movie_id", "user_id").agg(*measures).groupBy("movie_id").agg(
+            F.sum("s").alias("s"),
+            F.sum("n").alias("n"),
+            F.sum("rows").alias("rows"),
+            F.count("user_id").alias("unique_users"),
         )
-    )
-    per_movie = per_user.groupBy("movie_id").agg(
-        F.sum("s").alias("s"),
-        F.sum("n").alias("n"),
-        F.sum("rows").alias("rows"),
-        F.count("user_id").alias("unique_users"),
-    )
+    else:
+        per_movie = rated.groupBy("movie_id").agg(*measures)
     listings = movies.groupBy("movie_id", "title", "genres").agg(F.count(F.lit(1)).alias("copies"))
     return listings.join(per_movie, "movie_id").select(
         "movie_id", "title", "genres",
         (F.col("s") * F.col("copies")).alias("rating_sum"),
         (F.col("n") * F.col("copies")).alias("rated"),
         (F.col("rows") * F.col("copies")).alias("joined_rows"),
-        F.col("unique_users"),
+        *(["unique_users"] if count_users else []),
     )
 
 
 def movielens_movie_ratings(movies: DataFrame, ratings: DataFrame, min_count: int = 50,
-                            keep_sums: bool = False) -> DataFrame:
-    """Per ratings-site movie listing: unrounded mean, count of non-null ratings and
-    distinct raters, for listings with at least `min_count` ratings.
+                            keep_sums: bool = False, count_users: bool = True) -> DataFrame:
+    """Per ratings-site movie listing: unrounded mean, count of non-null ratings and,
+    if `count_users`, distinct raters, for listings with at least `min_count` ratings.
 
     With `keep_sums`, the exact ``rating_sum`` is kept so callers can round the
     mean exactly.
     """
-    groups = movie_rating_groups(movies, ratings).where(F.col("rated") >= min_count)
+    groups = movie_rating_groups(movies, ratings, count_users).where(F.col("rated") >= min_count)
     cols = [
         "movie_id", "title", "genres",
         F.try_divide(F.col("rating_sum").cast("double"), F.col("rated")).alias("avg_rating"),
         F.col("rated").alias("rating_count"),
-        "unique_users",
     ]
+    if count_users:
+        cols.append("unique_users")
     if keep_sums:
         cols.append("rating_sum")
     return groups.select(*cols)

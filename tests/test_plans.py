@@ -54,3 +54,9 @@ def test_quality_checks_scan_each_table_once(spark):
     for table in quality.CHECKED_TABLES:
         scans = re.findall(r"FileScan parquet [^\n]*/" + re.escape(table) + r"\.parquet\]", final)
         assert len(scans) == 1, (table, len(scans))
+
+
+@pytest.mark.parametrize("job", [jobs.most_rated_movies, jobs.movielens_genre_list, jobs.imdb_movielens_comparison],
+                         ids=lambda j: j.__name__)
+def test_ratings_are_not_grouped_by_user_where_users_are_not_counted(spark, job):
+    assert "ReadSchema: struct<movie_id:bigint,rating:decimal(2,1)>" in plan_text(job(spark, str(data_dir() / "sf0.01")))
