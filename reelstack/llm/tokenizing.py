@@ -31,7 +31,11 @@ TOKENIZER = "byte_bpe_50k.json"
 
 @lru_cache(maxsize=1)
 def _loaded(content: str) -> Tokenizer:
-    """The tokenizer of a JSON text, without the truncation and padding it may name."""
+    """The tokenizer of a JSON text, without the truncation and padding it may name.
+
+    It works in one thread: Spark already runs a task on every core.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -81,8 +85,8 @@ def _unpack_words(packed: bytes) -> list[str]:
 def _encode(words: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words one after the other, and how many each has."""
     ids, lengths = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
-    for at in range(0, len(words), 10_000):  # what the tokenizer returns is large
-        tokens = [e.ids for e in tokenizer.encode_batch_fast(words[at:at + 10_000], add_special_tokens=False)]
+    for at in range(0, len(words), 2_000):  # what the tokenizer returns is large
+        tokens = [e.ids for e in tokenizer.encode_batch_fast(words[at:at + 2_000], add_special_tokens=False)]
         lengths.append(np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens)))
         ids.append(np.fromiter((i for t in tokens for i in t), dtype="<u4", count=int(lengths[-1].sum())))
     return np.concatenate(ids), np.concatenate(lengths)
@@ -190,7 +194,8 @@ def token_pieces(content: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def text_of(ids: np.ndarray, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> str:
     """The text of token ids, joined from `token_pieces`; bytes that are no UTF-8 become U+FFFD."""
-    return gather(values, starts[ids], lengths[ids]).tobytes().decode("utf-8", "replace")
+    parts = (ids[at:at + 65_536] for at in range(0, len(ids), 65_536))  # of a very long text, not all at once
+    return b"".join(gather(values, starts[p], lengths[p]).tobytes() for p in parts).decode("utf-8", "replace")
 
 
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
