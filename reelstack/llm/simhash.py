@@ -77,10 +77,12 @@ def close_pairs(prints: DataFrame, name: str = "simhash") -> DataFrame:
     index = index.select(
         "print", F.expr("(half & ~shiftleft(1L, bit)) | shiftleft(cast(variant as long), 33)").alias("key"),
         F.expr("if(bit = 32, null, (shiftright(half, bit) & 1) = 1)").alias("set"))
-    left = index.where("not coalesce(set, false)").select(F.col("print").alias("a"), "key", "set")
+    left = index.where("not coalesce(set, false)").select(F.col("print").alias("a"), "key")
     right = index.where("coalesce(set, true)").select(F.col("print").alias("b"), "key")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return left.join(right, "key").where((near <= 2) & (F.col("set").isNotNull() | (F.col("a") < F.col("b")))).select(
+    left_out = F.expr("shiftright(key, 33) % 33 != 32")
+    # Spark's size estimate misses the rows that the index adds, so it would broadcast a table too large for that.
+    return left.hint("merge").join(right, "key").where((near <= 2) & (left_out | (F.col("a") < F.col("b")))).select(
         "a", "b")
 
 
