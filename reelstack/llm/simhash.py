@@ -119,7 +119,12 @@ def drop_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", sh
     roots = owners.join(_roots(owners), "print", "left")
     stay = roots.groupBy(F.coalesce("root", "print")).agg(F.min("first").alias("first")).select(
         F.col("first.row").alias("_row"))
-    return rows.join(staged(stay, "survivors"), "_row", "left_semi").drop("_row")
+    # One bit a row: small enough that the texts need not be shuffled to meet it.
+    bits = staged(stay.groupBy(F.shiftright("_row", 15).alias("_chunk")).agg(
+        F.bitmap_construct_agg(F.col("_row").bitwiseAND(32767)).alias("_bits")), "survivors")
+    byte = F.expr("cast(conv(hex(substring(_bits, cast((_row & 32767) div 8 as int) + 1, 1)), 16, 10) as int)")
+    return (rows.withColumn("_chunk", F.shiftright("_row", 15)).join(bits, "_chunk")
+            .where(byte.bitwiseAND(F.expr("shiftleft(1, cast(_row & 7 as int))")) != 0).drop("_row", "_chunk", "_bits"))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
