@@ -36,6 +36,11 @@ STEPS = 24
 #: Vectors compared with all others to audit recall, and the recall asked for.
 AUDITED = 500
 RECALL = 0.95
+#: Vectors up to which a shard is searched in one task; larger ones are compared in blocks.
+WHOLE = 4096
+BLOCK = 8192
+#: Pairs looked at at a time.
+PAIRS = 1_000_000
 
 
 def _unit(raw: np.ndarray) -> np.ndarray:
@@ -99,7 +104,9 @@ class Graph:
             row = active[at]
             new = seen[row, node] == -2
             row, node = row[new], node[new]
-            seen[row, node] = np.einsum("ij,ij->i", queries[row], self.vectors[node])
+            for i in range(0, len(row), PAIRS // 8):
+                r, n = row[i:i + PAIRS // 8], node[i:i + PAIRS // 8]
+                seen[r, n] = np.einsum("ij,ij->i", queries[r], self.vectors[n])
         return seen
 
     def prune(self, nodes: np.ndarray, candidates: np.ndarray) -> None:
@@ -162,7 +169,8 @@ def _centres(vectors: DataFrame, count: int) -> np.ndarray:
     return centres
 
 
-MEMBER = "label string, shard int, node long, copies long, shards array<int>, vector binary"
+MEMBER = "label string, shard long, node long, copies long, shards array<long>, vector binary"
+FOUND = "node long, links long, root long"
 
 
 def _deal(vectors: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
@@ -206,33 +214,108 @@ def _local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def _together(here: int, rows: pd.DataFrame, columns: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Which shards before `here` hold each row and each column; two that share one have met there."""
+    sides = []
+    for side in (rows, columns):
+        at = np.repeat(np.arange(len(side)), side["shards"].map(len))
+        shard = np.concatenate(side["shards"].to_numpy())
+        sides.append((len(side), at[shard < here], shard[shard < here]))
+    common = np.intersect1d(sides[0][2], sides[1][2])
+    held = []
+    for size, at, shard in sides:
+        matrix, known = np.zeros((size, len(common)), dtype=np.float32), np.isin(shard, common)
+        matrix[at[known], np.searchsorted(common, shard[known])] = 1
+        held.append(matrix)
+    return held[0], held[1]
+
+
+def _tally(near: Iterator[np.ndarray], rows: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:
+    """(node, links, root) from matrices that say, for some rows after the other, which columns are linked.
+
+    Only counts and roots outlast a matrix, so a dense group takes no more memory than a sparse
+    one.  If rows and columns are the same vectors, each link is there in both directions.
+    """
+    same, n = rows is columns, len(rows)
+    start = 0 if same else n
+    nodes = rows["node"].to_numpy() if same else np.concatenate([rows["node"], columns["node"]])
+    copies, others = (side["copies"].to_numpy(dtype=float) for side in (rows, columns))
+    met, met_by = _together(int(rows["shard"].iloc[0]), rows, columns)
+    links, root, at = np.zeros(len(nodes)), np.arange(len(nodes)), 0
+    for linked in near:
+        own = np.arange(at, at + len(linked))
+        if same:
+            linked[own - at, own] = False
+        # Most columns of a group share a root already: one link to it stands for all of them.
+        lowest = np.where(linked, root[start:], len(nodes)).min(axis=1)
+        some = lowest < len(nodes)
+        row, column = np.nonzero(linked & (root[start:] != lowest[:, None]))
+        a, b = root[np.concatenate([own[some], own[row]])], root[np.concatenate([lowest[some], start + column])]
+        if (a != b).any():
+            root = _local_roots(len(nodes), a[a != b], b[a != b])[root]
+        if met.shape[1]:
+            linked &= met[own] @ met_by.T == 0
+        counted = linked.astype(float)
+        links[own] += counted @ others
+        if not same:
+            links[n:] += copies[own] @ counted
+        at += len(linked)
+    return pd.DataFrame({"node": nodes, "links": links.astype(np.int64), "root": nodes[root]})
+
+
 def _search(members: DataFrame, similar: float, steps: int) -> DataFrame:
     """(node, links, root) of each shard: how many rows a vector is linked to, and a vector it hangs together with.
 
     A pair that meets in several shards is counted in the first of them.
     """
     def find(shard: pd.DataFrame) -> pd.DataFrame:
-        nodes, copies = shard["node"].to_numpy(), shard["copies"].to_numpy()
-        n, vectors, here = len(nodes), _stack(shard["vector"]), int(shard["shard"].iloc[0])
+        nodes, n, vectors = shard["node"].to_numpy(), len(shard), _stack(shard["vector"])
         place = pd.Series(np.arange(n), index=nodes)
         links = [place.reindex(x).dropna().to_numpy(dtype=np.int64) for x in shard["links"]]
         graph = Graph(vectors, np.concatenate(links), np.array([len(x) for x in links]))
-        pairs, chunk = [], max(1, 4_000_000 // n)
+        near, chunk = np.zeros((n, n), dtype=bool), max(1, PAIRS // n)
         for at in range(0, n, chunk):
             own = np.arange(at, min(at + chunk, n))
             seen = graph.search(graph.vectors[own], steps, similar - 1e-3, own)
-            a, b = np.nonzero(seen >= similar - 1e-4)
-            pairs.append(np.minimum(a + at, b) * n + np.maximum(a + at, b))
-        a, b = np.divmod(np.unique(np.concatenate(pairs)), n)
-        linked = (a != b) & (np.einsum("ij,ij->i", vectors[a], vectors[b]) >= similar)
-        a, b = a[linked], b[linked]
-        # Shards before this one; the numbers put in place of the others never agree.
-        earlier = np.array([[s if s < here else -1 - i for s in x] for i, x in enumerate(shard["shards"])])
-        new = ~(earlier[a][:, :, None] == earlier[b][:, None, :]).any(axis=(1, 2))
-        linked = np.bincount(a[new], copies[b[new]], n) + np.bincount(b[new], copies[a[new]], n)
-        return pd.DataFrame({"node": nodes, "links": linked.astype(np.int64), "root": nodes[_local_roots(n, a, b)]})
+            near[own] = seen >= similar
+            close = np.abs(seen - similar) < 1e-4  # too close for single precision
+            rows = np.flatnonzero(close.any(axis=1))
+            near[own[rows]] = np.where(close[rows], vectors[own[rows]] @ vectors.T >= similar, near[own[rows]])
+        near |= near.T
+        return _tally((near[at:at + chunk] for at in range(0, n, chunk)), shard, shard)
+
+    return members.groupBy("label", "shard").applyInPandas(find, FOUND)
+
 
-    return members.groupBy("label", "shard").applyInPandas(find, "node long, links long, root long")
+def _compare(members: DataFrame, similar: float) -> DataFrame:
+    """Like `_search`, but exact, for shards of any size: a task compares two blocks of a shard.
+
+    `members` has the size of its shard on every row.
+    """
+    def compare(pair: pd.DataFrame) -> pd.DataFrame:
+        rows = pair[pair["block"] == pair["low"]].reset_index(drop=True)
+        columns = rows
+        if pair["low"].iloc[0] != pair["high"].iloc[0]:
+            columns = pair[pair["block"] == pair["high"]].reset_index(drop=True)
+        if not len(rows) or not len(columns):
+            return pd.DataFrame({"node": [], "links": [], "root": []}, dtype=np.int64)
+        a, b, chunk = _stack(rows["vector"]), _stack(columns["vector"]), max(1, PAIRS // len(columns))
+        return _tally((a[at:at + chunk] @ b.T >= similar for at in range(0, len(a), chunk)), rows, columns)
+
+    blocks = F.ceil(F.col("size") / BLOCK)
+    pairs = (members.withColumn("block", F.pmod(F.xxhash64("node", F.lit(2)), blocks))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    return pairs.groupBy("label", "shard", "low", "high").applyInPandas(compare, FOUND)
+
+
+def _found(members: DataFrame, similar: float, steps: int) -> DataFrame:
+    """(node, links, root) of all shards, each searched or compared as its size asks for."""
+    wide = staged(members.groupBy("label", "shard").agg(F.count("*").alias("size")).where(F.col("size") > WHOLE), "wide")
+    small = members.join(wide, ["label", "shard"], "left_anti")
+    lists = staged(_graph_lists(small), "lists")
+    return staged(_search(small.join(lists, "node"), similar, steps).union(
+        _compare(members.join(wide, ["label", "shard"]), similar)), "found")
 
 
 def audit_recall(vectors: DataFrame, found: DataFrame, similar: float = SIMILAR, audited: int = AUDITED) -> float:
@@ -305,7 +388,7 @@ def _links_of_width(vectors: DataFrame, similar: float) -> DataFrame:
     overlap, steps = OVERLAP, STEPS
     while True:
         members = staged(_deal(vectors, centres, overlap), "members")
-        found = staged(_search(members.join(staged(_graph_lists(members), "lists"), "node"), similar, steps), "found")
+        found = _found(members, similar, steps)
         if audit_recall(vectors, found, similar) >= RECALL or (overlap >= len(centres) and steps >= largest):
             return found
         overlap, steps = min(2 * overlap, len(centres)), 4 * steps

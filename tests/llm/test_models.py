@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 
 from reelstack.llm import archive, language, neighbours, quality
 
@@ -59,6 +61,29 @@ def test_embedding_links_are_exact_on_small_tables(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i, *_ in odd)
 
 
+def test_a_dense_group_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "WHOLE", 100)
+    monkeypatch.setattr(neighbours, "BLOCK", 64)
+    monkeypatch.setattr(neighbours, "SHARD", 1000)
+    rng = np.random.default_rng(4)
+    vectors = np.concatenate([rng.normal(size=16) + rng.normal(size=(300, 16)) * 0.02, rng.normal(size=(50, 16))])
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    found = neighbours.embedding_links(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in found) == [
+        (i, 299, 0) if i < 300 else (i, 0, i) for i in range(350)]
+
+
+def test_links_of_a_dense_group_are_counted_in_little_memory():
+    # Three thousand vectors that are all linked: four and a half million pairs.
+    group = pd.DataFrame({"node": np.arange(3000), "copies": 1, "shard": 5, "shards": [[5]] * 3000})
+    tracemalloc.start()
+    found = neighbours._tally((np.ones((300, 3000), dtype=bool) for _ in range(10)), group, group)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found["links"] == 2999).all() and (found["root"] == 0).all() and peak < 300e6
+
+
 def test_archived_pages_come_back(spark, scratch):
     long = "copied page é " * 100
     rows = [(1, "http://a.example/x", long), (2, "http://b.example/y", long), (3, None, None), (4, "not a url [", "short"),
