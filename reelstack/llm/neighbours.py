@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by search in a pruned neighbour graph.
 
-Vectors are dealt to overlapping shards around cluster centres.  Every shard builds a flat
-graph: a vector links to near ones, but not to those that a closer neighbour already leads to
+Vectors are dealt to overlapping shards around cluster centres, in levels, so that no step needs
+more than a bounded sample.  Groups of near copies are kept whole and compared exactly.  Every
+other shard builds a flat graph: a vector links to near ones, but not to those that a closer neighbour already leads to
 (robust pruning), which keeps lists short and paths few.  The lists that a vector gets in its
 shards are united.  Then every vector is searched for: greedily from the shard's medoids, and on
 through everything within range.  Links are verified in double precision, and recall is audited
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstack.llm.components import components
@@ -25,6 +26,14 @@ SIMILAR = 0.98
 #: Vectors of a label to each cluster centre, and nearest centres that a vector is dealt to.
 SHARD = 500
 OVERLAP = 2
+#: Most centres that a cluster is split by at once, sampled vectors to each, and levels of splits.
+FANOUT = 128
+SAMPLE = 50
+LEVELS = 6
+#: Linked vectors in a sample that make a group of near copies, which gets a shard of its own.
+DENSE = 25
+#: Vectors dealt in one task.
+DEALT = 16384
 #: Longest neighbour list, candidates pruned to it, and factor by which a detour may be longer.
 DEGREE = 24
 CANDIDATES = 64
@@ -156,34 +165,89 @@ class Graph:
         self.prune(nodes, np.concatenate([self.lists[nodes], fresh], axis=1))
 
 
-def _centres(vectors: DataFrame, count: int) -> np.ndarray:
-    """`count` cluster centres of a sample that is 50 times as large, or of all if they are fewer."""
-    rows = vectors.select("vector").orderBy(F.xxhash64("node")).limit(50 * count).toPandas()
-    sample = _stack(rows["vector"])
-    centres = sample[:count]
+def _centres(sample: np.ndarray, similar: float) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors in the midst of groups of near copies, and cluster centres of the rest of a sample."""
+    near = np.concatenate([sample[i:i + 256] @ sample.T >= similar for i in range(0, len(sample), 256)])
+    left, links, leaders = np.ones(len(sample), dtype=bool), near.sum(axis=1), []
+    while links.max() >= DENSE:
+        leaders.append(links.argmax())
+        gone = near[leaders[-1]] & left
+        left &= ~gone
+        links = np.where(left, links - near[:, gone].sum(axis=1), 0)
+    leaders, sample = sample[leaders], sample[left] if left.any() else sample[:1]
+    centres = sample[:max(1, round(len(sample) / SAMPLE))]
     for _ in range(8):
         nearest = (sample @ centres.T).argmax(axis=1)
         sums = np.stack([sample[nearest == i].sum(axis=0) for i in range(len(centres))])
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(norms > 0, sums / np.maximum(norms, 1e-12), centres)
-    return centres
+    return leaders, centres
 
 
-MEMBER = "label string, shard long, node long, copies long, shards array<long>, vector binary"
+PLACE = "label string, shard long, node long, score double"
 FOUND = "node long, links long, root long"
 
 
-def _deal(vectors: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
-    """A row for each of the `overlap` centres nearest to a vector."""
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                near = np.argsort(-(_stack(batch["vector"]) @ centres.T), axis=1, kind="stable")[:, :overlap]
-                batch["shards"] = np.sort(near, axis=1).tolist()
-                batch["shard"] = batch["shards"]
-                yield batch.explode("shard")[["label", "shard", "node", "copies", "shards", "vector"]]
+def _split(inside: DataFrame, similar: float, overlap: int, level: int) -> DataFrame:
+    """Deal the vectors of large clusters, each with its cluster's size, to smaller ones: rows of PLACE.
 
-    return vectors.mapInPandas(deal, MEMBER)
+    A vector goes to the `overlap` nearest centres.  Groups of near copies have negative numbers.
+    They take everything within twice the angle of a link, so all links of a vector within one
+    such angle of the middle are in the group, and that vector needs no other place.
+    """
+    def fit(cluster: pd.DataFrame) -> pd.DataFrame:
+        leaders, centres = _centres(_stack(cluster["vector"]), similar)
+        return pd.DataFrame({"label": cluster["label"].iloc[0], "shard": cluster["shard"].iloc[0],
+                             "size": cluster["size"].iloc[0], "leaders": [leaders.tobytes()], "centres": [centres.tobytes()]})
+
+    def deal(rows: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
+        if not len(rows) or not len(fitted):  # too few vectors for a sample stay where they are
+            return rows[["label", "shard", "node", "score"]]
+        vectors, first = _stack(rows["vector"]), int(rows["shard"].iloc[0]) * 4 * FANOUT + 1
+        leaders, centres = (np.frombuffer(fitted[c].iloc[0]).reshape(-1, vectors.shape[1]) for c in ("leaders", "centres"))
+        to_group, to_centre = vectors @ leaders.T, vectors @ centres.T
+        at, group = np.nonzero(to_group >= 2 * similar ** 2 - 1 - 1e-9)
+        others = np.flatnonzero(~(to_group >= similar + 1e-9).any(axis=1))
+        near = np.argsort(-to_centre[others], axis=1, kind="stable")[:, :overlap]
+        others = np.repeat(others, near.shape[1])
+        return pd.DataFrame({
+            "label": rows["label"].iloc[0], "shard": np.concatenate([-first - group, first + near.ravel()]),
+            "node": rows["node"].to_numpy()[np.concatenate([at, others])],
+            "score": np.concatenate([to_group[at, group], to_centre[others, near.ravel()]])})
+
+    parts = F.ceil(F.col("size") / DEALT)
+    share = F.least(F.ceil(F.col("size") / SHARD), F.lit(FANOUT)) * SAMPLE / F.col("size")
+    drawn = F.pmod(F.xxhash64("node", F.lit(10 + level)), F.lit(1 << 40)) < share * (1 << 40)
+    fitted = inside.where(drawn).groupBy("label", "shard").applyInPandas(
+        fit, "label string, shard long, size long, leaders binary, centres binary")
+    fitted = fitted.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    rows = inside.withColumn("part", F.pmod(F.xxhash64("node", F.lit(3)), parts))
+    keys = ["label", "shard", "part"]
+    return rows.groupBy(*keys).cogroup(fitted.groupBy(*keys)).applyInPandas(deal, PLACE)
+
+
+def _deal(vectors: DataFrame, overlap: int, similar: float) -> DataFrame:
+    """A row for each shard of a vector: its groups of near copies, and up to `overlap` clusters.
+
+    Clusters are split until they are small.  One that stays large is compared in blocks later.
+    """
+    places = vectors.select("label", F.lit(0).cast("long").alias("shard"), "node", F.lit(1.0).alias("score"))
+    for level in range(LEVELS):
+        # Later clusters hold `overlap` times SHARD on average; only those far above are split again.
+        most = 3 * overlap * SHARD if level else SHARD
+        large = staged(places.where("shard >= 0").groupBy("label", "shard").agg(F.count("*").alias("size"))
+                       .where(F.col("size") > most), "large")
+        if large.isEmpty():
+            break
+        inside = places.join(large, ["label", "shard"]).join(vectors.select("node", "vector"), "node")
+        dealt = places.join(large, ["label", "shard"], "left_anti").select("label", "shard", "node", "score").union(
+            _split(inside, similar, overlap, level))
+        order = Window.partitionBy("node", F.col("shard") < 0).orderBy(F.desc("score"), "shard")
+        places = staged(dealt.withColumn("rank", F.row_number().over(order))
+                        .where((F.col("shard") < 0) | (F.col("rank") <= overlap)).drop("rank"), "places")
+    shards = places.groupBy("node").agg(F.sort_array(F.collect_set("shard")).alias("shards"))
+    return vectors.join(shards, "node").withColumn("shard", F.explode("shards")).select(
+        "label", "shard", "node", "copies", "shards", "vector")
 
 
 def _graph_lists(members: DataFrame) -> DataFrame:
@@ -310,8 +374,9 @@ def _compare(members: DataFrame, similar: float) -> DataFrame:
 
 
 def _found(members: DataFrame, similar: float, steps: int) -> DataFrame:
-    """(node, links, root) of all shards, each searched or compared as its size asks for."""
-    wide = staged(members.groupBy("label", "shard").agg(F.count("*").alias("size")).where(F.col("size") > WHOLE), "wide")
+    """(node, links, root) of all shards: groups of near copies and very large ones are compared, others searched."""
+    wide = staged(members.groupBy("label", "shard").agg(F.count("*").alias("size"))
+                  .where((F.col("size") > WHOLE) | (F.col("shard") < 0)), "wide")
     small = members.join(wide, ["label", "shard"], "left_anti")
     lists = staged(_graph_lists(small), "lists")
     return staged(_search(small.join(lists, "node"), similar, steps).union(
@@ -384,14 +449,12 @@ def embedding_links(embeddings: DataFrame, id: str = "vec_id", vector: str = "em
 def _links_of_width(vectors: DataFrame, similar: float) -> DataFrame:
     """(node, links, root) over vectors of one width, with the recall that is asked for."""
     largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0]
-    centres = _centres(vectors, -(-largest // SHARD))
     overlap, steps = OVERLAP, STEPS
     while True:
-        members = staged(_deal(vectors, centres, overlap), "members")
-        found = _found(members, similar, steps)
-        if audit_recall(vectors, found, similar) >= RECALL or (overlap >= len(centres) and steps >= largest):
+        found = _found(staged(_deal(vectors, overlap, similar), "members"), similar, steps)
+        if audit_recall(vectors, found, similar) >= RECALL or (overlap * SHARD >= 2 * largest and steps >= largest):
             return found
-        overlap, steps = min(2 * overlap, len(centres)), 4 * steps
+        overlap, steps = 2 * overlap, 4 * steps
 
 
 def near_embeddings(spark: SparkSession, root: str) -> DataFrame:

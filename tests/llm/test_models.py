@@ -74,6 +74,19 @@ def test_a_dense_group_is_compared_in_blocks(spark, monkeypatch):
         (i, 299, 0) if i < 300 else (i, 0, i) for i in range(350)]
 
 
+def test_clusters_split_in_levels_and_near_copies_stay_together(spark, monkeypatch):
+    for name, value in {"SHARD": 20, "FANOUT": 4, "SAMPLE": 10, "DENSE": 12, "LEVELS": 2}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    rng = np.random.default_rng(5)
+    vectors = np.concatenate([rng.normal(size=8) + rng.normal(size=(400, 8)) * 0.01, rng.normal(size=(400, 8))])
+    rows = [("8 x", i, 1, v.astype("<f8").tobytes()) for i, v in enumerate(vectors)]
+    members = neighbours._deal(spark.createDataFrame(rows, "label string, node long, copies long, vector binary"), 2, 0.98)
+    found = members.select("node", "shard", "shards").toPandas()
+    assert set(found["node"]) == set(range(800))
+    assert set.intersection(*(set(s) for s in found.loc[found["node"] < 400, "shards"]))
+    assert found["shard"].max() > 4 * neighbours.FANOUT  # numbers of the second level and below
+
+
 def test_links_of_a_dense_group_are_counted_in_little_memory():
     # Three thousand vectors that are all linked: four and a half million pairs.
     group = pd.DataFrame({"node": np.arange(3000), "copies": 1, "shard": 5, "shards": [[5]] * 3000})
