@@ -579,13 +579,22 @@ def check_ranges(spark, root, now=DEFAULT_NOW):
     return quality.check_ranges(_raw(spark, root), now)
 
 
-def table_stats(spark, root):
+def _stored_tables(spark, root, store):
+    """name -> (table, schema, source system) of the raw tables and of those that `store` maintains."""
     t = _t(spark, root)
-    return catalog.table_stats({name: (t[name], schema, system) for name, (schema, system) in catalog.RAW_LAYOUT.items()})
+    tables = {name: (t[name], schema, system) for name, (schema, system) in catalog.RAW_LAYOUT.items()}
+    for schema, name in (full.split(".") for full in (*catalog.MAINTAINED, *catalog.DIMENSIONS) if store):
+        if store.exists(name.lower()):
+            tables[name.lower()] = (store.read(name.lower()), schema, "PIPELINE")
+    return tables
 
 
-def check_freshness(spark, root, now=DEFAULT_NOW):
-    return quality.check_freshness(table_stats(spark, root), now)
+def table_stats(spark, root, store=None):
+    return catalog.table_stats(_stored_tables(spark, root, store))
+
+
+def check_freshness(spark, root, now=DEFAULT_NOW, store=None):
+    return quality.check_freshness(table_stats(spark, root, store), now)
 
 
 def run_quality_tests(spark, root, now=DEFAULT_NOW, store=None):
@@ -729,17 +738,17 @@ def recent_runs(spark, root):
 
 # --- catalog --------------------------------------------------------------------------------------
 
-def layer_totals(spark, root):
-    return catalog.layer_totals(table_stats(spark, root))
+def layer_totals(spark, root, store=None):
+    return catalog.layer_totals(table_stats(spark, root, store))
 
 
-def lineage_metrics(spark, root):
-    return catalog.lineage_metrics(catalog.lineage_edges(spark), table_stats(spark, root))
+def lineage_metrics(spark, root, store=None):
+    return catalog.lineage_metrics(catalog.lineage_edges(spark), table_stats(spark, root, store))
 
 
-def data_dictionary(spark, root):
-    t = _t(spark, root)
-    cols = catalog.column_rows(spark, {name: (t[name], schema) for name, (schema, _) in catalog.RAW_LAYOUT.items()})
+def data_dictionary(spark, root, store=None):
+    cols = catalog.column_rows(spark, {name: (df, schema) for name, (df, schema, _) in
+                                       _stored_tables(spark, root, store).items()})
     return catalog.data_dictionary(cols, spark.createDataFrame(catalog.registry_rows(), catalog.REGISTRY_SCHEMA))
 
 

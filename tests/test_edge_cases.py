@@ -271,6 +271,22 @@ def test_rating_distribution_matches_row_level_form(spark, request, which):
     assert fast == rows
 
 
+def test_catalog_covers_maintained_tables(spark, sf001):
+    from reelstack import jobs
+    from reelstack.plans import catalog
+    from reelstack.storage import TableStore
+    store = TableStore(spark)
+    jobs.merge_financial_performance(spark, sf001, store=store)
+    genres = jobs.dim_genres(spark, sf001, store).count()
+    stats = jobs.table_stats(spark, sf001, store)
+    rows = stats.collect()
+    stored = {r.table_name: r for r in rows}
+    assert stored["DIM_GENRES"].row_count == genres and stored["FINANCIAL_PERFORMANCE"].table_schema == "GOLD"
+    totals = catalog.layer_totals(spark.createDataFrame(rows, stats.schema)).collect()
+    assert {r.layer: r.table_count for r in totals} == {"BRONZE": 11, "SILVER": 1, "GOLD": 2, "OBSERVABILITY": 1}
+    assert "GOLD" in {r.table_schema for r in jobs.data_dictionary(spark, sf001, store).collect()}
+
+
 def test_project_overview_counts(spark, sf001):
     from reelstack import jobs
     from reelstack.plans import catalog
