@@ -14,13 +14,16 @@ import datetime as _dt
 import time as _time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelstack.functions import ts_literal
 from reelstack.operators.upsert import DuplicateKeyError, upsert
-from reelstack.plans import catalog, deadletter, incremental, insights, marts, monitoring, quality, silver, star
+from reelstack.plans import (catalog, deadletter, errors, history, incremental, insights, linking, marts, monitoring, quality,
+                             silver, star)
 from reelstack.session import DEFAULT_NOW
 from reelstack.sources.landing import route_files
 from reelstack.storage import TableStore
@@ -386,12 +389,57 @@ def landing_routes(spark, landing):
     return route_files(spark, landing)
 
 
+def take_error_events(store: TableStore, events):
+    """Fold reports and resolutions into the stored error log; returns the log."""
+    return errors.error_log(store.update("error_log", errors.ERROR_LOG_SCHEMA,
+                                         lambda log: errors.fold_error_events(log, events)))
+
+
+def error_log(spark, root, store=None):
+    """The error log after the given error events."""
+    return take_error_events(_store(spark, store), _t(spark, root)["error_events"])
+
+
 def log_error(spark, task_name, error_code, error_message, severity, source_schema, now=DEFAULT_NOW, store=None):
-    """Append one unresolved error-log row."""
-    store = _store(spark, store)
-    row = monitoring.error_row(spark, task_name, error_code, error_message, severity, source_schema, now)
-    store.append("error_log", row)
-    return store.read_appended("error_log", monitoring.ERROR_LOG_SCHEMA)
+    """Report one error; returns the log, whose error_id `resolve_error` takes."""
+    return take_error_events(_store(spark, store), errors.report_event(spark, task_name, error_code, error_message, severity,
+                                                                       source_schema, now))
+
+
+def resolve_error(store: TableStore, error_id: int, resolved_by: str, now=DEFAULT_NOW):
+    """Mark an error as resolved; returns the log."""
+    return take_error_events(store, errors.resolve_event(store.spark, error_id, resolved_by, now))
+
+
+def failure_incidents(spark, root):
+    return errors.failure_incidents(_t(spark, root).run_log)
+
+
+def usage_by_resource(spark, root, since=None):
+    return errors.usage_by_resource(_t(spark, root)["usage"], since)
+
+
+def user_retention(spark, root):
+    t = _t(spark, root)
+    return marts.user_retention(t.ratings, t.movies)
+
+
+def catalog_cast_crew(spark, root):
+    return silver.catalog_cast_crew(_t(spark, root).credits)
+
+
+def link_movie_sources(spark, root):
+    t = _t(spark, root)
+    return linking.link_movie_sources(t.title_basics, t.title_ratings, t.movies_metadata, t.movies, t.netflix_titles)
+
+
+def title_ratings_history(spark, root, t1=DEFAULT_NOW - _dt.timedelta(days=1), t2=DEFAULT_NOW, store=None):
+    """The history after two days' ratings dumps."""
+    store, t = _store(spark, store), _t(spark, root)
+    for dump, at in ((t.title_ratings, t1), (t.title_ratings_next, t2)):
+        written = store.update("title_ratings_history", history.TITLE_RATINGS_HISTORY_SCHEMA,
+                               lambda rows: history.deliver_title_ratings(rows, dump, at))
+    return written
 
 
 def most_popular_in_years(spark, root):
@@ -415,99 +463,112 @@ def _store(spark, store):
     return store or TableStore(spark)
 
 
-def _log_run(store: TableStore, task: str, task_type: str, source_schema: str, target: str, status: str,
-             now, seconds: float, inserted: int = 0, updated: int = 0, error: str | None = None,
-             pending: list | None = None):
-    start = now if isinstance(now, _dt.datetime) else _dt.datetime.fromisoformat(str(now))
-    row = monitoring.execution_row(store.spark, task, task_type, source_schema, target, status, start,
-                                   start + _dt.timedelta(seconds=int(seconds)), inserted, updated,
-                                   error_message=error)
-    if pending is None:
-        store.append(RUN_LOG, row)
-    else:
-        pending.append(row)
+def _moment(now) -> _dt.datetime:
+    return now if isinstance(now, _dt.datetime) else _dt.datetime.fromisoformat(str(now))
+
+
+def _log_runs(store: TableStore, rows: list) -> None:
+    """Append run-log rows as one file."""
+    if rows:
+        store.append(RUN_LOG, reduce(DataFrame.unionByName, rows).coalesce(1))
 
 
-def commit_merge(store: TableStore, name: str, merged, task: str, source_schema: str, target: str, now,
-                 pending: list | None = None):
-    """Write a merge result as the table's next version and log the run with its counts.
+def merge_into(store: TableStore, name: str, schema: str, change, task: str, source_schema: str, now,
+               layer: str = "SILVER", task_type: str = "BATCH", pending: list | None = None,
+               writer: str | None = None, batch: int | None = None):
+    """Make ``change(current rows)`` the table's next version and log the run with its counts.
 
-    The insert and update counts are observed while the version is written, so
-    logging costs no extra pass over the data.  With `pending`, the run-log row is
-    collected there for the caller to append (used when steps run concurrently).
+    `change` flags its rows in ``__action``.  Inserts and updates are counted while the version is written, so
+    logging costs no extra pass over the data.  With `pending`, the run-log row is collected there for the caller to
+    append (used when steps run concurrently).  A stream's batch that is in the table already changes and logs nothing.
     """
-    obs = Observation(f"merge_{name}_{int(_time.time() * 1e6)}")
-    observed = merged.observe(obs, F.count_if(F.col("__action") == "INSERT").alias("inserted"),
-                              F.count_if(F.col("__action") == "UPDATE").alias("updated"))
-    began = _time.time()
-    written = store.commit(name, observed.drop("__action"))
-    counts = obs.get
-    _log_run(store, task, "BATCH", source_schema, target, "SUCCESS", now, _time.time() - began,
-             counts.get("inserted", 0), counts.get("updated", 0), pending=pending)
+    began, counted = _time.time(), []
+
+    def observed(current):
+        obs = Observation(f"merge_{name}_{uuid.uuid4().hex}")
+        counted[:] = [obs]
+        return change(current).observe(obs, F.count_if(F.col("__action") == "INSERT").alias("inserted"),
+                                       F.count_if(F.col("__action") == "UPDATE").alias("updated")).drop("__action")
+
+    written = store.update(name, schema, observed, writer, batch)
+    if counted:
+        counts, start = counted[0].get, _moment(now)
+        row = monitoring.execution_row(store.spark, task, task_type, source_schema, f"{layer}.{name.upper()}", "SUCCESS",
+                                       start, start + _dt.timedelta(seconds=int(_time.time() - began)),
+                                       counts.get("inserted", 0), counts.get("updated", 0))
+        _log_runs(store, [row]) if pending is None else pending.append(row)
     return written
 
 
-def refresh_imdb_movies(spark, root, now=DEFAULT_NOW, store=None, pending=None):
-    store = _store(spark, store)
-    t = _t(spark, root)
-    target = store.read("imdb_movies_incremental", incremental.IMDB_INCREMENTAL_SCHEMA)
-    merged = incremental.refresh_imdb_movies(target, t.title_basics, t.title_ratings, now, flags=True)
-    return commit_merge(store, "imdb_movies_incremental", merged, "refresh_imdb_movies", "BRONZE_IMDB",
-                        "SILVER.IMDB_MOVIES_INCREMENTAL", now, pending)
+def merge_titles(store, basics, title_ratings, now, pending=None):
+    return merge_into(store, "imdb_movies_incremental", incremental.IMDB_INCREMENTAL_SCHEMA,
+                      lambda target: incremental.refresh_imdb_movies(target, basics, title_ratings, now, flags=True),
+                      "refresh_imdb_movies", "BRONZE_IMDB", now, pending=pending)
 
 
-def refresh_catalog_metadata(spark, root, now=DEFAULT_NOW, store=None, pending=None):
-    store = _store(spark, store)
-    target = store.read("movies_metadata_incremental", incremental.METADATA_INCREMENTAL_SCHEMA)
-    merged = incremental.refresh_catalog_metadata(target, _t(spark, root).movies_metadata, now, flags=True)
-    return commit_merge(store, "movies_metadata_incremental", merged, "refresh_catalog_metadata",
-                        "BRONZE_CATALOGUE", "SILVER.MOVIES_METADATA_INCREMENTAL", now, pending)
+def merge_metadata(store, metadata, now, pending=None):
+    return merge_into(store, "movies_metadata_incremental", incremental.METADATA_INCREMENTAL_SCHEMA,
+                      lambda target: incremental.refresh_catalog_metadata(target, metadata, now, flags=True),
+                      "refresh_catalog_metadata", "BRONZE_CATALOGUE", now, pending=pending)
 
 
-def refresh_ratings_aggregate(spark, root, now=DEFAULT_NOW, store=None, pending=None):
-    store = _store(spark, store)
+def merge_ratings(store, movies, ratings, now, pending=None):
+    return merge_into(store, "movielens_ratings_incremental", incremental.RATINGS_TABLE_SCHEMA,
+                      lambda target: incremental.refresh_ratings_aggregate(target, movies, ratings, now, flags=True),
+                      "refresh_ratings_aggregate", "BRONZE_MOVIELENS", now, pending=pending)
+
+
+def merge_popularity(store, titles, rated, metadata, now, pending=None):
+    return merge_into(store, "movie_popularity", incremental.POPULARITY_SCHEMA,
+                      lambda target: incremental.merge_movie_popularity(target, titles, rated, metadata, now, flags=True),
+                      "merge_movie_popularity", "SILVER", now, "GOLD", pending=pending)
+
+
+def merge_financials(store, metadata, now, pending=None):
+    return merge_into(store, "financial_performance", incremental.FINANCIAL_SCHEMA,
+                      lambda target: incremental.merge_financial_performance(target, metadata, now, flags=True),
+                      "merge_financial_performance", "SILVER", now, "GOLD", pending=pending)
+
+
+def merge_genre_years(store, financials, now, pending=None):
+    return merge_into(store, "genre_year_financials", incremental.GENRE_YEAR_SCHEMA,
+                      lambda target: incremental.merge_genre_year_financials(target, financials, now, flags=True),
+                      "merge_genre_year_financials", "GOLD", now, "GOLD", pending=pending)
+
+
+def refresh_imdb_movies(spark, root, now=DEFAULT_NOW, store=None, pending=None):
     t = _t(spark, root)
-    target = store.read("movielens_ratings_incremental", incremental.RATINGS_INCREMENTAL_SCHEMA)
-    merged = incremental.refresh_ratings_aggregate(target, t.movies, t.ratings, now, flags=True)
-    return commit_merge(store, "movielens_ratings_incremental", merged, "refresh_ratings_aggregate",
-                        "BRONZE_MOVIELENS", "SILVER.MOVIELENS_RATINGS_INCREMENTAL", now, pending)
+    return merge_titles(_store(spark, store), t.title_basics, t.title_ratings, now, pending)
 
 
-def _gold_inputs(spark, root, now, store):
-    im = store.read("imdb_movies_incremental", None) if _has(store, "imdb_movies_incremental") else \
-        refresh_imdb_movies(spark, root, now, store)
-    sm = store.read("movies_metadata_incremental", None) if _has(store, "movies_metadata_incremental") else \
-        refresh_catalog_metadata(spark, root, now, store)
-    ml = store.read("movielens_ratings_incremental", None) if _has(store, "movielens_ratings_incremental") else \
-        refresh_ratings_aggregate(spark, root, now, store)
-    return im, sm, ml
+def refresh_catalog_metadata(spark, root, now=DEFAULT_NOW, store=None, pending=None):
+    return merge_metadata(_store(spark, store), _t(spark, root).movies_metadata, now, pending)
 
 
-def _has(store: TableStore, name: str) -> bool:
-    return store.exists(name)
+def refresh_ratings_aggregate(spark, root, now=DEFAULT_NOW, store=None, pending=None):
+    t = _t(spark, root)
+    merged = merge_ratings(_store(spark, store), t.movies, t.ratings, now, pending)
+    return merged.drop(*incremental.RUNNING_TOTALS)
 
 
 def merge_movie_popularity(spark, root, now=DEFAULT_NOW, store=None):
     store = _store(spark, store)
-    im, sm, ml = _gold_inputs(spark, root, now, store)
-    target = store.read("movie_popularity", incremental.POPULARITY_SCHEMA)
-    merged = incremental.merge_movie_popularity(target, im, ml, sm, now)
-    return store.commit("movie_popularity", merged)
+    inputs = [_stored(store, name, lambda: refresh(spark, root, now, store)) for name, refresh in (
+        ("imdb_movies_incremental", refresh_imdb_movies), ("movielens_ratings_incremental", refresh_ratings_aggregate),
+        ("movies_metadata_incremental", refresh_catalog_metadata))]
+    return merge_popularity(store, *inputs, now)
 
 
 def merge_financial_performance(spark, root, now=DEFAULT_NOW, store=None):
     store = _store(spark, store)
-    sm = _stored(store, "movies_metadata_incremental", lambda: refresh_catalog_metadata(spark, root, now, store))
-    target = store.read("financial_performance", incremental.FINANCIAL_SCHEMA)
-    return store.commit("financial_performance", incremental.merge_financial_performance(target, sm, now))
+    metadata = _stored(store, "movies_metadata_incremental", lambda: refresh_catalog_metadata(spark, root, now, store))
+    return merge_financials(store, metadata, now)
 
 
 def merge_genre_year_financials(spark, root, now=DEFAULT_NOW, store=None):
     store = _store(spark, store)
-    fin = (store.read("financial_performance", None) if _has(store, "financial_performance")
-           else merge_financial_performance(spark, root, now, store))
-    target = store.read("genre_year_financials", incremental.GENRE_YEAR_SCHEMA)
-    return store.commit("genre_year_financials", incremental.merge_genre_year_financials(target, fin, now))
+    financials = _stored(store, "financial_performance", lambda: merge_financial_performance(spark, root, now, store))
+    return merge_genre_years(store, financials, now)
 
 
 def title_ratings_changes(spark, root):
@@ -520,11 +581,8 @@ def merge_audit(spark, root, t1=DEFAULT_NOW, t2=DEFAULT_NOW + _dt.timedelta(hour
     what the second merge inserted, updated and deleted (appended to the audit trail)."""
     store = _store(spark, store)
     t = _t(spark, root)
-    empty = store.read("imdb_movies_incremental", incremental.IMDB_INCREMENTAL_SCHEMA)
-    before = store.commit("imdb_movies_incremental",
-                          incremental.refresh_imdb_movies(empty, t.title_basics, t.title_ratings, t1))
-    after = store.commit("imdb_movies_incremental",
-                         incremental.refresh_imdb_movies(before, t.title_basics, t.title_ratings_next, t2))
+    before = merge_titles(store, t.title_basics, t.title_ratings, t1)
+    after = merge_titles(store, t.title_basics, t.title_ratings_next, t2)
     audit = incremental.merge_audit(before, after)
     store.append("audit_trail", audit.select(F.lit("MERGE").alias("action"), F.lit("TABLE").alias("object_type"),
                                              F.lit("SILVER.IMDB_MOVIES_INCREMENTAL").alias("object_name"),
@@ -538,20 +596,20 @@ def safe_merge_imdb(spark, root, now=DEFAULT_NOW, store=None):
     store = _store(spark, store)
     t = _t(spark, root)
     name = "imdb_movies_incremental"
-    target = store.read(name, incremental.IMDB_INCREMENTAL_SCHEMA)
     failures = spark.createDataFrame([], deadletter.CDC_SCHEMA)
     try:
         source = incremental.imdb_source(t.title_basics, t.title_ratings)
-        merged = upsert(target, source, ["tconst"],
-                        update=["title", "genres", "release_year", "runtime", "imdb_rating", "numvotes"], now=now)
-        store.commit(name, merged)
+        merge_into(store, name, incremental.IMDB_INCREMENTAL_SCHEMA,
+                   lambda target: upsert(target, source, ["tconst"], now=now, flags=True,
+                                         update=["title", "genres", "release_year", "runtime", "imdb_rating", "numvotes"]),
+                   "safe_merge_imdb", "BRONZE_IMDB", now, task_type="CDC")
     except Exception as err:  # any failure leaves the earlier version current
         code = "DUPLICATE_KEY" if isinstance(err, DuplicateKeyError) else type(err).__name__.upper()
         message = str(err) or type(err).__name__
         failures = deadletter.cdc_failure_row(spark, "STREAM_TITLE_BASICS", "SILVER.IMDB_MOVIES_INCREMENTAL",
                                               "MERGE", code, message, now)
         enqueue(store, "CDC", failures.select(*deadletter.CDC_SCHEMA_COLUMNS))
-        store.append("error_log", monitoring.error_row(spark, "safe_merge_imdb", code, message, "ERROR", "BRONZE_IMDB", now))
+        log_error(spark, "safe_merge_imdb", code, message, "CRITICAL", "BRONZE_IMDB", now, store)
     return failures.select("stream_name", "target_table", "cdc_action", "error_code", "error_message",
                            "failure_timestamp", "retry_count", "max_retries", "reprocessed")
 
@@ -600,10 +658,10 @@ def check_freshness(spark, root, now=DEFAULT_NOW, store=None):
 def run_quality_tests(spark, root, now=DEFAULT_NOW, store=None):
     """Run the checks, expire logged results older than 7 days, log this run, return its rows."""
     store = _store(spark, store)
-    # A run repeated for the same moment replaces its earlier results.
-    log = store.read("test_results", quality.LOGGED_SCHEMA).where(F.col("executed_at") != ts_literal(now))
     fresh = quality.stamp_results(quality.all_checks(_raw(spark, root), now), now)
-    written = store.commit("test_results", quality.expire_results(log, now).unionByName(fresh))
+    # A run repeated for the same moment replaces its earlier results.
+    written = store.update("test_results", quality.LOGGED_SCHEMA, lambda log: quality.expire_results(
+        log.where(F.col("executed_at") != ts_literal(now)), now).unionByName(fresh))
     this_run = written.where(F.col("executed_at") == ts_literal(now))
     return quality.run_summary(this_run)
 
@@ -627,33 +685,35 @@ def read_queue(store: TableStore, queue: str):
 def enqueue(store: TableStore, queue: str, candidates):
     """Add candidates not queued yet as the queue's next version; returns how many were added
     (observed while the version is written)."""
-    name, _ = QUEUE_TABLES[queue]
-    current = read_queue(store, queue)
-    # Columns a candidate does not carry (e.g. resolution stamps) start as nulls.
-    conformed = candidates.select(*[
-        (F.col(f.name) if f.name in candidates.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in current.schema.fields])
-    fresh = deadletter.new_rows(conformed, current)
-    obs = Observation(f"enqueue_{name}_{int(_time.time() * 1e6)}")
-    store.commit(name, current.unionByName(fresh.observe(obs, F.count(F.lit(1)).alias("n"))))
-    return int(obs.get.get("n", 0))
+    name, schema = QUEUE_TABLES[queue]
+    counted = []
+
+    def added(current):
+        # Columns a candidate does not carry (e.g. resolution stamps) start as nulls.
+        conformed = candidates.select(*[
+            (F.col(f.name) if f.name in candidates.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in current.schema.fields])
+        obs = Observation(f"enqueue_{name}_{uuid.uuid4().hex}")
+        counted[:] = [obs]
+        return current.unionByName(deadletter.new_rows(conformed, current).observe(obs, F.count(F.lit(1)).alias("n")))
+
+    store.update(name, schema, added)
+    return int(counted[0].get.get("n", 0))
 
 
-def rewrite_queue(store: TableStore, queue: str, rows):
-    """Replace a queue with rewritten rows (flags changed); returns the written queue."""
-    name, _ = QUEUE_TABLES[queue]
-    return store.commit(name, rows)
+def rewrite_queue(store: TableStore, queue: str, change):
+    """Replace a queue by ``change(its rows)`` (flags changed); returns the written queue."""
+    return store.update(*QUEUE_TABLES[queue], change)
 
 
 def reprocess_ingestion_queue(store: TableStore, target_table: str, now=DEFAULT_NOW):
     """Mark the table's pending ingestion rows reprocessed (attempt + 1) and rewrite the queue."""
-    return rewrite_queue(store, "INGESTION",
-                         deadletter.reprocess_ingestion(read_queue(store, "INGESTION"), target_table, now))
+    return rewrite_queue(store, "INGESTION", lambda rows: deadletter.reprocess_ingestion(rows, target_table, now))
 
 
 def reprocess_cdc_queue(store: TableStore, now=DEFAULT_NOW):
     """Advance CDC retries and rewrite the queue."""
-    return rewrite_queue(store, "CDC", deadletter.reprocess_cdc(read_queue(store, "CDC"), now))
+    return rewrite_queue(store, "CDC", lambda rows: deadletter.reprocess_cdc(rows, now))
 
 
 TRANSFORMATION_ROW = ["dlq_id", "source_table", "target_table", "transformation_step", "failure_reason",
@@ -763,41 +823,54 @@ def _stream_of(spark, root, table):
     return inserted_rows(spark, root, BRONZE_SCHEMAS[table], glob=f"{table}.parquet")
 
 
+def _logged_fold(store, name, schema, task, source_schema, now):
+    """Commits a stream's batches with a run-log row each."""
+    return lambda change, writer, batch: merge_into(store, name, schema, change, task, source_schema, now, task_type="CDC",
+                                                    writer=writer, batch=batch)
+
+
 def cdc_imdb_stream(spark, root, now=DEFAULT_NOW, store=None, checkpoint=None):
     """Fold inserted title rows (a fresh start delivers all) into the keyed IMDb movie table."""
     store = _store(spark, store)
     ratings = _t(spark, root).title_ratings
-    stream_upsert(_stream_of(spark, root, "title_basics"), store, "imdb_movies_incremental",
-                  incremental.IMDB_INCREMENTAL_SCHEMA,
-                  lambda target, batch: incremental.cdc_imdb(target, batch, ratings, now),
-                  checkpoint or f"{store.root}/_streams/cdc_imdb")
-    return store.read("imdb_movies_incremental", incremental.IMDB_INCREMENTAL_SCHEMA)
+    name, schema = "imdb_movies_incremental", incremental.IMDB_INCREMENTAL_SCHEMA
+    stream_upsert(_stream_of(spark, root, "title_basics"), store, name, schema,
+                  lambda target, batch: incremental.cdc_imdb(target, batch, ratings, now, flags=True),
+                  checkpoint or f"{store.root}/_streams/cdc_imdb",
+                  commit=_logged_fold(store, name, schema, "cdc_imdb_stream", "BRONZE_IMDB", now))
+    return store.read(name, schema)
 
 
 def cdc_metadata_stream(spark, root, now=DEFAULT_NOW, store=None, checkpoint=None):
     """Fold inserted catalogue rows into the keyed metadata table."""
     store = _store(spark, store)
-    stream_upsert(_stream_of(spark, root, "movies_metadata"), store, "movies_metadata_incremental",
-                  incremental.METADATA_INCREMENTAL_SCHEMA,
-                  lambda target, batch: incremental.refresh_catalog_metadata(target, batch, now),
-                  checkpoint or f"{store.root}/_streams/cdc_metadata")
-    return store.read("movies_metadata_incremental", incremental.METADATA_INCREMENTAL_SCHEMA)
+    name, schema = "movies_metadata_incremental", incremental.METADATA_INCREMENTAL_SCHEMA
+    stream_upsert(_stream_of(spark, root, "movies_metadata"), store, name, schema,
+                  lambda target, batch: incremental.refresh_catalog_metadata(target, batch, now, flags=True),
+                  checkpoint or f"{store.root}/_streams/cdc_metadata",
+                  commit=_logged_fold(store, name, schema, "cdc_metadata_stream", "BRONZE_CATALOGUE", now))
+    return store.read(name, schema)
+
+
+def fold_ratings(stream, movies, store, now=DEFAULT_NOW, checkpoint=None):
+    """Fold each batch of new ratings into the ratings table that full refreshes keep too."""
+    name, schema = "movielens_ratings_incremental", incremental.RATINGS_TABLE_SCHEMA
+    stream_upsert(stream, store, name, schema,
+                  lambda target, batch: incremental.cdc_ratings(target, movies, batch, now, flags=True),
+                  checkpoint or f"{store.root}/_streams/cdc_ratings",
+                  commit=_logged_fold(store, name, schema, "cdc_ratings_stream", "BRONZE_MOVIELENS", now))
+    return store.read(name, schema)
 
 
 def cdc_ratings_stream(spark, root, now=DEFAULT_NOW, store=None, checkpoint=None):
     """Fold each batch of new ratings into running per-movie measures."""
-    store = _store(spark, store)
-    movies = _t(spark, root).movies
-    stream_upsert(_stream_of(spark, root, "ratings"), store, "movielens_ratings_stream",
-                  incremental.RATINGS_STREAM_SCHEMA,
-                  lambda target, batch: incremental.cdc_ratings(target, movies, batch, now),
-                  checkpoint or f"{store.root}/_streams/cdc_ratings")
-    return store.read("movielens_ratings_stream", incremental.RATINGS_STREAM_SCHEMA).drop("rating_sum")
+    rated = fold_ratings(_stream_of(spark, root, "ratings"), _t(spark, root).movies, _store(spark, store), now, checkpoint)
+    return rated.drop(*incremental.RUNNING_TOTALS)
 
 
 # --- one full refresh run ----------------------------------------------------------------------------
 
-def _concurrently(*steps):
+def concurrently(*steps):
     """Run independent steps at once (each submits its own Spark jobs) and return their results."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = [pool.submit(step) for step in steps]
@@ -805,69 +878,75 @@ def _concurrently(*steps):
 
 
 class RunInProgress(RuntimeError):
-    """A refresh run is already open in the run log."""
+    """Another run is open on the same store."""
 
 
-def _open_root_runs(store: TableStore):
-    log = store.read_appended(RUN_LOG, monitoring.RUN_LOG_SCHEMA).where(F.col("task_name") == monitoring.ROOT_TASK)
-    latest = log.groupBy("execution_id").agg(F.max_by("status", "execution_end").alias("status"),
-                                              F.count_if(F.col("status") != "RUNNING").alias("closed"))
-    return latest.where(F.col("closed") == 0).limit(1).collect()
+OPEN_RUN_SCHEMA = "execution_id bigint, execution_start timestamp_ntz, began_at timestamp_ntz"
+#: A run that has not ended after this time was killed; the next run closes it.
+RUN_LIMIT = _dt.timedelta(hours=6)
+
+
+@contextmanager
+def root_run(store: TableStore, now):
+    """Run the block as the store's only run, logged RUNNING at start and SUCCESS or FAILED, with its duration, at the end.
+
+    The open run is the one row of a versioned table, so of two runs that start at once only one gets in.
+    """
+    run_id, start, began, killed = monitoring.new_id(), _moment(now), _time.time(), []
+
+    def row(status, end=None, error=None, id=run_id, start=start):
+        return monitoring.execution_row(store.spark, monitoring.ROOT_TASK, "BATCH", "ALL", "ALL", status, start, end,
+                                        error_message=error, execution_id=id)
+
+    def enter(open_runs):
+        killed[:] = open_runs.collect()
+        clock = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        if any(clock - r["began_at"] < RUN_LIMIT for r in killed):
+            raise RunInProgress("a refresh run is still open")
+        return store.spark.createDataFrame([(run_id, start, clock)], OPEN_RUN_SCHEMA)
+
+    store.update("open_run", OPEN_RUN_SCHEMA, enter)
+    _log_runs(store, [row("FAILED", start, "the run was killed", r["execution_id"], r["execution_start"]) for r in killed]
+              + [row("RUNNING")])
+    status, error = "SUCCESS", None
+    try:
+        yield
+    except BaseException as err:
+        status, error = "FAILED", str(err) or type(err).__name__
+        raise
+    finally:
+        _log_runs(store, [row(status, start + _dt.timedelta(seconds=int(_time.time() - began)), error)])
+        store.update("open_run", OPEN_RUN_SCHEMA, lambda open_runs: open_runs.where(F.col("execution_id") != run_id))
 
 
 def refresh_all(spark, root, now=DEFAULT_NOW, store=None):
     """One refresh run: silver keyed tables, the movie dimension, popularity, financial and
-    genre-year tables, then the quality checks.  Logs RUNNING at start and SUCCESS or FAILED
-    with its duration at the end, and refuses to start while another run is open.
+    genre-year tables, then the quality checks.  Refuses to start while another run is open.
 
     Returns (table_name, row_count) for every table it wrote.
     """
     store = _store(spark, store)
-    if _open_root_runs(store):
-        raise RunInProgress("a refresh run is still open")
-    began, run_id = _time.time(), uuid.uuid4().int >> 65
-    start = now if isinstance(now, _dt.datetime) else _dt.datetime.fromisoformat(str(now))
-
-    def log(status, error=None):
-        end = None if status == "RUNNING" else start + _dt.timedelta(seconds=int(_time.time() - began))
-        row = monitoring.execution_row(spark, monitoring.ROOT_TASK, "BATCH", "ALL", "ALL", status, start, end,
-                                       error_message=error)
-        store.append(RUN_LOG, row.withColumn("execution_id", F.lit(run_id)))
-
-    log("RUNNING")
-    try:
+    with root_run(store, now):
         written = _refresh(spark, root, now, store)
-    except Exception as err:
-        log("FAILED", str(err) or type(err).__name__)
-        raise
-    log("SUCCESS")
-    counts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-              for name, df in written.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+                                          for name, df in written.items()])
 
 
 def _refresh(spark, root, now, store):
     """All steps of a refresh run; returns the tables they wrote, by name."""
     # Steps run as soon as their inputs are written; independent steps run concurrently.
     pending: list = []
-    im, sm, ml, dim = _concurrently(
+    im, sm, ml, dim = concurrently(
         lambda: refresh_imdb_movies(spark, root, now, store, pending),
         lambda: refresh_catalog_metadata(spark, root, now, store, pending),
         lambda: refresh_ratings_aggregate(spark, root, now, store, pending),
         lambda: dim_movies(spark, root, store))
-    pop, fin = _concurrently(
-        lambda: store.commit("movie_popularity", incremental.merge_movie_popularity(
-            store.read("movie_popularity", incremental.POPULARITY_SCHEMA), im, ml, sm, now)),
-        lambda: store.commit("financial_performance", incremental.merge_financial_performance(
-            store.read("financial_performance", incremental.FINANCIAL_SCHEMA), sm, now)))
-    gyf = store.commit("genre_year_financials", incremental.merge_genre_year_financials(
-        store.read("genre_year_financials", incremental.GENRE_YEAR_SCHEMA), fin, now))
+    pop, fin = concurrently(
+        lambda: merge_popularity(store, im, ml, sm, now, pending),
+        lambda: merge_financials(store, sm, now, pending))
+    gyf = merge_genre_years(store, fin, now, pending)
     run_quality_tests(spark, root, now, store)
-    for row in pending:
-        store.append(RUN_LOG, row)
+    _log_runs(store, pending)
     results = store.read("test_results", quality.LOGGED_SCHEMA)
 
     return {"imdb_movies_incremental": im, "movies_metadata_incremental": sm,

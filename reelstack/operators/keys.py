@@ -109,3 +109,19 @@ def descending_rank(df: DataFrame, value: str, name: str) -> DataFrame:
     positions = weighted_positions(counts, "_rank_key", "_c").select(
         "_rank_key", F.col("first_pos").cast("int").alias(name))
     return df.withColumn("_rank_key", key).join(positions, "_rank_key").drop("_rank_key")
+
+
+def running_count(df: DataFrame, order: list[str], counted: Column, name: str, partitions: int | None = None) -> DataFrame:
+    """Number of earlier rows, following `order`, for which `counted` holds; ties in `order` must not occur.
+
+    Rows are counted within ranges, and each range adds what the ranges before it hold.
+    """
+    checkpoint_root(df.sparkSession)
+    tagged = (df.repartitionByRange(_partitions(df, partitions), *order)
+              .withColumn("_part", F.spark_partition_id()).withColumn("_hit", counted).checkpoint(eager=True))
+    totals = tagged.groupBy("_part").agg(F.count_if("_hit").alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    earlier = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (tagged.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + F.count_if("_hit").over(earlier)).drop("_part", "_hit", "_offset"))

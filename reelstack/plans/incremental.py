@@ -26,8 +26,10 @@ METADATA_INCREMENTAL_SCHEMA = (
 RATINGS_INCREMENTAL_SCHEMA = (
     "movie_id bigint, title string, genres string, avg_rating double, rating_count bigint, unique_users bigint, "
     "last_updated timestamp_ntz")
-# The change-driven ratings table also keeps the exact sum its running mean comes from.
-RATINGS_STREAM_SCHEMA = RATINGS_INCREMENTAL_SCHEMA + ", rating_sum decimal(38,1)"
+# The stored ratings table also keeps the exact sum and the number of non-null ratings that its mean comes from, so that new
+# ratings can be folded in.
+RUNNING_TOTALS = ("rating_sum", "rated")
+RATINGS_TABLE_SCHEMA = RATINGS_INCREMENTAL_SCHEMA + ", rating_sum decimal(38,1), rated bigint"
 POPULARITY_SCHEMA = (
     "tconst string, title string, genres string, release_year bigint, imdb_rating decimal(3,1), numvotes bigint, "
     "movielens_avg_rating double, movielens_rating_count bigint, tmdb_popularity double, "
@@ -75,14 +77,14 @@ def refresh_imdb_movies(target: DataFrame, basics: DataFrame, title_ratings: Dat
 
 
 def cdc_imdb(target: DataFrame, inserted_basics: DataFrame, title_ratings: DataFrame, now,
-             survivor: bool = True) -> DataFrame:
+             survivor: bool = True, flags: bool = False) -> DataFrame:
     """Fold newly inserted title rows, joined to the current ratings, into the movie table.
 
     Unlike the full refresh, originaltitle is updated on a match.  With
     ``survivor=False`` a repeated key is an error rather than resolved.
     """
     source = imdb_source(inserted_basics, title_ratings)
-    return upsert(target, source, ["tconst"], now=now, order_by=_cols(IMDB_SURVIVOR) if survivor else None)
+    return upsert(target, source, ["tconst"], now=now, order_by=_cols(IMDB_SURVIVOR) if survivor else None, flags=flags)
 
 
 # --- catalogue metadata -----------------------------------------------------------------
@@ -105,7 +107,7 @@ def ratings_source(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         "movie_id", "title", "genres",
         F.try_divide(F.col("rating_sum").cast("double"), F.col("rated")).alias("avg_rating"),
         F.col("joined_rows").alias("rating_count"),
-        "unique_users",
+        "unique_users", "rating_sum", "rated",
     )
     return one_row_per_key(groups, ["movie_id"], _listing_order(), pick="min")
 
@@ -114,17 +116,17 @@ def refresh_ratings_aggregate(target: DataFrame, movies: DataFrame, ratings: Dat
                               flags: bool = False) -> DataFrame:
     """Recompute every movie's measures (no minimum count); matched rows keep title and genres."""
     return upsert(target, ratings_source(movies, ratings), ["movie_id"],
-                  update=["avg_rating", "rating_count", "unique_users"], now=now, unique=True, flags=flags)
+                  update=["avg_rating", "rating_count", "unique_users", *RUNNING_TOTALS], now=now, unique=True, flags=flags)
 
 
 def ratings_batch(movies: DataFrame, new_ratings: DataFrame) -> DataFrame:
     """One batch of new ratings per movie: exact sum, non-null count (>= 1), distinct users."""
     groups = silver.movie_rating_groups(movies, new_ratings).where(F.col("rated") >= 1).select(
-        "movie_id", "title", "genres", "rating_sum", F.col("rated").alias("n"), "unique_users")
+        "movie_id", "title", "genres", "rating_sum", "rated", "unique_users")
     return one_row_per_key(groups, ["movie_id"], _listing_order(), pick="min")
 
 
-def cdc_ratings(target: DataFrame, movies: DataFrame, new_ratings: DataFrame, now) -> DataFrame:
+def cdc_ratings(target: DataFrame, movies: DataFrame, new_ratings: DataFrame, now, flags: bool = False) -> DataFrame:
     """Fold a batch of new ratings into running per-movie measures.
 
     The mean is kept exact through ``rating_sum``: new mean = (s1 + s2) / (n1 + n2),
@@ -134,19 +136,19 @@ def cdc_ratings(target: DataFrame, movies: DataFrame, new_ratings: DataFrame, no
     """
     batch = ratings_batch(movies, new_ratings)
     total_sum = old("rating_sum") + new("rating_sum")
-    total_n = old("rating_count") + new("n")
+    total_n = old("rated") + new("rated")
     update = {
         "rating_sum": total_sum,
-        "rating_count": total_n,
+        "rated": total_n,
+        "rating_count": old("rating_count") + new("rated"),
         "avg_rating": F.try_divide(total_sum.cast("double"), total_n),
         "unique_users": old("unique_users") + new("unique_users"),
     }
     insert = {
-        "rating_sum": new("rating_sum"),
-        "rating_count": new("n"),
-        "avg_rating": F.try_divide(new("rating_sum").cast("double"), new("n")),
+        "rating_count": new("rated"),
+        "avg_rating": F.try_divide(new("rating_sum").cast("double"), new("rated")),
     }
-    return upsert(target, batch, ["movie_id"], update=update, insert=insert, now=now, unique=True)
+    return upsert(target, batch, ["movie_id"], update=update, insert=insert, now=now, unique=True, flags=flags)
 
 
 # --- gold tables ------------------------------------------------------------------------------
@@ -174,9 +176,9 @@ def popularity_source(imdb_table: DataFrame, ml_table: DataFrame, metadata_table
     return _typed(joined.withColumn("last_updated", ts_literal(now)), POPULARITY_SCHEMA)
 
 
-def merge_movie_popularity(target, imdb_table, ml_table, metadata_table, now) -> DataFrame:
+def merge_movie_popularity(target, imdb_table, ml_table, metadata_table, now, flags: bool = False) -> DataFrame:
     source = popularity_source(imdb_table, ml_table, metadata_table, now).drop("last_updated")
-    return upsert(target, source, ["tconst"], now=now, unique=True)
+    return upsert(target, source, ["tconst"], now=now, unique=True, flags=flags)
 
 
 def financial_source(metadata_table: DataFrame) -> DataFrame:
@@ -190,8 +192,8 @@ def financial_source(metadata_table: DataFrame) -> DataFrame:
     )
 
 
-def merge_financial_performance(target, metadata_table, now) -> DataFrame:
-    return upsert(target, financial_source(metadata_table), ["movie_id"], now=now, unique=True)
+def merge_financial_performance(target, metadata_table, now, flags: bool = False) -> DataFrame:
+    return upsert(target, financial_source(metadata_table), ["movie_id"], now=now, unique=True, flags=flags)
 
 
 def genre_year_source(financial_table: DataFrame) -> DataFrame:
@@ -214,8 +216,8 @@ def genre_year_source(financial_table: DataFrame) -> DataFrame:
     )
 
 
-def merge_genre_year_financials(target, financial_table, now) -> DataFrame:
-    return upsert(target, genre_year_source(financial_table), ["genre", "release_year"], now=now, unique=True)
+def merge_genre_year_financials(target, financial_table, now, flags: bool = False) -> DataFrame:
+    return upsert(target, genre_year_source(financial_table), ["genre", "release_year"], now=now, unique=True, flags=flags)
 
 
 # --- change sets and audits ---------------------------------------------------------------------

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstack.functions import genre_names, ratio_rounded, rounded_mean, split_tokens, whole_number
+from reelstack.functions import epoch_date, genre_names, ratio_rounded, rounded_mean, split_tokens, whole_number
 from reelstack.operators.keys import descending_rank
 from reelstack.plans import silver
 from reelstack.plans import sqltext as q
@@ -322,6 +322,34 @@ FROM ({silver.MOVIELENS_USER_RATINGS_SQL}) WHERE rating_year IS NOT NULL GROUP B
 """
 
 
+def user_retention(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """How many of the users who began rating in a year still rated in each later year.
+
+    Counts dated ratings of listed movies.  Each user is reduced to their years first, so no cohort is ever gathered.
+    """
+    listed = ratings.where(F.col("rating_timestamp") > 0).join(movies.select("movie_id").distinct(), "movie_id", "left_semi")
+    years = listed.groupBy("user_id").agg(F.collect_set(F.year(epoch_date("rating_timestamp"))).alias("years"))
+    begun = F.array_min("years")
+    active = (years.select(begun.alias("cohort_year"), F.explode("years").alias("_year"))
+              .groupBy("cohort_year", (F.col("_year") - F.col("cohort_year")).alias("years_since"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    whole = F.max(F.when(F.col("years_since") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_year"))
+    return active.select("cohort_year", "years_since", whole.alias("cohort_users"), "active_users",
+                         (100 * F.col("active_users") / whole).alias("retention_pct"))
+
+
+USER_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT user_id, CAST(year(to_timestamp(rating_timestamp)) AS INTEGER) AS y FROM ratings
+                WHERE rating_timestamp > 0 AND movie_id IN (SELECT movie_id FROM movies)),
+cohorts AS (SELECT user_id, min(y) AS cohort_year FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_year, count(*) AS cohort_users FROM cohorts GROUP BY cohort_year)
+SELECT c.cohort_year, a.y - c.cohort_year AS years_since, s.cohort_users, count(*) AS active_users,
+       100.0 * count(*) / s.cohort_users AS retention_pct
+FROM active a JOIN cohorts c ON a.user_id = c.user_id JOIN sizes s ON s.cohort_year = c.cohort_year
+GROUP BY c.cohort_year, a.y - c.cohort_year, s.cohort_users
+"""
+
+
 def movies_by_tag(tagged: DataFrame) -> DataFrame:
     """Per (tag, title) exactly as written: applications and distinct users."""
     return tagged.groupBy("tag", "title").agg(

@@ -7,6 +7,7 @@ against an explicit clock `now`, so an alert can be replayed for any moment.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,6 @@ RUN_LOG_SCHEMA = (
     "status string, rows_inserted bigint, rows_updated bigint, rows_deleted bigint, "
     "execution_start timestamp_ntz, execution_end timestamp_ntz, duration_seconds bigint, "
     "error_message string, warehouse_name string, credits_used double")
-ERROR_LOG_SCHEMA = (
-    "error_id bigint, error_timestamp timestamp_ntz, task_name string, pipe_name string, error_code string, "
-    "error_message string, error_severity string, source_schema string, rows_affected bigint, "
-    "resolved boolean, resolved_at timestamp_ntz, resolved_by string")
 
 
 def _dt_(now) -> _dt.datetime:
@@ -125,28 +122,22 @@ def recent_runs(run_log: DataFrame, n: int = 20) -> DataFrame:
     return recent_activity(run_log, "execution_start", n, "execution_id")
 
 
+def new_id() -> int:
+    """A random positive 63-bit id."""
+    return uuid.uuid4().int >> 65
+
+
 def execution_row(spark: SparkSession, task_name: str, task_type: str, source_schema: str, target_table: str,
                   status: str, start, end=None, rows_inserted: int = 0, rows_updated: int = 0,
                   rows_deleted: int = 0, error_message: str | None = None,
-                  warehouse_name: str | None = None, credits_used: float | None = None) -> DataFrame:
-    """One run-log row; the id is a hash of task and start, so re-logging the same run is stable."""
+                  warehouse_name: str | None = None, credits_used: float | None = None,
+                  execution_id: int | None = None) -> DataFrame:
+    """One run-log row.  Without an `execution_id` it gets a new one; rows of the same run share theirs."""
     duration = int((_dt_(end) - _dt_(start)).total_seconds()) if end is not None and start is not None else None
-    row = [(task_name, task_type, source_schema, target_table, status, rows_inserted, rows_updated,
-            rows_deleted, _dt_(start) if start else None, _dt_(end) if end else None, duration, error_message,
+    row = [(new_id() if execution_id is None else execution_id, task_name, task_type, source_schema, target_table, status,
+            rows_inserted, rows_updated, rows_deleted, _dt_(start) if start else None, _dt_(end) if end else None, duration, error_message,
             warehouse_name, credits_used)]
-    schema = RUN_LOG_SCHEMA.replace("execution_id bigint, ", "")
-    df = spark.createDataFrame(row, schema)
-    return df.select(F.xxhash64("task_name", "execution_start", "status").alias("execution_id"), *df.columns)
-
-
-def error_row(spark: SparkSession, task_name: str, error_code: str, error_message: str,
-              severity: str, source_schema: str, now, pipe_name: str | None = None,
-              rows_affected: int | None = None) -> DataFrame:
-    """One error-log row, unresolved."""
-    df = spark.createDataFrame(
-        [(_dt_(now), task_name, pipe_name, error_code, error_message, severity, source_schema, rows_affected,
-          False, None, None)], ERROR_LOG_SCHEMA.replace("error_id bigint, ", ""))
-    return df.select(F.xxhash64("task_name", "error_timestamp", "error_message").alias("error_id"), *df.columns)
+    return spark.createDataFrame(row, RUN_LOG_SCHEMA)
 
 
 # Reference SQL at the default clock (2025-07-01 00:00:00).

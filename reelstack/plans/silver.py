@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstack.functions import epoch_date, month_day_year_date, text_double, whole_number
+from reelstack.functions.text import literal_array
 from reelstack.operators.skew import salted_join
 from reelstack.plans import sqltext as q
 
@@ -271,3 +272,22 @@ JOIN title_basics b ON p.tconst = b.tconst
 JOIN title_ratings r ON p.tconst = r.tconst
 WHERE b.titletype = 'movie' AND r.numvotes >= 1000 AND p.category IN ('actor', 'actress', 'director')
 """
+
+
+CREDIT_SCHEMA = "struct<" + ", ".join(f"`{key}`: string" for key in (
+    "credit_id", "id", "name", "character", "order", "department", "job")) + ">"
+
+
+def catalog_cast_crew(credits: DataFrame) -> DataFrame:
+    """One row per person and film in the catalogue's cast and crew texts.
+
+    Text that is not one complete list gives no rows, and does not affect the other column.  Repeated rows give
+    repeated credits.
+    """
+    lists = F.array(*[F.struct(F.lit(kind).alias("credit_type"), literal_array(column, CREDIT_SCHEMA).alias("people"))
+                      for kind, column in (("cast", "cast_col"), ("crew", "crew"))])
+    return (credits.select(F.col("id").alias("movie_id"), F.explode(lists).alias("_list"))
+            .select("movie_id", "_list.credit_type", F.explode("_list.people").alias("_p"))
+            .where("_p is not null")
+            .select("movie_id", "credit_type", "_p.credit_id", F.col("_p.id").try_cast("bigint").alias("person_id"), "_p.name",
+                    "_p.character", F.col("_p.order").try_cast("bigint").alias("cast_order"), "_p.department", "_p.job"))

@@ -1,26 +1,88 @@
 """Table storage for the pipeline's maintained tables.
 
-Keyed tables are written as immutable versions (``<root>/<name>/v<N>``) and a
-version is registered in the table's append-only log (``<root>/_versions/<name>``)
-only after its files are complete; separate logs per table let different tables
-be committed concurrently.  A rewrite therefore never overwrites the files the
-plan is reading, and a failed write leaves the previous version current.
-Append-only tables (logs, queues) are plain Parquet appends.
+A keyed table is a row of immutable versions.  Its files are written first; a small entry in the table's log
+(``<root>/_versions/<name>/<number>.json``) then makes them current.  An entry is created complete and only if its
+number is still free, so of two writers that started from the same version one must start again from the other's.  A
+rewrite never overwrites the files that a plan is reading, and a failed write leaves the previous version current.
+Append-only tables (logs) are plain Parquet appends.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import json
+import os
 import uuid
+from collections.abc import Callable
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstack.session import scratch_path
 
-VERSION_LOG_SCHEMA = ("name string, version bigint, path string, committed_at timestamp_ntz, writer string, "
-                      "batch bigint")
+
+class _Log:
+    """Numbered entries of one folder, each written whole and at most once.
+
+    Needs a file system that renames atomically and refuses to rename over an existing file, as HDFS does; on a local disk a
+    hard link does the same.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._jvm = spark.sparkContext._jvm
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._folder = self._jvm.org.apache.hadoop.fs.Path(folder)
+        self._fs = self._folder.getFileSystem(self._conf)
+
+    def _file(self, name: str):
+        return self._jvm.org.apache.hadoop.fs.Path(self._folder, name)
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._folder)
+
+    def latest(self) -> tuple[int, dict]:
+        """Number and content of the newest entry; (0, {}) before the first."""
+        if not self.exists():
+            return 0, {}
+        names = [f.getPath().getName() for f in self._fs.listStatus(self._folder)]
+        numbers = [int(n.removesuffix(".json")) for n in names if n.endswith(".json") and n[0].isdigit()]
+        if not numbers:
+            return 0, {}
+        stream = self._fs.open(self._file(f"{max(numbers):08d}.json"))
+        try:
+            return max(numbers), json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def add(self, number: int, content: dict) -> bool:
+        """Create the entry; False if another writer has taken its number."""
+        self._fs.mkdirs(self._folder)
+        draft, final = self._file(f"draft-{uuid.uuid4().hex}"), self._file(f"{number:08d}.json")
+        if self._fs.getScheme() == "file":
+            draft, final = (urlparse(p.toString()).path for p in (draft, final))
+            with open(draft, "w") as f:
+                json.dump(content, f)
+            try:
+                os.link(draft, final)
+            except FileExistsError:
+                return False
+            finally:
+                os.unlink(draft)
+            return True
+        out = self._fs.create(draft, False)
+        out.write(bytearray(json.dumps(content).encode()))
+        out.close()
+        plain = self._jvm.org.apache.hadoop.fs.Options.Rename.NONE
+        options = self._jvm.java.lang.reflect.Array.newInstance(plain.getClass(), 1)
+        options[0] = plain
+        try:
+            self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(final.toUri(), self._conf).rename(draft, final, options)
+        except Exception:
+            if not self._fs.exists(final):
+                raise
+            self._fs.delete(draft, False)
+            return False
+        return True
 
 
 class TableStore:
@@ -31,61 +93,73 @@ class TableStore:
         self.root = (root or scratch_path(spark, "warehouse")).rstrip("/")
 
     # -- versioned tables -------------------------------------------------------------------
-    def _log_path(self, name: str) -> str:
-        return f"{self.root}/_versions/{name}"
-
-    def _log(self, name: str) -> DataFrame:
-        path = self._log_path(name)
-        # Create the table's log empty on first use; "ignore" leaves an existing log as it is.
-        self.spark.createDataFrame([], VERSION_LOG_SCHEMA).write.mode("ignore").parquet(path)
-        return self.spark.read.schema(VERSION_LOG_SCHEMA).parquet(path)
-
-    def _latest(self, name: str) -> int | None:
-        """The newest version; looked up each time, as others may have committed since."""
-        return self._log(name).agg(F.max("version")).first()[0]
+    def _log(self, name: str) -> _Log:
+        return _Log(self.spark, f"{self.root}/_versions/{name}")
 
     def holds_batch(self, name: str, writer: str, batch: int) -> bool:
-        """Whether `writer` has committed this batch to `name` already."""
-        return not self._log(name).where((F.col("writer") == writer) & (F.col("batch") == batch)).isEmpty()
+        """Whether `writer`, which numbers its batches upwards, has committed this one to `name` already."""
+        return batch <= self._log(name).latest()[1].get("batches", {}).get(writer, -1)
 
     def exists(self, name: str) -> bool:
-        return self._latest(name) is not None
+        return self._log(name).latest()[0] > 0
 
-    def version_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v{version:06d}"
+    def _at(self, entry: dict, name: str, schema: StructType | str | None) -> DataFrame:
+        if entry:
+            return self.spark.read.parquet(entry["path"])
+        if schema is None:
+            raise FileNotFoundError(name)
+        return self.spark.createDataFrame([], schema)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The current version of `name`; an empty table of `schema` when none exists."""
-        v = self._latest(name)
-        if v is None:
-            if schema is None:
-                raise FileNotFoundError(name)
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self._log(name).where(F.col("version") == v).first()["path"])
+        return self._at(self._log(name).latest()[1], name, schema)
+
+    def _write(self, name: str, df: DataFrame) -> str:
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return path
 
-    def commit(self, name: str, df: DataFrame, writer: str | None = None, batch: int | None = None) -> DataFrame:
-        """Write `df` as the next version of `name` and return it.
+    def commit(self, name: str, df: DataFrame) -> DataFrame:
+        """Make `df` the current version of `name`, whatever it was before, and return it as written.
 
-        A stream names itself and its batch, so that a batch delivered again can be told.
-        Files that a stopped write left under an unregistered version are passed over.
+        For tables made anew each time.  A result that builds on the current version belongs in `update`.
         """
-        v = (self._latest(name) or 0) + 1
-        path = f"{self.version_path(name, v)}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
-        stamp = self.spark.createDataFrame(
-            [(name, v, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), writer, batch)], VERSION_LOG_SCHEMA)
-        stamp.write.mode("append").parquet(self._log_path(name))
-        return self.spark.read.parquet(path)
+        log, path = self._log(name), self._write(name, df)
+        while True:
+            number, entry = log.latest()
+            if log.add(number + 1, entry | {"path": path}):
+                return self.spark.read.parquet(path)
+
+    def update(self, name: str, schema: StructType | str, change: Callable[[DataFrame], DataFrame | None],
+               writer: str | None = None, batch: int | None = None) -> DataFrame:
+        """Make ``change(current version)`` the next version of `name` and return it as written.
+
+        If another writer commits first, `change` runs again on that version, so no update is lost.  If it returns None the
+        table stays as it is.  A stream names itself and its batch; a batch that is in the table already changes nothing.
+        """
+        log = self._log(name)
+        while True:
+            number, entry = log.latest()
+            batches = entry.get("batches", {})
+            if writer is not None and batch <= batches.get(writer, -1):
+                return self._at(entry, name, schema)
+            changed = change(self._at(entry, name, schema))
+            if changed is None:
+                return self._at(entry, name, schema)
+            path = self._write(name, changed)
+            if log.add(number + 1, {"path": path, "batches": batches | ({writer: batch} if writer else {})}):
+                return self.spark.read.parquet(path)
 
     # -- append-only tables -----------------------------------------------------------------
     def append_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.append_path(name))
+        """Add rows in a folder of their own, so that several writers can append at once."""
+        df.write.parquet(f"{self.append_path(name)}/{uuid.uuid4().hex}")
 
     def read_appended(self, name: str, schema: StructType | str) -> DataFrame:
         """All rows appended to `name` (an empty table of `schema` before the first append)."""
-        self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.append_path(name))
-        return self.spark.read.schema(schema).parquet(self.append_path(name))
-
+        if not _Log(self.spark, self.append_path(name)).exists():
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.append_path(name))

@@ -21,21 +21,27 @@ from reelstack.storage import TableStore
 def fold_batch(store: TableStore, name: str, schema: str, fold: Callable[[DataFrame, DataFrame], DataFrame],
                batch: DataFrame, writer: str, batch_id: int) -> None:
     """Commit ``fold(target, batch)`` as the target's next version unless the batch is in it already."""
-    if not store.holds_batch(name, writer, batch_id):
-        store.commit(name, fold(store.read(name, schema), batch), writer, batch_id)
+    store.update(name, schema, lambda target: fold(target, batch), writer, batch_id)
 
 
 def stream_upsert(stream: DataFrame, store: TableStore, name: str, schema: str,
                   fold: Callable[[DataFrame, DataFrame], DataFrame], checkpoint: str,
-                  available_now: bool = True, wait: bool = True):
-    """Fold each batch of `stream` into table `name` with ``fold(target, batch)``."""
+                  available_now: bool = True, wait: bool = True,
+                  commit: Callable[[Callable[[DataFrame], DataFrame], str, int], object] | None = None):
+    """Fold each batch of `stream` into table `name` with ``fold(target, batch)``.
+
+    ``commit(change, writer, batch_id)`` replaces the store's own update, for callers that also log it.
+    """
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         # The id that Spark gave this stream when its checkpoint was new.
         writer = json.loads(store.spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
-        fold_batch(store, name, schema, fold, batch, writer, batch_id)
+        if commit:
+            commit(lambda target: fold(target, batch), writer, batch_id)
+        else:
+            fold_batch(store, name, schema, fold, batch, writer, batch_id)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")

@@ -12,7 +12,7 @@ from reelstack.session import configure
 RAW_TABLES = (
     "title_basics", "title_ratings", "title_ratings_next", "title_principals",
     "name_basics", "movies_metadata", "credits", "movies", "ratings", "tags",
-    "netflix_titles", "run_log",
+    "netflix_titles", "run_log", "usage", "error_events",
 )
 
 # Declared bronze column types, in file order.  Title dumps and the ratings-site

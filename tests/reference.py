@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "title_basics", "title_ratings", "title_ratings_next", "title_principals", "name_basics",
-    "movies_metadata", "credits", "movies", "ratings", "tags", "netflix_titles", "run_log",
+    "movies_metadata", "credits", "movies", "ratings", "tags", "netflix_titles", "run_log", "usage", "error_events",
 )
 
 

@@ -154,7 +154,7 @@ def test_mean_of_yearly_means_is_unweighted(spark):
 
 def test_cdc_ratings_folds_batches(spark):
     movies = spark.createDataFrame([(1, "a", "x")], BRONZE_SCHEMAS["movies"])
-    target = spark.createDataFrame([], incremental.RATINGS_STREAM_SCHEMA)
+    target = spark.createDataFrame([], incremental.RATINGS_TABLE_SCHEMA)
     b1 = spark.createDataFrame([(1, 1, Decimal("4.0"), 10), (2, 1, Decimal("3.0"), 10)], BRONZE_SCHEMAS["ratings"])
     b2 = spark.createDataFrame([(1, 1, Decimal("5.0"), 20)], BRONZE_SCHEMAS["ratings"])
     t1 = incremental.cdc_ratings(target, movies, b1, NOW)

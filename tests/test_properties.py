@@ -75,7 +75,7 @@ def test_ratings_fold_does_not_depend_on_batching(spark, rows, cut):
     movies = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], BRONZE_SCHEMAS["movies"])
     data = [(u, m, r, 100) for u, m, r in rows]
     first, second = data[:cut], data[cut:]
-    target = spark.createDataFrame([], incremental.RATINGS_STREAM_SCHEMA)
+    target = spark.createDataFrame([], incremental.RATINGS_TABLE_SCHEMA)
     for batch in (first, second):
         if batch:
             folded = incremental.cdc_ratings(target, movies, spark.createDataFrame(batch, BRONZE_SCHEMAS["ratings"]),

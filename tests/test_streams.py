@@ -48,7 +48,7 @@ def test_replayed_batch_gives_same_table(spark, scratch):
     root = str(data_dir() / "sf0.01")
     t = Tables(spark, root)
     store = TableStore(spark, f"{scratch}/wh")
-    name, schema = "ratings_fold", incremental.RATINGS_STREAM_SCHEMA
+    name, schema = "ratings_fold", incremental.RATINGS_TABLE_SCHEMA
     batch = t.ratings.limit(500)
 
     def fold(target, rows):
