@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from reelstack.functions import ts_literal
 from reelstack.operators.upsert import DuplicateKeyError, upsert
 from reelstack.plans import (catalog, deadletter, errors, history, incremental, insights, linking, marts, monitoring, quality,
-                             silver, star)
+                             recommend, silver, star)
 from reelstack.session import DEFAULT_NOW
-from reelstack.sources.landing import route_files
+from reelstack.sources.landing import LANDING_ROUTES, route_files
 from reelstack.storage import TableStore
 from reelstack.streaming.cdc import inserted_rows, stream_upsert
 from reelstack.tables import BRONZE_SCHEMAS, Tables
@@ -433,6 +433,15 @@ def link_movie_sources(spark, root):
     return linking.link_movie_sources(t.title_basics, t.title_ratings, t.movies_metadata, t.movies, t.netflix_titles)
 
 
+def recommend_for_users(spark, root, now=DEFAULT_NOW, store=None):
+    """Ten movies for every user; how well the model predicts held-out ratings goes to the store's `rating_model_errors`."""
+    store, t = _store(spark, store), _t(spark, root)
+    counted = recommend.counted_ratings(t.ratings, t.movies).checkpoint()
+    measured = recommend.measure_error(counted)
+    store.append("rating_model_errors", spark.createDataFrame([(_moment(now), *measured)], recommend.ERRORS_SCHEMA))
+    return recommend.recommend(recommend.fit_ratings(counted), t.ratings)
+
+
 def title_ratings_history(spark, root, t1=DEFAULT_NOW - _dt.timedelta(days=1), t2=DEFAULT_NOW, store=None):
     """The history after two days' ratings dumps."""
     store, t = _store(spark, store), _t(spark, root)
@@ -641,9 +650,13 @@ def _stored_tables(spark, root, store):
     """name -> (table, schema, source system) of the raw tables and of those that `store` maintains."""
     t = _t(spark, root)
     tables = {name: (t[name], schema, system) for name, (schema, system) in catalog.RAW_LAYOUT.items()}
-    for schema, name in (full.split(".") for full in (*catalog.MAINTAINED, *catalog.DIMENSIONS) if store):
-        if store.exists(name.lower()):
-            tables[name.lower()] = (store.read(name.lower()), schema, "PIPELINE")
+    if store:
+        for schema, name in (full.lower().split(".") for full in catalog.MAINTAINED | catalog.OTHERS):
+            if store.exists(name):
+                tables[name] = (store.read(name), schema.upper(), "PIPELINE")
+        for schema, name in (full.lower().split(".") for full in catalog.LOGS):
+            if (log := store.appended(name)) is not None:
+                tables[name] = (log, schema.upper(), "PIPELINE")
     return tables
 
 
@@ -807,9 +820,14 @@ def lineage_metrics(spark, root, store=None):
 
 
 def data_dictionary(spark, root, store=None):
-    cols = catalog.column_rows(spark, {name: (df, schema) for name, (df, schema, _) in
-                                       _stored_tables(spark, root, store).items()})
-    return catalog.data_dictionary(cols, spark.createDataFrame(catalog.registry_rows(), catalog.REGISTRY_SCHEMA))
+    tables = {name: (df, schema) for name, (df, schema, _) in _stored_tables(spark, root, store).items()}
+    known = catalog.registry_rows({f"{schema}.{name.upper()}": df.columns for name, (df, schema) in tables.items()})
+    return catalog.data_dictionary(catalog.column_rows(spark, tables), spark.createDataFrame(known, catalog.REGISTRY_SCHEMA))
+
+
+def project_overview(spark, root, store=None):
+    return catalog.project_overview(catalog.lineage_edges(spark), table_stats(spark, root, store), len(LANDING_ROUTES),
+                                    len(catalog.STREAMS))
 
 
 def validate_contracts(spark, root):

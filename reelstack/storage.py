@@ -158,6 +158,11 @@ class TableStore:
         """Add rows in a folder of their own, so that several writers can append at once."""
         df.write.parquet(f"{self.append_path(name)}/{uuid.uuid4().hex}")
 
+    def appended(self, name: str) -> DataFrame | None:
+        """All rows appended to `name`; None before the first append."""
+        if _Log(self.spark, self.append_path(name)).exists():
+            return self.spark.read.option("recursiveFileLookup", "true").parquet(self.append_path(name))
+
     def read_appended(self, name: str, schema: StructType | str) -> DataFrame:
         """All rows appended to `name` (an empty table of `schema` before the first append)."""
         if not _Log(self.spark, self.append_path(name)).exists():
