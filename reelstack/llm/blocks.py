@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.taskcontext import TaskContext
 
-from reelstack.llm.staging import bucketed, staged
+from reelstack.llm.staging import bucketed, give_back_memory, staged, tidy
 
 BLOCK_BYTES = 16 << 20
 
@@ -132,7 +132,7 @@ def pack_blocks(docs: DataFrame, id: str, text: str, group: str | None = None, s
         for g in list(held):
             yield close(g)
 
-    return bucketed(chosen.mapInArrow(pack, schema), "block", "blocks")
+    return bucketed(chosen.mapInArrow(tidy(pack), schema), "block", "blocks")
 
 
 def map_blocks(blocks: DataFrame, use: Callable[..., Iterator[pa.RecordBatch]], schema: str | T.StructType,
@@ -156,7 +156,7 @@ def map_blocks(blocks: DataFrame, use: Callable[..., Iterator[pa.RecordBatch]],
                 replies = [[a for _, a in sorted(row[f"answers{k}"])] for k in range(count)]
                 yield from use(Block(row["block"], row["group"], batch.column("ids")[i].values, texts), *replies)
 
-    return blocks.mapInArrow(run, schema)
+    return blocks.mapInArrow(tidy(run), schema)
 
 
 def exchange(blocks: DataFrame, ask: Callable[..., list[bytes]], answer: Callable[[list[bytes]], list[bytes]],
@@ -172,7 +172,9 @@ def exchange(blocks: DataFrame, ask: Callable[..., list[bytes]], answer: Callabl
                                "part": pa.array(range(len(asked)), pa.int32()), "request": pa.array(asked, pa.binary())})
 
     def reply(group: pd.DataFrame) -> pd.DataFrame:
-        return group[["block", "part"]].assign(answer=answer(group["request"].tolist()))
+        answered = group[["block", "part"]].assign(answer=answer(group["request"].tolist()))
+        give_back_memory()
+        return answered
 
     requests = map_blocks(blocks, request, "block long, part int, request binary", *earlier)
     replies = requests.groupBy("part").applyInPandas(reply, "block long, part int, answer binary")

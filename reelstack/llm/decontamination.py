@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstack.llm.staging import staged
+from reelstack.llm.staging import staged, unused
 
 #: Words are runs of digits, letters a-z and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -126,8 +126,9 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", ite
     digest = F.concat_ws(" ", F.xxhash64(text), F.crc32(F.col(text).cast("binary")), F.length(text))
     marked = docs.select(digest.alias("digest"), text)
     found = contamination(marked, items, "digest", text, item_id, item_text).where("n_hit > 0")
-    bad = staged(found.select(F.col("digest").alias("_digest")).distinct(), "contaminated")
-    return docs.withColumn("_digest", digest).join(bad, "_digest", "left_anti").drop("_digest")
+    name = unused(docs, "_digest")
+    bad = staged(found.select(F.col("digest").alias(name)).distinct(), "contaminated")
+    return docs.withColumn(name, digest).join(bad, name, "left_anti").select(docs.columns)
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reelstack.llm.components import components
-from reelstack.llm.staging import staged
+from reelstack.llm.staging import staged, unused
 
 SEED = 42
 SHINGLE = 3
@@ -112,19 +112,20 @@ def drop_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", sh
 
     Of rows with equal ids one stays.  All columns are kept as they are.
     """
-    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    prints = staged(with_fingerprint(rows.select("_row", id, text), text, "_print", shingle).drop(text), "fingerprints")
-    first = F.min(F.struct(F.col(id).isNull().alias("none"), F.col(id).alias("id"), F.col("_row").alias("row")))
-    owners = staged(prints.groupBy(F.col("_print").alias("print")).agg(first.alias("first")), "owners")
+    row, chunk, bits = (unused(docs, name) for name in ("_row", "_chunk", "_bits"))
+    rows = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    given = rows.select(F.col(row).alias("row"), F.col(id).alias("id"), F.col(text).alias("text"))
+    prints = staged(with_fingerprint(given, "text", "print", shingle).drop("text"), "fingerprints")
+    first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row"))
+    owners = staged(prints.groupBy("print").agg(first.alias("first")), "owners")
     roots = owners.join(_roots(owners), "print", "left")
-    stay = roots.groupBy(F.coalesce("root", "print")).agg(F.min("first").alias("first")).select(
-        F.col("first.row").alias("_row"))
+    stay = roots.groupBy(F.coalesce("root", "print")).agg(F.min("first").alias("first")).select("first.row")
     # One bit a row: small enough that the texts need not be shuffled to meet it.
-    bits = staged(stay.groupBy(F.shiftright("_row", 15).alias("_chunk")).agg(
-        F.bitmap_construct_agg(F.col("_row").bitwiseAND(32767)).alias("_bits")), "survivors")
-    byte = F.expr("cast(conv(hex(substring(_bits, cast((_row & 32767) div 8 as int) + 1, 1)), 16, 10) as int)")
-    return (rows.withColumn("_chunk", F.shiftright("_row", 15)).join(bits, "_chunk")
-            .where(byte.bitwiseAND(F.expr("shiftleft(1, cast(_row & 7 as int))")) != 0).drop("_row", "_chunk", "_bits"))
+    survivors = staged(stay.groupBy(F.shiftright("row", 15).alias(chunk)).agg(
+        F.bitmap_construct_agg(F.col("row").bitwiseAND(32767)).alias(bits)), "survivors")
+    byte = F.expr(f"cast(conv(hex(substring({bits}, cast(({row} & 32767) div 8 as int) + 1, 1)), 16, 10) as int)")
+    return (rows.withColumn(chunk, F.shiftright(row, 15)).join(survivors, chunk)
+            .where(byte.bitwiseAND(F.expr(f"shiftleft(1, cast({row} & 7 as int))")) != 0).select(docs.columns))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import sys
+from collections.abc import Iterator
+from functools import wraps
+
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
@@ -36,3 +43,35 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     if "://" not in uri:
         uri = "file://" + uri.removeprefix("file:")
     return fs.FileSystem.from_uri(uri)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, or a longer one if `df` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def give_back_memory() -> None:
+    """Return to the system what a finished task held.
+
+    Spark keeps Python workers for later tasks, and their allocators keep the memory of the largest one.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+        if trim:
+            trim(0)
+
+
+def tidy(task):
+    """A generator function for a task's batches that gives back its memory when it ends."""
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from task(batches)
+        finally:
+            give_back_memory()
+    return run

@@ -27,6 +27,8 @@ from reelstack.llm.blocks import (Block, compress, decompress, exchange, map_blo
 #: White space at a text's end or before more white space, which may belong to one token with it.
 _WIDE_SPACE = re.compile(r"\s(?:\s|\Z)")
 TOKENIZER = "byte_bpe_50k.json"
+#: Bytes of text in a block.  A task needs about ten times as much for its words.
+BLOCK = 8 << 20
 
 
 @lru_cache(maxsize=1)
@@ -125,7 +127,7 @@ def encode(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "tex
     special = special_tokens(_loaded(content))
     del content  # only the tasks that encode need it
     parts = parts_of(docs)
-    blocks = pack_blocks(docs, id, text)
+    blocks = pack_blocks(docs, id, text, size=BLOCK)
 
     def numbered(block: Block) -> tuple[dict[str, int], list[np.ndarray]]:
         """The block's distinct words in order of appearance, and each text as their numbers."""
@@ -154,6 +156,7 @@ def encode(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "tex
             words = _unpack_words(r)
             asked.append(np.fromiter((place.setdefault(w, len(place)) for w in words), dtype=np.int64, count=len(words)))
         flat, lengths = _encode(list(place), _loaded(shared.value))
+        _loaded.cache_clear()  # later tasks of this worker may not need it
         starts = np.cumsum(lengths) - lengths
         return [_pack_ids(lengths[at], gather(flat, starts[at], lengths[at])) for at in asked]
 
