@@ -2,7 +2,7 @@
 
     python corpus_pipeline.py FOLDER
 
-FOLDER holds `documents`, `labels` and `benchmark` as Parquet.  Every stage gets what the one
+FOLDER holds `documents`, `labels` and `benchmark` as Parquet; further columns of documents pass through all stages but the last.  Every stage gets what the one
 before it kept, and each result is stored in the cluster's shared folder before the next stage
 reads it, so a lost executor or a failed stage costs that stage only.
 """
@@ -19,24 +19,35 @@ from reelstack.llm.decontamination import drop_contaminated
 from reelstack.llm.quality import ACCEPT, fit_quality, score_quality
 from reelstack.llm.repeats import without_repeats
 from reelstack.llm.simhash import drop_near_copies
-from reelstack.llm.staging import staged
+from reelstack.llm.staging import staged, unused
 from reelstack.llm.tokenizing import TOKENIZER, encode
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the compression classifier, learned from `labels`, does not reject."""
+    """Documents that the compression classifier, learned from `labels`, does not reject.
+
+    A null or empty text favours neither class and is judged by the share of good labels.
+    """
     model = fit_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return score_quality(docs, model, score="_quality").where(F.col("_quality") >= ACCEPT).drop("_quality")
+    name = unused(docs, "_quality")
+    return score_quality(docs, model, score=name).where(F.col(name) >= ACCEPT).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of every group of near copies: that with the smallest doc_id."""
+    """One document of every group of near copies: that with the smallest doc_id, nulls last.
+
+    Null texts and texts without words are copies of one another.
+    """
     return drop_near_copies(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without the passages of 200 bytes or more that occur more than once."""
-    return without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, without the passages of 200 bytes or more that occur more than once.
+
+    A null text becomes empty.  The column n_chars, if there is one, is counted again.
+    """
+    cut = without_repeats(docs)
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in cut.columns else cut
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
