@@ -665,7 +665,9 @@ def table_stats(spark, root, store=None):
 
 
 def check_freshness(spark, root, now=DEFAULT_NOW, store=None):
-    return quality.check_freshness(table_stats(spark, root, store), now)
+    """Grades the raw tables and, with a store, the analytics tables."""
+    tables = {name: of for name, of in _stored_tables(spark, root, store).items() if of[1].startswith(("BRONZE", "GOLD"))}
+    return quality.check_freshness(catalog.table_stats(tables), now)
 
 
 def run_quality_tests(spark, root, now=DEFAULT_NOW, store=None):

@@ -10,13 +10,17 @@ and files present before the first start are loaded too.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstack.sources.delimited import (
     FORMATS, configure_reader, text_schema, typed_rows, with_file_columns, with_records,
 )
-from reelstack.sources.landing import HISTORY_SCHEMA, LANDING_ROUTES, Route, accepted_rows, base_name, load_history
+from reelstack.sources.landing import (HISTORY_SCHEMA, LANDING_ROUTES, Route, accepted_rows, base_name, empty_history,
+                                       listed_files, load_history)
 from reelstack.tables import BRONZE_SCHEMAS
 
 
@@ -52,9 +56,30 @@ def auto_ingest(spark: SparkSession, landing: str, out_root: str, checkpoint_roo
     if wait:
         for q in queries:
             q.awaitTermination()
+        _record_empty_files(spark, landing, out_root, now, routes)
     return queries
 
 
+def _record_empty_files(spark: SparkSession, landing: str, out_root: str, now, routes) -> None:
+    """Write the load history of files that hold no record, which the streams never show.
+
+    Files without history are few: these, and those that landed just now.  They are read again to tell them apart.
+    Files of no bytes at all are missing from Spark's own listing and get no history.
+    """
+    listed = reduce(DataFrame.unionByName, [listed_files(spark, landing, r.glob, r.name_pattern).withColumn("target_table", F.lit(r.table))
+                                            for r in routes])
+    known = ingest_history(spark, out_root).select(F.col("file_path").alias("_file"), "target_table")
+    missing = listed.join(known, ["_file", "target_table"], "left_anti").select(*listed.columns).collect()
+    for route in routes:
+        files = [f for f in missing if f["target_table"] == route.table]
+        if files:
+            reader = configure_reader(spark.read.schema(text_schema(BRONZE_SCHEMAS[route.table])), FORMATS[route.kind], "*")
+            filled = with_file_columns(reader.csv([f["_file"] for f in files]), BRONZE_SCHEMAS[route.table]).select("_file").distinct()
+            empty = spark.createDataFrame(files, listed.schema).join(filled, "_file", "left_anti")
+            run = f"{route.table}-empty-{uuid.uuid4().hex}"
+            empty_history(empty, route.table, now, run).write.parquet(f"{out_root}/load_history/table={route.table}/batch={run}")
+
+
 def ingested_rows(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     """The bronze rows auto-ingest has appended for `table`."""
     path = f"{out_root}/bronze_{table}"

@@ -283,7 +283,7 @@ def test_catalog_covers_maintained_tables(spark, sf001):
     stored = {r.table_name: r for r in rows}
     assert stored["DIM_GENRES"].row_count == genres and stored["FINANCIAL_PERFORMANCE"].table_schema == "GOLD"
     totals = catalog.layer_totals(spark.createDataFrame(rows, stats.schema)).collect()
-    assert {r.layer: r.table_count for r in totals} == {"BRONZE": 11, "SILVER": 1, "GOLD": 2, "OBSERVABILITY": 1}
+    assert {r.layer: r.table_count for r in totals} == {"BRONZE": 11, "SILVER": 1, "GOLD": 2, "OBSERVABILITY": 2}
     assert "GOLD" in {r.table_schema for r in jobs.data_dictionary(spark, sf001, store).collect()}
 
 

@@ -80,7 +80,12 @@ def test_auto_ingest_restart_loads_each_file_once(spark, scratch):
     auto_ingest(spark, str(landing), f"{scratch}/out", f"{scratch}/ck", NOW, routes=route)
     drop_file(t.movies.where("movie_id % 2 = 1"), "b_movies.csv")
     auto_ingest(spark, str(landing), f"{scratch}/out", f"{scratch}/ck", NOW, routes=route)
-    auto_ingest(spark, str(landing), f"{scratch}/out", f"{scratch}/ck", NOW, routes=route)
+    # A file with a header only.
+    (landing / "c_movies.csv").write_text("movie_id,title,genres\n")
+    for _ in range(2):
+        auto_ingest(spark, str(landing), f"{scratch}/out", f"{scratch}/ck", NOW, routes=route)
     loaded = ingested_rows(spark, f"{scratch}/out", "movies")
     assert loaded.count() == t.movies.where("movie_id is not null").count()
-    assert ingest_history(spark, f"{scratch}/out").count() == 2
+    history = {r["file_name"]: r for r in ingest_history(spark, f"{scratch}/out").collect()}
+    assert ingest_history(spark, f"{scratch}/out").count() == len(history) == 3
+    assert (history["c_movies.csv"]["status"], history["c_movies.csv"]["row_count"]) == ("SUCCESS", 0)
