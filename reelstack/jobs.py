@@ -501,14 +501,28 @@ def merge_into(store: TableStore, name: str, schema: str, change, task: str, sou
 
     written = store.update(name, schema, observed, writer, batch)
     if counted:
-        counts, start = counted[0].get, _moment(now)
-        row = monitoring.execution_row(store.spark, task, task_type, source_schema, f"{layer}.{name.upper()}", "SUCCESS",
-                                       start, start + _dt.timedelta(seconds=int(_time.time() - began)),
-                                       counts.get("inserted", 0), counts.get("updated", 0))
+        counts = counted[0].get
+        row = _merge_row(store, name, task, source_schema, layer, task_type, now, began, counts.get("inserted", 0),
+                         counts.get("updated", 0))
         _log_runs(store, [row]) if pending is None else pending.append(row)
     return written
 
 
+def _merge_row(store, name, task, source_schema, layer, task_type, now, began, inserted, updated):
+    start = _moment(now)
+    return monitoring.execution_row(store.spark, task, task_type, source_schema, f"{layer}.{name.upper()}", "SUCCESS", start,
+                                    start + _dt.timedelta(seconds=int(_time.time() - began)), inserted, updated)
+
+
+def put_changes(store: TableStore, name: str, schema: str, keys, change, task: str, now, part_rows: int):
+    """Write only the gold rows that ``change(current rows)`` gives, log the run with their counts, and return them."""
+    began = _time.time()
+    rows = store.put_rows(name, schema, keys, change, part_rows)
+    counts = rows.agg(F.count_if(F.col("change") == "insert"), F.count_if(F.col("change") == "update")).first()
+    _log_runs(store, [_merge_row(store, name, task, "SILVER", "GOLD", "BATCH", now, began, *counts)])
+    return rows
+
+
 def merge_titles(store, basics, title_ratings, now, pending=None):
     return merge_into(store, "imdb_movies_incremental", incremental.IMDB_INCREMENTAL_SCHEMA,
                       lambda target: incremental.refresh_imdb_movies(target, basics, title_ratings, now, flags=True),

@@ -12,13 +12,17 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelstack.session import scratch_path
+from reelstack.session import checkpoint_root, scratch_path
+
+#: Rows that one part of a table kept in parts holds, about.
+PART_ROWS = 1_000_000
 
 
 class _Log:
@@ -85,6 +89,10 @@ class _Log:
         return True
 
 
+def _part(keys: Sequence[str], split: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(split)).cast("int")
+
+
 class TableStore:
     """Versioned and append-only Parquet tables under one root folder."""
 
@@ -105,7 +113,7 @@ class TableStore:
 
     def _at(self, entry: dict, name: str, schema: StructType | str | None) -> DataFrame:
         if entry:
-            return self.spark.read.parquet(entry["path"])
+            return self.spark.read.parquet(*(entry["parts"].values() if "parts" in entry else [entry["path"]]))
         if schema is None:
             raise FileNotFoundError(name)
         return self.spark.createDataFrame([], schema)
@@ -127,7 +135,7 @@ class TableStore:
         log, path = self._log(name), self._write(name, df)
         while True:
             number, entry = log.latest()
-            if log.add(number + 1, entry | {"path": path}):
+            if log.add(number + 1, {"path": path, "batches": entry.get("batches", {})}):
                 return self.spark.read.parquet(path)
 
     def update(self, name: str, schema: StructType | str, change: Callable[[DataFrame], DataFrame | None],
@@ -150,6 +158,39 @@ class TableStore:
             if log.add(number + 1, {"path": path, "batches": batches | ({writer: batch} if writer else {})}):
                 return self.spark.read.parquet(path)
 
+    def put_rows(self, name: str, schema: StructType | str, keys: Sequence[str], change: Callable[[DataFrame], DataFrame],
+                 part_rows: int = PART_ROWS) -> DataFrame:
+        """Put the rows of ``change(current version)`` in the place of those with equal keys, and return them.
+
+        `change` gives the table's columns, and others if the caller wants them back; each key at most once, and none null.
+        The table is kept in parts by a hash of its keys, and only the parts that get rows are written again.  Without rows
+        the version stays.  A table that was written whole, or has outgrown its parts, is divided anew.
+        """
+        checkpoint_root(self.spark)
+        log = self._log(name)
+        while True:
+            number, entry = log.latest()
+            current = self._at(entry, name, schema)
+            rows = change(current).checkpoint()
+            given = rows.count()
+            if not given:
+                return rows
+            parts, split = entry.get("parts", {}), entry.get("split", 0)
+            needed = (current.count() + given) // part_rows + 1
+            if needed > 4 * split:
+                split, kept, old = needed, {}, current
+            else:
+                touched = {str(r[0]) for r in rows.select(_part(keys, split)).distinct().collect()}
+                kept = {part: path for part, path in parts.items() if part not in touched}
+                old = self._at({"parts": {p: parts[p] for p in touched & parts.keys()}} if touched & parts.keys() else {},
+                               name, current.schema)
+            path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+            (old.join(rows.select(*keys), list(keys), "left_anti").select(current.columns).unionByName(rows.select(current.columns))
+             .withColumn("_part", _part(keys, split)).repartition("_part").write.partitionBy("_part").parquet(path))
+            written = {str(r[0]): f"{path}/_part={r[0]}" for r in self.spark.read.parquet(path).select("_part").distinct().collect()}
+            if log.add(number + 1, {"parts": kept | written, "split": split, "batches": entry.get("batches", {})}):
+                return rows
+
     # -- append-only tables -----------------------------------------------------------------
     def append_path(self, name: str) -> str:
         return f"{self.root}/{name}"
