@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from reelstack.functions import ts_literal
 from reelstack.operators.upsert import DuplicateKeyError, upsert
-from reelstack.plans import (catalog, deadletter, errors, history, incremental, insights, linking, marts, monitoring, quality,
-                             recommend, silver, star)
+from reelstack.plans import (catalog, deadletter, errors, history, incremental, insights, linking, marts, monitoring, profiling,
+                             quality, recommend, silver, star, trending)
 from reelstack.session import DEFAULT_NOW
 from reelstack.sources.landing import LANDING_ROUTES, route_files
 from reelstack.storage import TableStore
@@ -433,6 +433,22 @@ def link_movie_sources(spark, root):
     return linking.link_movie_sources(t.title_basics, t.title_ratings, t.movies_metadata, t.movies, t.netflix_titles)
 
 
+def unified_movies(spark, root, store=None):
+    """One row for each film that the links name, stored as `unified_movies`."""
+    store, t = _store(spark, store), _t(spark, root)
+    links = store.commit("movie_source_links", link_movie_sources(spark, root))
+    catalogue = _stored(store, "movies_metadata_incremental", lambda: refresh_catalog_metadata(spark, root, store=store))
+    return store.commit("unified_movies", linking.unified_movies(links, t.title_basics, t.title_ratings, catalogue, t.ratings, t.tags,
+                                                                 t.netflix_titles))
+
+
+def profile_tables(spark, root):
+    """Every column of the ten raw tables, each table measured by itself."""
+    t = _t(spark, root)
+    return reduce(DataFrame.unionByName, concurrently(*[
+        lambda name=name: profiling.profile_table(t[name], name) for name in BRONZE_SCHEMAS if name != "title_ratings_next"]))
+
+
 def recommend_for_users(spark, root, now=DEFAULT_NOW, store=None):
     """Ten movies for every user; how well the model predicts held-out ratings goes to the store's `rating_model_errors`."""
     store, t = _store(spark, store), _t(spark, root)
@@ -902,6 +918,17 @@ def cdc_ratings_stream(spark, root, now=DEFAULT_NOW, store=None, checkpoint=None
     return rated.drop(*incremental.RUNNING_TOTALS)
 
 
+def trending_movies(spark, root, store=None, checkpoint=None):
+    """Count the stream of ratings by month and movie, each batch once, and rank every month's rises."""
+    store, movies = _store(spark, store), _t(spark, root).movies
+    name, schema = "movie_ratings_by_month", trending.MONTHLY_SCHEMA
+    stream_upsert(_stream_of(spark, root, "ratings"), store, name, schema,
+                  lambda counts, batch: trending.add_ratings(counts, batch, movies), checkpoint or f"{store.root}/_streams/{name}",
+                  commit=lambda change, writer, batch: store.put_rows(name, schema, trending.MONTHLY_KEYS, change, writer=writer,
+                                                                      batch=batch))
+    return trending.trending_movies(store.read(name, schema))
+
+
 # --- one full refresh run ----------------------------------------------------------------------------
 
 def concurrently(*steps):

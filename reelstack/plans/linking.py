@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstack.plans import silver
+from reelstack.functions import month_day_year_date
+from reelstack.plans import incremental, silver
 
 
 def _plain(title) -> Column:
@@ -62,3 +63,63 @@ SELECT n.source, n.source_id, first(f.tconst ORDER BY f.numvotes DESC NULLS LAST
 FROM named n LEFT JOIN films f ON n.imdb_id = f.tconst OR (n.year = f.year AND n.title = f.title AND n.title <> '')
 GROUP BY n.source, n.source_id
 """
+
+
+def unified_movies(links: DataFrame, basics: DataFrame, title_ratings: DataFrame, catalogue: DataFrame, ratings: DataFrame,
+                   tags: DataFrame, netflix: DataFrame) -> DataFrame:
+    """What all sources know about each linked film, one row per tconst.
+
+    `links` comes from `link_movie_sources`, `catalogue` is the keyed metadata table.  Every source is reduced to one row for
+    each of its own ids before it meets the links, so films with many ratings, tags or listings don't multiply.  What no source
+    knows is null; the numbers of ratings and tags are 0 then.
+    """
+    linked = links.where("tconst is not null")
+    ids = lambda source: linked.where(F.col("source") == source).select("tconst", "source_id")
+    numbered = lambda source: ids(source).select("tconst", F.col("source_id").cast("long").alias("movie_id"))
+
+    named = (basics.where("titletype = 'movie'").groupBy("tconst").agg(F.min(F.struct(
+        F.col("primarytitle").isNull().alias("untitled"), "primarytitle", F.col("startyear").isNull().alias("undated"), "startyear"))
+        .alias("_named")))
+    scored = title_ratings.groupBy("tconst").agg(F.max(F.struct("numvotes", "averagerating")).alias("_scored"))
+    money = (numbered("catalogue").join(catalogue, "movie_id").groupBy("tconst")
+             .agg(F.min_by(F.struct("budget", "revenue"), "movie_id").alias("_money")))
+    rated = ratings.groupBy("movie_id").agg(F.sum("rating").alias("total"), F.count("rating").alias("n"))
+    tagged = tags.groupBy("movie_id").agg(F.count("tag").alias("tags"))
+    opinion = (numbered("ratings_site").join(rated, "movie_id", "left").join(tagged, "movie_id", "left").groupBy("tconst")
+               .agg(F.sum("total").alias("_total"), F.sum("n").alias("_n"), F.sum("tags").alias("_tags")))
+    shown = (netflix.groupBy(F.col("show_id").alias("source_id")).agg(F.min(month_day_year_date("date_added")).alias("since")))
+    streamed = (ids("streaming").join(shown, "source_id").groupBy("tconst")
+                .agg(F.min("since").alias("streaming_since"), F.lit(True).alias("_on")))
+
+    films = linked.select("tconst").distinct()
+    for known in (named, scored, money, opinion, streamed):
+        films = films.join(known, "tconst", "left")
+    return films.select(
+        "tconst", F.col("_named.primarytitle").alias("title"), F.col("_named.startyear").cast("long").alias("release_year"),
+        F.col("_scored.averagerating").alias("imdb_rating"), F.col("_scored.numvotes").alias("numvotes"), "_money.budget", "_money.revenue",
+        F.try_divide(F.col("_total").cast("double"), F.col("_n")).alias("user_rating"),
+        F.coalesce("_n", F.lit(0)).alias("user_ratings"), F.coalesce("_tags", F.lit(0)).alias("tag_count"),
+        F.coalesce("_on", F.lit(False)).alias("on_streaming"), "streaming_since")
+
+
+UNIFIED_MOVIES_SQL = f"""
+WITH links AS (SELECT * FROM ({LINK_MOVIE_SOURCES_SQL}) WHERE tconst IS NOT NULL),
+site AS (SELECT tconst, CAST(source_id AS BIGINT) AS movie_id FROM links WHERE source = 'ratings_site')
+SELECT l.tconst, b.primarytitle AS title, b.startyear AS release_year, r.averagerating AS imdb_rating, r.numvotes, m.budget, m.revenue,
+       u.user_rating, coalesce(u.user_ratings, 0) AS user_ratings, coalesce(g.tag_count, 0) AS tag_count,
+       s.tconst IS NOT NULL AS on_streaming, s.streaming_since
+FROM (SELECT DISTINCT tconst FROM links) l
+LEFT JOIN (SELECT * FROM title_basics WHERE titletype = 'movie' QUALIFY row_number() OVER (
+             PARTITION BY tconst ORDER BY primarytitle NULLS LAST, startyear NULLS LAST) = 1) b ON b.tconst = l.tconst
+LEFT JOIN (SELECT * FROM title_ratings QUALIFY row_number() OVER (
+             PARTITION BY tconst ORDER BY numvotes DESC NULLS LAST, averagerating DESC NULLS LAST) = 1) r ON r.tconst = l.tconst
+LEFT JOIN (SELECT k.tconst, c.budget, c.revenue FROM links k JOIN ({incremental.REFRESH_CATALOG_METADATA_SQL}) c
+             ON k.source = 'catalogue' AND k.source_id = CAST(c.movie_id AS VARCHAR)
+           QUALIFY row_number() OVER (PARTITION BY k.tconst ORDER BY c.movie_id) = 1) m ON m.tconst = l.tconst
+LEFT JOIN (SELECT tconst, CAST(sum(rating) AS DOUBLE) / nullif(count(rating), 0) AS user_rating, count(rating) AS user_ratings
+           FROM site JOIN ratings USING (movie_id) GROUP BY tconst) u ON u.tconst = l.tconst
+LEFT JOIN (SELECT tconst, count(tag) AS tag_count FROM site JOIN tags USING (movie_id) GROUP BY tconst) g ON g.tconst = l.tconst
+LEFT JOIN (SELECT k.tconst, min(CAST(try_strptime(trim(n.date_added), '%B %-d, %Y') AS DATE)) AS streaming_since
+           FROM links k JOIN netflix_titles n ON k.source = 'streaming' AND k.source_id = n.show_id GROUP BY k.tconst) s
+       ON s.tconst = l.tconst
+"""

@@ -159,18 +159,21 @@ class TableStore:
                 return self.spark.read.parquet(path)
 
     def put_rows(self, name: str, schema: StructType | str, keys: Sequence[str], change: Callable[[DataFrame], DataFrame],
-                 part_rows: int = PART_ROWS) -> DataFrame:
+                 part_rows: int = PART_ROWS, writer: str | None = None, batch: int | None = None) -> DataFrame:
         """Put the rows of ``change(current version)`` in the place of those with equal keys, and return them.
 
         `change` gives the table's columns, and others if the caller wants them back; each key at most once, and none null.
         The table is kept in parts by a hash of its keys, and only the parts that get rows are written again.  Without rows
-        the version stays.  A table that was written whole, or has outgrown its parts, is divided anew.
+        the version stays.  A table that was written whole, or has outgrown its parts, is divided anew.  A stream names itself and
+        its batch, as in `update`.
         """
         checkpoint_root(self.spark)
         log = self._log(name)
         while True:
             number, entry = log.latest()
-            current = self._at(entry, name, schema)
+            current, batches = self._at(entry, name, schema), entry.get("batches", {})
+            if writer is not None and batch <= batches.get(writer, -1):
+                return self._at({}, name, schema)
             rows = change(current).checkpoint()
             given = rows.count()
             if not given:
@@ -188,7 +191,8 @@ class TableStore:
             (old.join(rows.select(*keys), list(keys), "left_anti").select(current.columns).unionByName(rows.select(current.columns))
              .withColumn("_part", _part(keys, split)).repartition("_part").write.partitionBy("_part").parquet(path))
             written = {str(r[0]): f"{path}/_part={r[0]}" for r in self.spark.read.parquet(path).select("_part").distinct().collect()}
-            if log.add(number + 1, {"parts": kept | written, "split": split, "batches": entry.get("batches", {})}):
+            if log.add(number + 1, {"parts": kept | written, "split": split,
+                                    "batches": batches | ({writer: batch} if writer else {})}):
                 return rows
 
     # -- append-only tables -----------------------------------------------------------------

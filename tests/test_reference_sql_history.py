@@ -3,7 +3,7 @@
 import pytest
 
 from reelstack import jobs
-from reelstack.plans import errors, history, linking, marts
+from reelstack.plans import errors, history, linking, marts, trending
 from tests.reference import assert_same
 
 CASES = [
@@ -13,6 +13,8 @@ CASES = [
     (jobs.failure_incidents, errors.FAILURE_INCIDENTS_SQL),
     (jobs.usage_by_resource, errors.USAGE_BY_RESOURCE_SQL),
     (jobs.user_retention, marts.USER_RETENTION_SQL),
+    (jobs.unified_movies, linking.UNIFIED_MOVIES_SQL),
+    (jobs.trending_movies, trending.TRENDING_MOVIES_SQL),
 ]
 
 
