@@ -13,14 +13,16 @@ import datetime as dt
 import hashlib
 import json
 import zlib
-from bisect import bisect_right
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 from uuid import uuid4
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstack.llm.staging import open_folder, staged
@@ -30,6 +32,8 @@ from reelstack.session import DEFAULT_NOW, scratch_path
 REVISIT_BYTES = 1000
 #: Captures in a block of the index.
 BLOCK_LINES = 1000
+#: Stands for a missing page id in archives and index, where captures are sorted by it.
+NO_ID = -(1 << 63)
 #: Neighbouring records are read together up to this many bytes.
 READ_BYTES = 8 << 20
 
@@ -86,18 +90,21 @@ def parse_record(packed: bytes) -> tuple:
             int(_fields(http)["Content-Length"]), digest, payload if stored else None)
 
 
+def _number(id: str) -> Column:
+    return F.coalesce(F.col(id).cast("long"), F.lit(NO_ID)).alias("id")
+
+
 def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str = "url", payload: str = "html",
                    date: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Write a record for every page into files below `folder`; returns the captures (`CAPTURE`), stored.
 
     Of pages with equal payloads of at least 1000 bytes, the one with the largest id is stored
-    and the others refer to it.  A null payload is empty.  Pages need an id; those without one
-    are left out.  A task that is repeated writes a new file, and only files of finished tasks
-    are listed.
+    and the others refer to it.  Rows that share that id are all stored, and so are equal payloads
+    of which none has an id.  A null payload is empty.  A task that is repeated writes a new file,
+    and only files of finished tasks are listed.
     """
     raw = F.coalesce(F.col(payload), F.lit("")).cast("binary")
-    rows = pages.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.col(url).alias("url"),
-                                                     raw.alias("payload"), F.sha1(raw).alias("digest"))
+    rows = pages.select(_number(id), F.col(url).alias("url"), raw.alias("payload"), F.sha1(raw).alias("digest"))
     large = rows.where(F.octet_length("payload") >= REVISIT_BYTES)
     shared = staged(large.groupBy("digest").agg(F.max("id").alias("stored"), F.count("*").alias("n"))
                     .where("n > 1").drop("n"), "payloads")
@@ -132,12 +139,14 @@ class CaptureIndex:
 def build_index(captures: DataFrame, folder: str) -> CaptureIndex:
     """Sort captures by key and id and write them in compressed blocks, with a row for each in the directory."""
     parts = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = captures.repartitionByRange(parts, "key", "id").sortWithinPartitions("key", "id")
+    order = ["key", "id", "file", "offset"]  # captures of one page may lie in several ranges
+    ordered = captures.repartitionByRange(parts, *order).sortWithinPartitions(*order)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, path = open_folder(folder)
         system.create_dir(path, recursive=True)
-        name, at = f"{uuid4().hex}.cdx.gz", 0
+        # Named in the order of the ranges, which tells apart files that begin with the same page.
+        name, at = f"{TaskContext.get().partitionId():08d}-{uuid4().hex}.cdx.gz", 0
         with system.open_output_stream(f"{path}/{name}", compression=None) as out:
             for batch in batches:
                 for start in range(0, len(batch), BLOCK_LINES):
@@ -155,33 +164,41 @@ def build_index(captures: DataFrame, folder: str) -> CaptureIndex:
     return CaptureIndex(folder, directory, sorted((r["first"]["key"], r["first"]["id"], r["file"]) for r in firsts))
 
 
+def _places(begins: Sequence, wanted: tuple) -> range:
+    """Which of the sorted pieces that begin so may hold `wanted`: the last one that begins before it, and all that begin with it."""
+    return range(max(bisect_left(begins, wanted) - 1, 0), bisect_right(begins, wanted))
+
+
 def look_up(index: CaptureIndex, wanted: DataFrame, id: str = "page_id", url: str = "url") -> DataFrame:
-    """The captures (`CAPTURE`) of the wanted pages, each named by its URL and id; unknown ones are left out."""
+    """All captures (`CAPTURE`) of the wanted pages, each named by its URL and id; unknown ones are left out.
+
+    A page that is asked for twice is looked up once.
+    """
     firsts, names = [f[:2] for f in index.files], [f[2] for f in index.files]
     folder = index.folder
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys = [url_key(u) for u in batch["url"]]
-            at = [bisect_right(firsts, (k, i)) - 1 for k, i in zip(keys, batch["id"])]
-            yield pd.DataFrame({"file": [names[x] if x >= 0 else None for x in at], "key": keys, "id": batch["id"]})
+            asked = {(url_key(u), i) for u, i in zip(batch["url"], batch["id"])}
+            yield pd.DataFrame([(names[x], *k) for k in asked for x in _places(firsts, k)], columns=["file", "key", "id"])
 
     def search(asked: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(asked) and len(blocks):
             blocks = blocks.sort_values("offset")
             begins = list(zip(blocks["key"], blocks["id"]))
-            asked = asked.assign(block=[bisect_right(begins, k) - 1 for k in zip(asked["key"], asked["id"])])
+            wanted = defaultdict(set)
+            for k in zip(asked["key"], asked["id"]):
+                for at in _places(begins, k):
+                    wanted[at].add(k)
             system, path = open_folder(folder)
             with system.open_input_file(f"{path}/{blocks['file'].iloc[0]}") as source:
-                for at, some in asked[asked["block"] >= 0].groupby("block"):
+                for at, some in sorted(wanted.items()):
                     packed = source.read_at(int(blocks["length"].iloc[at]), int(blocks["offset"].iloc[at]))
-                    lines = {(k, i): rest for k, i, *rest in json.loads(zlib.decompress(packed))}
-                    found += [(i, k, *lines[k, i]) for k, i in zip(some["key"], some["id"]) if (k, i) in lines]
+                    found += [(i, k, *rest) for k, i, *rest in json.loads(zlib.decompress(packed)) if (k, i) in some]
         return pd.DataFrame(found, columns=["id", "key", "file", "offset", "length"])
 
-    asked = (wanted.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.col(url).alias("url"))
-             .mapInPandas(route, "file string, key string, id long").where(F.col("file").isNotNull()))
+    asked = wanted.select(_number(id), F.col(url).alias("url")).mapInPandas(route, "file string, key string, id long")
     return asked.groupBy("file").cogroup(index.directory.groupBy("file")).applyInPandas(search, CAPTURE)
 
 
@@ -202,7 +219,8 @@ def read_archives(captures: DataFrame, folder: str) -> DataFrame:
                                            columns=["id", "record_type", "refers_to", "payload_bytes", "payload_digest",
                                                     "payload"]).astype({"refers_to": "Int64"})
 
-    return ordered.select("file", "offset", "length").mapInPandas(read, RECORD)
+    return (ordered.select("file", "offset", "length").mapInPandas(read, RECORD)
+            .withColumn("id", F.nullif("id", F.lit(NO_ID))))
 
 
 def _runs(offsets: list[int], lengths: list[int]) -> Iterator[list[tuple[int, int]]]:

@@ -28,7 +28,8 @@ HASHES = 3
 GRAMS_PER_LANGUAGE = 4000
 SAMPLE_ROWS = 2000
 SAMPLE_CHARS = 100_000
-MAX_LANGUAGES = 64
+#: Languages in one number of a slot; further ones get further numbers.
+MASK = 64
 
 UNKNOWN = "und"
 _LETTER = regex.compile(r"\p{L}")
@@ -53,17 +54,21 @@ def _slots(keys: np.ndarray, multiplier: int) -> np.ndarray:
     return (mixed >> np.uint64(64 - (SLOTS.bit_length() - 1))).astype(np.int64)
 
 
+def _count(bits: np.ndarray, language: int) -> int:
+    return np.count_nonzero(bits[language // MASK] & np.uint64(1 << language % MASK))
+
+
 @dataclass(frozen=True)
 class LanguageFilter:
     languages: tuple[str, ...]
-    table: np.ndarray  # a bit per language in each slot
+    table: np.ndarray  # a bit per language in each slot; a row for every 64 languages
     false_positives: np.ndarray  # chance that a foreign n-gram seems to belong to each language
 
     def masks(self, keys: np.ndarray) -> np.ndarray:
-        """For each n-gram the bits of all languages that contain it."""
-        found = self.table[_slots(keys, _MULTIPLIERS[0])]
+        """For each n-gram the bits of all languages that contain it, a row for every 64 languages."""
+        found = self.table[:, _slots(keys, _MULTIPLIERS[0])]
         for m in _MULTIPLIERS[1:HASHES]:
-            found &= self.table[_slots(keys, m)]
+            found &= self.table[:, _slots(keys, m)]
         return found
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -72,7 +77,7 @@ class LanguageFilter:
             return UNKNOWN, 0.0
         keys = grams(text)
         bits = self.masks(keys)
-        counts = np.array([np.count_nonzero(bits & np.uint64(1 << i)) for i in range(len(self.languages))], float)
+        counts = np.array([_count(bits, i) for i in range(len(self.languages))], float)
         rate = self.false_positives
         counts = np.maximum((counts - len(keys) * rate) / (1 - rate), 0)
         best = int(counts.argmax())
@@ -81,15 +86,13 @@ class LanguageFilter:
 
 
 def build_filter(top: dict[str, np.ndarray]) -> LanguageFilter:
-    """The filter of each language's chosen n-grams; at most 64 languages."""
-    if len(top) > MAX_LANGUAGES:
-        raise ValueError(f"a slot holds {MAX_LANGUAGES} languages, not {len(top)}")
-    table = np.zeros(SLOTS, dtype=np.uint64)
+    """The filter of each language's chosen n-grams."""
+    table = np.zeros((-(-len(top) // MASK), SLOTS), dtype=np.uint64)
     names = tuple(sorted(top))
     for i, name in enumerate(names):
         for m in _MULTIPLIERS[:HASHES]:
-            table[np.unique(_slots(top[name], m))] |= np.uint64(1 << i)
-    filled = np.array([np.count_nonzero(table & np.uint64(1 << i)) / SLOTS for i in range(len(names))])
+            table[i // MASK, np.unique(_slots(top[name], m))] |= np.uint64(1 << i % MASK)
+    filled = np.array([_count(table, i) / SLOTS for i in range(len(names))])
     return LanguageFilter(names, table, filled ** HASHES)
 
 
@@ -122,7 +125,7 @@ def identify(docs: DataFrame, known: LanguageFilter, text: str = "text") -> Data
     A null text and one without a letter get `und` and 0.  Existing columns of these two
     names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(known)  # 8 MB, whatever the input's size
+    shared = docs.sparkSession.sparkContext.broadcast(known)  # 8 MB for every 64 languages, whatever the input's size
 
     @F.pandas_udf("lang string, score double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -112,3 +112,22 @@ def test_archived_pages_come_back(spark, scratch):
     assert (found[1]["record_type"], found[1]["refers_to"]) == ("revisit", 2)
     unknown = spark.createDataFrame([(1, "http://other.example/"), (99, "http://a.example/x")], "page_id long, url string")
     assert archive.look_up(index, unknown).count() == 0
+
+
+def test_pages_that_share_an_id_or_have_none_are_all_archived(spark, scratch, monkeypatch):
+    monkeypatch.setattr(archive, "BLOCK_LINES", 2)
+    url, long = "http://a.example/x", "y" * 2000
+    rows = [(5, url, "one"), (5, url, "two"), (5, url, "two"), (5, url, long), (5, url, long), (4, url, long), (None, url, long),
+            (None, None, "none"), (None, None, None), (None, None, "z" * 1000), (None, None, "z" * 1000), (6, url, "six")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    index = archive.build_index(archive.write_archives(pages, f"{scratch}/warc"), f"{scratch}/index")
+    found = archive.read_archives(archive.look_up(index, pages), f"{scratch}/warc").collect()
+    expected = [(i, "revisit" if h == long and i != 5 else "response", 5 if h == long and i != 5 else None, len(h or ""))
+                for i, _, h in rows]
+    assert sorted(map(str, expected)) == sorted(str(tuple(r)[:4]) for r in found)
+
+
+def test_more_languages_than_one_mask_holds():
+    words = {f"l{i:03}": f"{chr(97 + i % 26)}{chr(97 + i // 26)}" * 4 for i in range(150)}
+    known = language.build_filter({name: np.unique(language.grams(word)) for name, word in words.items()})
+    assert all(known.predict(word)[0] == name for name, word in words.items() if len(set(word)) == 2 and word[::-1] not in words.values())
