@@ -118,23 +118,27 @@ def load_history(flagged: DataFrame, table: str, policy: str, now, run_id: str =
 
 
 def accepted_rows(flagged: DataFrame, policy: str) -> DataFrame:
-    """Rows to append to bronze under the policy (declared columns only)."""
+    """Rows to append to bronze under the policy (declared columns only).
+
+    The list of files is broadcast, so that rows stay where they are read: a join by file would bring each file to one task.
+    """
     declared = [c for c in flagged.columns if not c.startswith("_")]
     if policy == "continue":
         return flagged.where(F.col("_bad_column").isNull()).select(*declared)
     clean_files = (flagged.groupBy("_file").agg(F.count_if(F.col("_bad_column").isNotNull()).alias("n_bad"))
                    .where(F.col("n_bad") == 0).select("_file"))
-    return flagged.join(clean_files, "_file", "left_semi").select(*declared)
+    return flagged.join(F.broadcast(clean_files), "_file", "left_semi").select(*declared)
 
 
 def new_files(flagged: DataFrame, loaded_history: DataFrame, table: str) -> DataFrame:
     """Drop rows of files this table already has a history row for (offered again: load nothing).
 
-    A file is known by its full path and size: one of the same name elsewhere is another file.
+    A file is known by its full path and size: one of the same name elsewhere is another file.  The list of known files is
+    broadcast, as in `accepted_rows`.
     """
     seen = loaded_history.where(F.col("target_table") == table).select(
         F.col("file_path").alias("_file"), F.col("file_size").alias("_size")).distinct()
-    return flagged.join(seen, ["_file", "_size"], "left_anti").select(*flagged.columns)
+    return flagged.join(F.broadcast(seen), ["_file", "_size"], "left_anti").select(*flagged.columns)
 
 
 def utc_now() -> _dt.datetime:

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 
 from reelstack.sources.delimited import read_delimited
-from reelstack.sources.landing import route_files
-from reelstack.sources.loads import ingest_uploads, land_files, read_bronze
+from reelstack.sources.landing import accepted_rows, new_files, route_files
+from reelstack.sources.loads import ingest_uploads, land_files, read_bronze, read_history
 from reelstack.storage import TableStore
 
 NOW = dt.datetime(2025, 7, 1)
@@ -132,3 +132,18 @@ def test_route_report_anchors_names(spark, scratch):
         write(Path(scratch) / "l" / name, "h\n")
     got = sorted((r.file_name, r.target_table) for r in route_files(spark, f"{scratch}/l").collect())
     assert got == [("a_tags.csv", "tags"), ("title.basics-0.tsv.gz", "title_basics"), ("x_ratings.csv", "ratings")]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_records_of_a_file_are_not_brought_to_one_task(spark, scratch):
+    write(Path(scratch) / "m" / "movies.csv", "movie_id,title,genres\n1,A,x\nq,B,y\n")  # a made-up bad number
+    flagged = read_delimited(spark, f"{scratch}/m", "movie_id bigint, title string, genres string", "csv")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the list of files were too large to tell
+    try:
+        known = read_history(TableStore(spark, f"{scratch}/wh"))
+        assert "SortMergeJoin" not in _plan(accepted_rows(flagged, "skip_file")) + _plan(new_files(flagged, known, "movies"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
