@@ -97,7 +97,10 @@ def load_history(flagged: DataFrame, table: str, policy: str, now, run_id: str =
     policy ``continue``: bad records are dropped (SUCCESS, PARTIAL or FAILED).
     """
     bad = F.col("_bad_column").isNotNull()
-    first = F.min(F.when(bad, F.struct(F.col("_record").alias("line"), F.col("_bad_column").alias("column"))))
+    # A record's number and its bad column's place as one number: grouping then needs no sort of all records.
+    names = F.array(*[F.lit(c) for c in flagged.columns if not c.startswith("_")])
+    places = F.size(names) + 1
+    first = F.min(F.when(bad, F.col("_record") * places + F.array_position(names, F.col("_bad_column"))))
     per_file = flagged.groupBy("_file").agg(
         F.count(F.lit(1)).alias("row_count"), F.count_if(bad).alias("n_bad"), first.alias("first"),
         F.max("_size").alias("file_size"))
@@ -111,8 +114,8 @@ def load_history(flagged: DataFrame, table: str, policy: str, now, run_id: str =
         base_name(F.col("_file")).alias("file_name"), F.lit(table).alias("target_table"),
         "row_count", loaded.cast("bigint").alias("rows_loaded"),
         (F.col("row_count") - loaded).cast("bigint").alias("rows_rejected"), status.alias("status"),
-        F.col("first.line").cast("bigint").alias("first_error_line"),
-        F.col("first.column").alias("first_error_column"),
+        F.floor(F.col("first") / places).cast("bigint").alias("first_error_line"),
+        F.element_at(names, F.pmod("first", places).cast("int")).alias("first_error_column"),
         F.col("file_size").cast("bigint").alias("file_size"), ts_literal(now).alias("loaded_at"),
         F.lit(run_id).alias("run_id"), F.col("_file").alias("file_path"))
 

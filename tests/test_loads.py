@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from reelstack.sources.delimited import read_delimited
-from reelstack.sources.landing import accepted_rows, new_files, route_files
+from reelstack.sources.landing import accepted_rows, load_history, new_files, route_files
 from reelstack.sources.loads import ingest_uploads, land_files, read_bronze, read_history
 from reelstack.storage import TableStore
 
@@ -147,3 +147,11 @@ def test_records_of_a_file_are_not_brought_to_one_task(spark, scratch):
         assert "SortMergeJoin" not in _plan(accepted_rows(flagged, "skip_file")) + _plan(new_files(flagged, known, "movies"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_history_needs_no_sort_of_all_records(spark, scratch):
+    write(Path(scratch) / "m" / "movies.csv", "movie_id,title,genres\n1,A,x\nq,B,y\n")  # a made-up bad number
+    flagged = read_delimited(spark, f"{scratch}/m", "movie_id bigint, title string, genres string", "csv")
+    history = load_history(flagged, "movies", "skip_file", NOW)
+    assert "SortAggregate" not in _plan(history)
+    assert [(r.first_error_line, r.first_error_column) for r in history.collect()] == [(2, "movie_id")]
