@@ -115,7 +115,7 @@ def load_history(flagged: DataFrame, table: str, policy: str, now, run_id: str =
         "row_count", loaded.cast("bigint").alias("rows_loaded"),
         (F.col("row_count") - loaded).cast("bigint").alias("rows_rejected"), status.alias("status"),
         F.floor(F.col("first") / places).cast("bigint").alias("first_error_line"),
-        F.element_at(names, F.pmod("first", places).cast("int")).alias("first_error_column"),
+        F.when(F.col("first").isNotNull(), F.element_at(names, F.pmod("first", places).cast("int"))).alias("first_error_column"),
         F.col("file_size").cast("bigint").alias("file_size"), ts_literal(now).alias("loaded_at"),
         F.lit(run_id).alias("run_id"), F.col("_file").alias("file_path"))
 

@@ -151,7 +151,9 @@ def test_records_of_a_file_are_not_brought_to_one_task(spark, scratch):
 
 def test_history_needs_no_sort_of_all_records(spark, scratch):
     write(Path(scratch) / "m" / "movies.csv", "movie_id,title,genres\n1,A,x\nq,B,y\n")  # a made-up bad number
+    write(Path(scratch) / "m" / "movies-2.csv", "movie_id,title,genres\n1,A,x\n")
     flagged = read_delimited(spark, f"{scratch}/m", "movie_id bigint, title string, genres string", "csv")
     history = load_history(flagged, "movies", "skip_file", NOW)
     assert "SortAggregate" not in _plan(history)
-    assert [(r.first_error_line, r.first_error_column) for r in history.collect()] == [(2, "movie_id")]
+    found = {r.file_name: (r.status, r.first_error_line, r.first_error_column) for r in history.collect()}
+    assert found == {"movies.csv": ("FAILED", 2, "movie_id"), "movies-2.csv": ("SUCCESS", None, None)}
