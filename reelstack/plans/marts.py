@@ -3,12 +3,13 @@
 Rounded means are computed from exact sums (see `reelstack.functions.numbers`).
 Aggregations use Spark's partial (map-side) aggregation; distinct counts are
 planned by Spark as a two-level aggregation keyed by (group, value), which
-spreads a hot group across tasks.
+spreads a hot group across tasks.  Where nearly every rating brings a new pair,
+users are dealt into tasks of bounded size first (see `_per_group_of_users`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstack.functions import epoch_date, genre_names, ratio_rounded, rounded_mean, split_tokens, whole_number
@@ -18,6 +19,8 @@ from reelstack.plans import sqltext as q
 
 # Decimals kept when a double measure (vote_average) is summed exactly.
 DOUBLE_UNITS = 6
+#: Ratings whose users one task counts, about.
+RATINGS_AT_ONCE = 500_000
 
 
 # --- IMDb movies ---------------------------------------------------------------
@@ -302,17 +305,24 @@ FROM ({silver.MOVIELENS_USER_RATINGS_SQL}) GROUP BY user_id
 """
 
 
-def ratings_by_year(user_ratings: DataFrame) -> DataFrame:
+def _per_group_of_users(user_ratings: DataFrame, group: Column, name: str, ratings: str, users: str, n_ratings: int) -> DataFrame:
+    """Per value of `group`: ratings, distinct users and rounded mean rating.
+
+    All ratings of a user are brought to one task, and the number of tasks grows with `n_ratings`, about how many there are.
+    So the pairs of group and user that a task must remember stay few, however large the table.
+    """
+    exact = F.col("rating").cast("decimal(38,1)")
+    per_user = (user_ratings.repartition(1 + n_ratings // RATINGS_AT_ONCE, "user_id").select(group.alias(name), "user_id", "rating")
+                .groupBy(name, "user_id")
+                .agg(F.count(F.lit(1)).alias("_n"), F.sum(exact).alias("_sum"), F.count(exact).alias("_rated")))
+    return per_user.groupBy(name).agg(F.sum("_n").alias(ratings), F.count("user_id").alias(users),
+                                      ratio_rounded(F.sum("_sum"), F.sum("_rated"), 2).alias("avg_rating"))
+
+
+def ratings_by_year(user_ratings: DataFrame, n_ratings: int) -> DataFrame:
     """Per calendar year: ratings, distinct active users and rounded mean rating."""
-    return (
-        user_ratings.where(F.col("rating_year").isNotNull())
-        .groupBy(F.col("rating_year").alias("year"))
-        .agg(
-            F.count(F.lit(1)).alias("total_ratings"),
-            F.count_distinct("user_id").alias("active_users"),
-            rounded_mean("rating", 2, 1).alias("avg_rating"),
-        )
-    )
+    dated = user_ratings.where(F.col("rating_year").isNotNull()).select("rating_year", "user_id", "rating")
+    return _per_group_of_users(dated, F.col("rating_year"), "year", "total_ratings", "active_users", n_ratings)
 
 
 RATINGS_BY_YEAR_SQL = f"""
@@ -364,18 +374,10 @@ FROM ({silver.MOVIELENS_TAGS_SQL}) GROUP BY tag, title
 """
 
 
-def engagement_by_genre(user_ratings: DataFrame) -> DataFrame:
+def engagement_by_genre(user_ratings: DataFrame, n_ratings: int) -> DataFrame:
     """Per pipe-separated ratings-site genre: ratings, distinct users, rounded mean."""
-    return (
-        user_ratings.where(F.col("genres").isNotNull())
-        .select(F.explode(split_tokens("genres", "|")).alias("genre"), "user_id", "rating")
-        .groupBy("genre")
-        .agg(
-            F.count(F.lit(1)).alias("rating_count"),
-            F.count_distinct("user_id").alias("unique_users"),
-            rounded_mean("rating", 2, 1).alias("avg_rating"),
-        )
-    )
+    listed = user_ratings.where(F.col("genres").isNotNull()).select("genres", "user_id", "rating")
+    return _per_group_of_users(listed, F.explode(split_tokens("genres", "|")), "genre", "rating_count", "unique_users", n_ratings)
 
 
 ENGAGEMENT_BY_GENRE_SQL = f"""
