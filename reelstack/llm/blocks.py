@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.taskcontext import TaskContext
 
-from reelstack.llm.staging import bucketed, give_back_memory, staged, tidy
+from reelstack.llm.staging import bound_batches, bucketed, give_back_memory, staged, tidy
 
 BLOCK_BYTES = 16 << 20
 
@@ -89,6 +89,7 @@ def pack_blocks(docs: DataFrame, id: str, text: str, group: str | None = None, s
     Whole texts are packed, a null one as empty; a text longer than `size` has a block of its
     own.  `id` may be a struct of all columns that are needed later.
     """
+    bound_batches(docs.sparkSession)
     chosen = docs.select(F.col(id).alias("id"), F.col(text).cast("binary").alias("text"),
                          (F.col(group).cast("int") if group else F.lit(0)).alias("group"))
     schema = T.StructType([T.StructField("block", T.LongType()), T.StructField("group", T.IntegerType()),
@@ -141,6 +142,7 @@ def map_blocks(blocks: DataFrame, use: Callable[..., Iterator[pa.RecordBatch]],
 
     `answers` are results of `exchange`; replies lists one of them's answers to the block, by part.
     """
+    bound_batches(blocks.sparkSession)
     count = len(answers)
     for i, answer in enumerate(answers):
         blocks = blocks.join(answer.select("block", F.col("answers").alias(f"answers{i}")), "block")

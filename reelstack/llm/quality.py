@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstack.llm.sampling import hash_sample, id_remainder
+from reelstack.llm.staging import bound_batches, tidy
 
 #: Texts are compressed in pieces of this many bytes, so that a long text does not drown the
 #: dictionary in its own repetitions.
@@ -126,7 +127,10 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", scor
     Null and empty texts get the score of a text that favours neither side.  An existing
     column named `score` is replaced.
     """
+    bound_batches(docs.sparkSession)
+
     @F.pandas_udf("double")
+    @tidy
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(model.score(texts.tolist()))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reelstack.llm.components import components
-from reelstack.llm.staging import staged, unused
+from reelstack.llm.staging import bound_batches, staged, tidy, unused
 
 SEED = 42
 SHINGLE = 3
@@ -55,7 +55,10 @@ def majority(hashes: np.ndarray) -> int:
 
 def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "simhash", shingle: int = SHINGLE) -> DataFrame:
     """`docs` with the texts' fingerprints as signed 64-bit numbers in column `name`."""
+    bound_batches(docs.sparkSession)
+
     @F.pandas_udf("long")
+    @tidy
     def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             found = np.fromiter((fingerprint(t, shingle) for t in texts), dtype=np.uint64, count=len(texts))

@@ -10,10 +10,13 @@ from functools import wraps
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelstack.session import scratch_path
 
+#: Bytes of rows that a Python worker gets at once, about.
+BATCH_BYTES = 4 << 20
+
 
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write `df` once and read it back.
@@ -53,6 +56,16 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand rows to Python workers in batches of `BATCH_BYTES`, unless the session names another size.
+
+    Otherwise a batch is 10,000 rows, however long their texts, and is held by the executor and by the worker.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def give_back_memory() -> None:
     """Return to the system what a finished task held.
 

@@ -6,11 +6,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelstack.llm import decontamination, ngrams, repeats, sharding, simhash, tokenizing
+from reelstack.llm import decontamination, ngrams, quality, repeats, sharding, simhash, tokenizing
 
 
 def rows(df):
@@ -147,3 +148,13 @@ def test_benchmark_windows_are_found(spark, docs, no_docs):
     assert kept.count() == sum(e[2] == 0 for e in expected) and kept.columns == docs.columns
     assert decontamination.contamination(no_docs, benchmark).count() == 0
     assert decontamination.drop_contaminated(docs, benchmark.where("false")).count() == docs.count()
+
+
+@pytest.mark.parametrize("add", [simhash.with_fingerprint, lambda docs: quality.score_quality(docs, quality.fit([], []))])
+def test_long_texts_reach_python_in_small_batches(spark, add):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    docs = spark.range(0, 24, 1, 1).select(F.repeat(F.lit("word "), 200_000).alias("text"))
+    add(docs)
+    sizes = docs.mapInArrow(lambda batches: (pa.record_batch({"n": [b.nbytes]}) for b in batches), "n long").collect()
+    assert sum(r.n for r in sizes) > 24_000_000 and max(r.n for r in sizes) < 8_000_000
